@@ -42,7 +42,7 @@ def parse_timestamp(c: str | Column, *formats: str) -> Column:
 def parse_date(c: str | Column, *formats: str) -> Column:
     """First format that parses ``c`` as a date; null if none."""
     c = _col(c)
-    parsed = [F.try_to_date(c, F.lit(f)) for f in formats]
+    parsed = [F.try_to_date(c, f) for f in formats]
     return F.coalesce(*parsed) if len(parsed) > 1 else parsed[0]
 
 

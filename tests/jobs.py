@@ -10,3 +10,19 @@ JOBS_WITH_SQL = {
     "load_violations": violations.load_violations,
     "daily_outcome_summary": violations.daily_outcome_summary,
 }
+
+from citycams.plans import traffic
+
+JOBS_WITH_SQL.update({
+    "traffic_matrix_scan": traffic.traffic_matrix_scan,
+    "traffic_unpivot": traffic.traffic_unpivot,
+    "traffic_conform": traffic.traffic_conform,
+    "union_feeds": traffic.union_feeds,
+    "load_traffic_counts": traffic.load_traffic_counts,
+    "traffic_feed_conflicts": traffic.traffic_feed_conflicts,
+    "union_daily_snapshots": traffic.union_daily_snapshots,
+    "report_traffic_by_location": traffic.report_traffic_by_location,
+    "camera_coverage_gaps": traffic.camera_coverage_gaps,
+    "camera_activity_span": traffic.camera_activity_span,
+    "issued_per_thousand_vehicles": traffic.issued_per_thousand_vehicles,
+})
