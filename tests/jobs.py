@@ -26,3 +26,28 @@ JOBS_WITH_SQL.update({
     "camera_activity_span": traffic.camera_activity_span,
     "issued_per_thousand_vehicles": traffic.issued_per_thousand_vehicles,
 })
+
+from citycams.plans import amber
+
+JOBS_WITH_SQL.update({
+    "amber_conform": amber.amber_conform,
+    "load_amber_rejects": amber.load_amber_rejects,
+    "schema_conformance": amber.schema_conformance,
+    "report_amber_rejects": amber.report_amber_rejects,
+    "amber_time_by_location": amber.amber_time_by_location,
+})
+
+from citycams.plans import ledger, reviews
+
+JOBS_WITH_SQL.update({
+    "accounting_amount": ledger.accounting_amount_job,
+    "ledger_scan": ledger.ledger_scan,
+    "ledger_by_program": ledger.ledger_by_program,
+    "load_financials": ledger.load_financials,
+    "ledger_monthly_by_program": ledger.ledger_monthly_by_program,
+    "approval_rollup": reviews.approval_rollup,
+    "parse_report_dates": reviews.parse_report_dates,
+    "review_status_mix": reviews.review_status_mix,
+    "missing_dates": reviews.missing_dates,
+    "late_landings": reviews.late_landings,
+})
