@@ -51,3 +51,14 @@ JOBS_WITH_SQL.update({
     "missing_dates": reviews.missing_dates,
     "late_landings": reviews.late_landings,
 })
+
+from citycams.plans import officers
+
+JOBS_WITH_SQL.update({
+    "officer_action_scan": officers.officer_action_scan,
+    "officer_acceptance": officers.officer_acceptance,
+    "reject_reason_scan": officers.reject_reason_scan,
+    "rejection_conform": officers.rejection_conform,
+    "load_rejections": officers.load_rejections,
+    "reject_reason_weekly": officers.reject_reason_weekly,
+})
