@@ -62,3 +62,18 @@ JOBS_WITH_SQL.update({
     "load_rejections": officers.load_rejections,
     "reject_reason_weekly": officers.reject_reason_weekly,
 })
+
+from citycams.plans import reports
+
+JOBS_WITH_SQL.update({
+    "report_csv_scan": reports.report_csv_scan,
+    "report_approval_queue": reports.report_approval_queue,
+    "report_expired": reports.report_expired,
+    "report_in_vs_out": reports.report_in_vs_out,
+    "report_issued_by_location": reports.report_issued_by_location,
+    "report_self_test": reports.report_self_test,
+    "report_turn_type": reports.report_turn_type,
+    "report_pending_approval": reports.report_pending_approval,
+    "union_camera_types": reports.union_camera_types,
+    "report_client_summary": reports.report_client_summary,
+})
