@@ -77,3 +77,24 @@ JOBS_WITH_SQL.update({
     "union_camera_types": reports.union_camera_types,
     "report_client_summary": reports.report_client_summary,
 })
+
+from citycams.plans import cameras
+
+JOBS_WITH_SQL.update({
+    "camera_page_extract": cameras.camera_page_extract,
+    "overheight_camera_list": cameras.overheight_camera_list,
+    "deployment_extract": cameras.deployment_extract,
+    "deployment_range_filter": cameras.deployment_range_filter,
+    "deployment_coverage": cameras.deployment_coverage,
+    "deployment_officer_summary": cameras.deployment_officer_summary,
+    "report_parameter_scan": cameras.report_parameter_scan,
+    "speed_camera_list": cameras.speed_camera_list,
+    "location_lookup": cameras.location_lookup,
+    "standardize_address": cameras.standardize_address,
+    "geocode_join": cameras.geocode_join,
+    "signal_camera_rows": cameras.signal_camera_rows,
+    "speed_camera_rows": cameras.speed_camera_rows,
+    "load_cam_locations": cameras.load_cam_locations,
+    "orphan_locations": cameras.orphan_locations,
+    "foreign_key_check": cameras.foreign_key_check,
+})
