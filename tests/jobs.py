@@ -98,3 +98,11 @@ JOBS_WITH_SQL.update({
     "orphan_locations": cameras.orphan_locations,
     "foreign_key_check": cameras.foreign_key_check,
 })
+
+from citycams.plans import analytics
+
+JOBS_WITH_SQL.update({
+    "top_locations_by_issued": analytics.top_locations_by_issued,
+    "violation_anomaly_flags": analytics.violation_anomaly_flags,
+    "lane_distribution": analytics.lane_distribution,
+})
