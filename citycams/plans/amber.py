@@ -34,6 +34,7 @@ def conform_amber(lines: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         "landed_at",
+        "report_date",
         integer_text("location_code").alias("location_code"),
         F.col("deployment_number").try_cast("int").alias("deployment_no"),
         parse_timestamp("vio_date", SLASH_TIMESTAMP).alias("violation_date"),
@@ -45,7 +46,7 @@ def conform_amber(lines: DataFrame) -> DataFrame:
 
 def amber_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every amber line with warehouse names and types (repeats kept)."""
-    return conform_amber(_amber_lines(spark, root)).drop("landed_at")
+    return conform_amber(_amber_lines(spark, root)).drop("landed_at", "report_date")
 
 
 def amber_rows(lines: DataFrame) -> LoadResult:
@@ -64,7 +65,7 @@ def amber_rows(lines: DataFrame) -> LoadResult:
     rows = latest_per_key(typed.where(reason.isNull()), ["event_number"], RANK)
     return LoadResult(
         rows.select(*AMBER_TIME_REJECTS.column_names),
-        quarantine_rows(typed, "amber_lines", reason),
+        quarantine_rows(typed, "amber_lines", reason, day=F.col("report_date")),
     )
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-QUARANTINE_COLUMNS = ("feed", "source_file", "line_no", "reason")
+QUARANTINE_COLUMNS = ("feed", "source_file", "line_no", "day", "reason")
 
 
 @dataclass
@@ -18,12 +18,19 @@ class LoadResult:
     quarantine: DataFrame
 
 
-def quarantine_rows(df: DataFrame, feed: str, reason: Column, line_col: str = "line_no") -> DataFrame:
-    """Lines whose ``reason`` is not null, in the common quarantine layout."""
+def quarantine_rows(
+    df: DataFrame, feed: str, reason: Column, line_col: str = "line_no", day: Column | None = None
+) -> DataFrame:
+    """Lines whose ``reason`` is not null, in the common quarantine layout.
+
+    ``day`` is the report day the line belongs to, so a load of some days
+    quarantines only those days' lines.
+    """
     return df.where(reason.isNotNull()).select(
         F.lit(feed).alias("feed"),
         F.col("source_file"),
         F.col(line_col).cast("int").alias("line_no"),
+        (day if day is not None else F.lit(None)).cast("date").alias("day"),
         reason.alias("reason"),
     )
 

@@ -106,7 +106,11 @@ def financial_rows(lines: DataFrame, spark: SparkSession) -> LoadResult:
     typed = typed_ledger(selected)
     rows = latest_per_key(typed, list(FINANCIAL.key), RANK, collapsed_col="collapsed")
     no_quarantine = typed.limit(0).select(
-        F.lit("ledger_lines").alias("feed"), "source_file", "line_no", F.lit(None).cast("string").alias("reason")
+        F.lit("ledger_lines").alias("feed"),
+        "source_file",
+        "line_no",
+        F.col("ledger_posting_date").alias("day"),
+        F.lit(None).cast("string").alias("reason"),
     )
     return LoadResult(rows.select(*FINANCIAL.column_names, "collapsed"), no_quarantine)
 

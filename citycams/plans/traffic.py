@@ -89,12 +89,16 @@ def conform_signal_traffic(lines: DataFrame) -> LoadResult:
         "source_file",
         "line_no",
         "landed_at",
+        "report_date",
         trim_ws("location_code").alias("location_code"),
         parse_date("ddate", REPORT_DATE, SLASH_DATE).alias("date"),
         whole_number("veh_pass", "int").alias("count"),
     )
     reason = F.when(F.col("date").isNull(), F.lit("bad_date")).when(F.col("count").isNull(), F.lit("bad_count"))
-    return LoadResult(typed.where(reason.isNull()), quarantine_rows(typed, "signal_traffic_lines", reason))
+    return LoadResult(
+        typed.where(reason.isNull()).drop("report_date"),
+        quarantine_rows(typed, "signal_traffic_lines", reason, day=F.col("report_date")),
+    )
 
 
 def traffic_conform(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
         F.when(F.col("n_fields") < FIELDS_PER_LINE, F.lit("short_line"))
         .when(F.col("code").isNull() | (F.col("code") == ""), F.lit("no_location_code"))
     )
-    quarantine = quarantine_rows(parsed, "lane_lines", reason)
+    quarantine = quarantine_rows(parsed, "lane_lines", reason, day=F.col("report_date"))
     good = parsed.where(reason.isNull())
     outcome_cols = sorted({c for _, _, c in SPEED_OUTCOMES})
     per_file = good.groupBy("source_file", "report_date", "code").agg(
@@ -143,7 +143,7 @@ def conform_client_summary(lines: DataFrame) -> LoadResult:
         .when(F.col("details").isNull(), F.lit("null_details"))
         .when(F.col("count").isNull(), F.lit("bad_count"))
     )
-    quarantine = quarantine_rows(typed, "client_summary_lines", reason)
+    quarantine = quarantine_rows(typed, "client_summary_lines", reason, day=F.col("date"))
     rows = typed.where(reason.isNull() & (F.col("code") != 0)).select(
         "source_file",
         "line_no",

@@ -1,8 +1,9 @@
 """The warehouse: a star schema of two dimensions and five facts.
 
-Each table lists its columns with Spark types, its primary key, the column it
-is partitioned by on disk, its not-null columns and the text lengths the
-warehouse accepts.
+Each table lists its columns with Spark types, its primary key, the day column
+it is partitioned by on disk (tables whose key holds no day are partitioned by
+a hash bucket of the key instead), its not-null columns and the text lengths
+the warehouse accepts.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ class TableSpec:
     partition_by: str | None = None
     not_null: tuple[str, ...] = ()
     lengths: dict[str, int] = field(default_factory=dict)
-    # SQL expression for a partition column that is not itself a table column.
-    partition_expr: str | None = None
 
     @property
     def column_names(self) -> list[str]:
@@ -99,8 +98,6 @@ AMBER_TIME_REJECTS = TableSpec(
         ("amber_reject_code", "string"),
     ),
     key=("event_number",),
-    partition_by="violation_day",
-    partition_expr="to_date(violation_date)",
     not_null=("event_number", "deployment_no", "violation_date", "amber_time"),
     lengths={"location_code": 100, "amber_reject_code": 100},
 )
@@ -142,7 +139,6 @@ FINANCIAL = TableSpec(
         ("agency_or_category", "string"),
     ),
     key=("journal_entry_no", "account_no"),
-    partition_by="ledger_posting_date",
     not_null=("journal_entry_no", "account_no", "ledger_posting_date"),
     lengths={
         "journal_entry_no": 30,
