@@ -18,6 +18,7 @@ from citycams.operators.checks import foreign_key_failures, orphans
 from citycams.operators.dedup import latest_per_key
 from citycams.operators.geocode import geocode
 from citycams.plans.amber import load_amber_rejects
+from citycams.operators.rollups import activity_span
 from citycams.plans.traffic import camera_activity_span, load_traffic_counts
 from citycams.plans.violations import load_violations
 from citycams.schemas import CAM_LOCATIONS, category_seed
@@ -235,22 +236,29 @@ def load_cam_locations(spark: SparkSession, root: str) -> DataFrame:
     return camera_dimension(spark, root)
 
 
+def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Violations, traffic and activity spans, built once per job so their
+    shuffles are planned once and reused wherever they appear."""
+    violations = load_violations(spark, root)
+    traffic = load_traffic_counts(spark, root)
+    return violations, traffic, activity_span(traffic, violations)
+
+
 def orphan_locations(spark: SparkSession, root: str) -> DataFrame:
     """Fact location codes missing from the camera dimension (exact text)."""
-    dim = signal_camera_rows(spark, root).unionByName(speed_camera_rows(spark, root))
-    return orphans(
-        {"violations": load_violations(spark, root), "traffic": load_traffic_counts(spark, root)}, dim
-    )
+    violations, traffic, spans = _facts(spark, root)
+    dim = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
+    return orphans({"violations": violations, "traffic": traffic}, dim)
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose non-null location or category has no dimension row."""
-    dim = signal_camera_rows(spark, root).unionByName(speed_camera_rows(spark, root))
-    violations = load_violations(spark, root)
+    violations, traffic, spans = _facts(spark, root)
+    dim = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
     checks = [
         foreign_key_failures(violations, "violations", "location_code", dim, "location_code"),
         foreign_key_failures(violations, "violations", "violation_cat", category_seed(spark), "violation_cat"),
-        foreign_key_failures(load_traffic_counts(spark, root), "traffic_counts", "location_code", dim, "location_code"),
+        foreign_key_failures(traffic, "traffic_counts", "location_code", dim, "location_code"),
         foreign_key_failures(load_amber_rejects(spark, root), "amber_time_rejects", "location_code", dim, "location_code"),
     ]
     out = checks[0]

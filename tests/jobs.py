@@ -106,3 +106,11 @@ JOBS_WITH_SQL.update({
     "violation_anomaly_flags": analytics.violation_anomaly_flags,
     "lane_distribution": analytics.lane_distribution,
 })
+
+from citycams.streaming import loads as streams
+
+JOBS_WITH_SQL.update({
+    "stream_amber_rejects": streams.stream_amber_rejects,
+    "stream_violation_load": streams.stream_violation_load,
+    "stream_review_rollup": streams.stream_review_rollup,
+})
