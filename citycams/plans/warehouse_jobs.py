@@ -188,3 +188,25 @@ def warehouse_export_sql(spark: SparkSession, root: str) -> DataFrame:
         out = counted if out is None else out.unionByName(counted)
     stored = loader.wh.row_counts(WAREHOUSE_TABLES).select("table_name", F.col("rows").alias("warehouse_rows"))
     return stored.join(out, "table_name")
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines each load leaves out, per target table, feed and reason.
+
+    A daily data-quality report: how many lines the violation, traffic,
+    amber and reject-reason loads would quarantine, and on how many report
+    days they occur.
+    """
+    parts = [
+        ("violations", violation_load(spark, root).quarantine),
+        ("traffic_counts", traffic_load(spark, root).quarantine),
+        ("amber_time_rejects", amber_load(spark, root).quarantine),
+        ("rejections", rejection_load(spark, root).quarantine),
+    ]
+    allq = None
+    for table, q in parts:
+        tagged = q.select(F.lit(table).alias("table_name"), "feed", "reason", "day")
+        allq = tagged if allq is None else allq.unionByName(tagged)
+    return allq.groupBy("table_name", "feed", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("day").alias("days")
+    )
