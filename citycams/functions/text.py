@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space at either end of a value (tabs included).
-_EDGE_WS = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# White space trimmed from values: tab, line breaks, vertical tab, form feed,
+# the information separators U+001C-U+001F, space, U+0085, no-break space,
+# U+1680, U+2000-U+200A, line and paragraph separators, U+202F, U+205F, U+3000.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -16,9 +22,10 @@ def _col(c: str | Column) -> Column:
 def trim_ws(c: str | Column) -> Column:
     """Strip white space (spaces, tabs, Unicode spaces) from both ends.
 
-    ``F.trim`` only removes the space character, so tabs would survive it.
+    ``F.trim`` only removes the space character, so tabs would survive it;
+    ``btrim`` over the full white-space set needs no regular expression.
     """
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: str | Column) -> Column:
