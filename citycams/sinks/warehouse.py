@@ -39,7 +39,6 @@ from citycams.schemas import (
 from citycams.session import checkpoint_dir
 
 KEY_BUCKETS = 32
-WRITERS_PER_PARTITION = 4
 QUARANTINE_DDL = "table_name string, source string, reasons array<string>, row string, lines bigint, run_id string"
 LOG_DDL = "table_name string, day date, run_id string, loaded_at timestamp_ntz"
 
@@ -144,10 +143,10 @@ class Warehouse:
             merged = kept.unionByName(incoming)
         else:
             merged = incoming
-        # Cut the lineage so the rewritten partitions are not read while written.
-        # A few files per partition spread a hot day over several tasks.
-        spread = F.pmod(F.xxhash64(*spec.key), F.lit(WRITERS_PER_PARTITION))
-        merged = merged.repartition(part, spread).checkpoint(eager=True)
+        # Rebalance by partition: adaptive execution splits a hot day over
+        # several tasks and merges small ones.  The checkpoint cuts the lineage
+        # so the rewritten partitions are not read while they are written.
+        merged = merged.hint("rebalance", part).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

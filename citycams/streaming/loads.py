@@ -32,15 +32,28 @@ KEY_BUCKETS = 32
 
 
 class RankedTable:
-    """A Parquet table holding the best-ranked row per key, merged batch by batch."""
+    """A Parquet table holding the best-ranked row per key, merged batch by batch.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], rank: Sequence[str], columns: Sequence[str]):
+    It is partitioned by ``partition_by`` when the key holds that column (a
+    batch then rewrites only the days it touches), else by a hash bucket of
+    the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        rank: Sequence[str],
+        columns: Sequence[str],
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.rank = list(rank) + ["batch_id"]
         self.columns = list(columns)
-        self._written = False
+        self.partition_by = partition_by
 
     def _exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -49,17 +62,21 @@ class RankedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         stored = self.columns + [c for c in self.rank if c not in self.columns]
-        incoming = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "bucket", F.pmod(F.xxhash64(*self.key), F.lit(KEY_BUCKETS)).cast("int")
-        ).select(*stored, "bucket")
+        incoming = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        part = self.partition_by or "bucket"
+        if self.partition_by is None:
+            incoming = incoming.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(KEY_BUCKETS)).cast("int"))
+            stored = stored + ["bucket"]
+        incoming = incoming.select(*stored)
         if self._exists():
-            existing = self.spark.read.parquet(self.path)
-            touched = incoming.select("bucket").distinct()
-            candidates = existing.join(touched, "bucket", "left_semi").unionByName(incoming)
+            existing = self.spark.read.parquet(self.path).select(*stored)
+            touched = incoming.select(part).distinct()
+            candidates = existing.join(touched, part, "left_semi").unionByName(incoming)
         else:
             candidates = incoming
-        merged = latest_per_key(candidates, self.key, self.rank).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+        merged = latest_per_key(candidates, self.key, self.rank).select(*stored)
+        merged = merged.hint("rebalance", part).checkpoint(eager=True)
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(
             self.path
         )
 
@@ -125,16 +142,17 @@ def stream_violation_load_into(
     summed again from it.
     """
     columns = VIOLATIONS.column_names
-    table = RankedTable(spark, f"{out}/violations", VIOLATIONS.key, VIOLATION_RANK, columns)
+    table = RankedTable(spark, f"{out}/violations", VIOLATIONS.key, VIOLATION_RANK, columns, partition_by="date")
     lane_store = f"{out}/lane_line_store"
     quarantine_path = f"{out}/quarantine"
 
     def on_lanes(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("source_file", "line_no", "report_date", "landed_at", "line")
-        lines.write.mode("append").parquet(lane_store)
-        stored = spark.read.parquet(lane_store)
-        files = lines.select("source_file").distinct()
-        touched = stored.join(files, "source_file", "left_semi")
+        lines.write.mode("append").partitionBy("report_date").parquet(lane_store)
+        files = lines.select("report_date", "source_file").distinct()
+        # A file's lines share its report day: only the touched days are read.
+        stored = spark.read.parquet(lane_store).join(files.select("report_date").distinct(), "report_date", "left_semi")
+        touched = stored.join(files, ["report_date", "source_file"], "left_semi")
         result = speed_violations(touched)
         # All lines of a file share one rank; a recomputed sum replaces its
         # earlier version through the batch id.
