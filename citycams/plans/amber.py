@@ -66,6 +66,7 @@ def amber_rows(lines: DataFrame) -> LoadResult:
     return LoadResult(
         rows.select(*AMBER_TIME_REJECTS.column_names),
         quarantine_rows(typed, "amber_lines", reason, day=F.col("report_date")),
+        [typed],
     )
 
 
@@ -73,7 +74,7 @@ def amber_load(spark: SparkSession, root: str, s: str | None = None, e: str | No
     """Amber rejects whose violation falls on days ``s``..``e`` (default all)."""
     result = amber_rows(_amber_lines(spark, root))
     day = F.to_date("violation_date")
-    return LoadResult(result.rows.where(in_range(day, s, e)), result.quarantine)
+    return LoadResult(result.rows.where(in_range(day, s, e)), result.quarantine, result.shared)
 
 
 def load_amber_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,15 @@ QUARANTINE_COLUMNS = ("feed", "source_file", "line_no", "day", "reason")
 
 @dataclass
 class LoadResult:
-    """Rows bound for a warehouse table, and the landed lines left out."""
+    """Rows bound for a warehouse table, and the landed lines left out.
+
+    ``shared`` lists the typed-line stages both outputs are derived from; a
+    writer that needs both persists them so the landed lines are scanned once.
+    """
 
     rows: DataFrame
     quarantine: DataFrame
+    shared: list[DataFrame] = field(default_factory=list)
 
 
 def quarantine_rows(

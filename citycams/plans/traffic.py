@@ -98,6 +98,7 @@ def conform_signal_traffic(lines: DataFrame) -> LoadResult:
     return LoadResult(
         typed.where(reason.isNull()).drop("report_date"),
         quarantine_rows(typed, "signal_traffic_lines", reason, day=F.col("report_date")),
+        [typed],
     )
 
 
@@ -115,7 +116,7 @@ def traffic_conform(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------- combined
-def ranked_traffic(workbooks: DataFrame, signal_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ranked_traffic(workbooks: DataFrame, signal_lines: DataFrame) -> tuple[DataFrame, LoadResult]:
     """Both feeds' rows with their rank columns, and the signal quarantine."""
     speed = speed_traffic(workbooks).select(
         F.lit("speed").alias("feed"),
@@ -138,14 +139,14 @@ def ranked_traffic(workbooks: DataFrame, signal_lines: DataFrame) -> tuple[DataF
         "count",
         "line_no",
     )
-    return speed.unionByName(sig), signal.quarantine
+    return speed.unionByName(sig), signal
 
 
 def traffic_rows(workbooks: DataFrame, signal_lines: DataFrame, s: str | None = None, e: str | None = None) -> LoadResult:
-    ranked, quarantine = ranked_traffic(workbooks, signal_lines)
+    ranked, signal = ranked_traffic(workbooks, signal_lines)
     ranked = ranked.where(in_range(F.col("date"), s, e) & F.col("location_code").isNotNull())
     rows = latest_per_key(ranked.drop("feed"), TRAFFIC_KEY, RANK).select(*TRAFFIC_COUNTS.column_names)
-    return LoadResult(rows, quarantine)
+    return LoadResult(rows, signal.quarantine, signal.shared)
 
 
 def traffic_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:

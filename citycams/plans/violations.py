@@ -107,7 +107,7 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
         "source_file",
         "line_no",
     )
-    return LoadResult(rows, quarantine)
+    return LoadResult(rows, quarantine, [parsed])
 
 
 # --------------------------------------------------------------- signal feed
@@ -154,7 +154,7 @@ def conform_client_summary(lines: DataFrame) -> LoadResult:
         "violation_cat",
         "details",
     )
-    return LoadResult(rows, quarantine)
+    return LoadResult(rows, quarantine, [typed])
 
 
 def _client_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +181,7 @@ def violation_rows(lane_lines: DataFrame, client_lines: DataFrame) -> LoadResult
     )
     ranked = speed.rows.unionByName(signal_rows)
     rows = latest_per_key(ranked, VIOLATION_KEY, RANK).select(*VIOLATIONS.column_names)
-    return LoadResult(rows, speed.quarantine.unionByName(signal.quarantine))
+    return LoadResult(rows, speed.quarantine.unionByName(signal.quarantine), speed.shared + signal.shared)
 
 
 def violation_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:

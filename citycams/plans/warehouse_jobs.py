@@ -73,13 +73,13 @@ class WarehouseLoader:
     def load_traffic_counts(self, s=None, e=None, force=False) -> str:
         s, e = self._span(s, e)
         result = traffic_load(self.spark, self.root, s, e)
-        return self.wh.load(TRAFFIC_COUNTS, result.rows, result.quarantine, F.col("date"), s, e, force)
+        return self.wh.load(TRAFFIC_COUNTS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
 
     def load_violations(self, s=None, e=None, force=False) -> str:
         s, e = self._span(s, e)
         self.wh.seed_categories()
         result = violation_load(self.spark, self.root, s, e)
-        return self.wh.load(VIOLATIONS, result.rows, result.quarantine, F.col("date"), s, e, force)
+        return self.wh.load(VIOLATIONS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
 
     def load_financials(self, s=None, e=None, force=False) -> str:
         s, e = self._span(s, e)
@@ -91,12 +91,12 @@ class WarehouseLoader:
         s, e = self._span(s, e)
         result = amber_load(self.spark, self.root, s, e)
         day = F.to_date("violation_date")
-        return self.wh.load(AMBER_TIME_REJECTS, result.rows, result.quarantine, day, s, e, force)
+        return self.wh.load(AMBER_TIME_REJECTS, result.rows, result.quarantine, day, s, e, force, result.shared)
 
     def load_rejections(self, s=None, e=None, force=False) -> str:
         s, e = self._span(s, e)
         result = rejection_load(self.spark, self.root, s, e)
-        return self.wh.load(REJECTIONS, result.rows, result.quarantine, F.col("date"), s, e, force)
+        return self.wh.load(REJECTIONS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
 
     def load_cam_locations(self) -> DataFrame:
         """Build cameras with activity dates from the loaded facts; returns orphans."""

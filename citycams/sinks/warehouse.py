@@ -20,6 +20,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +68,15 @@ def rule_failures(spec: TableSpec) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def check_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows cast to the table's types with ``__failed``, the rules they break."""
+    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+    return typed.withColumn("__failed", rule_failures(spec))
+
+
 def split_conforming(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Rows that fit the table (cast to its types) and rows that do not."""
-    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-    checked = typed.withColumn("__failed", rule_failures(spec))
+    checked = df if "__failed" in df.columns else check_rules(df, spec)
     good = checked.where(F.size("__failed") == 0).drop("__failed")
     bad = checked.where(F.size("__failed") > 0).select(
         F.lit(spec.name).alias("table_name"),
@@ -188,16 +194,31 @@ class Warehouse:
         s: str,
         e: str,
         force: bool = False,
+        shared: list[DataFrame] | None = None,
     ) -> str:
         """Write the rows of the days still to load; returns the run id.
 
         ``day`` gives each row's load day.  The day list is bounded by the
-        range length, so it is broadcast.
+        range length, so it is broadcast.  ``shared`` stages (typed landed
+        lines feeding both the rows and the quarantine) and the rule-checked
+        batch are persisted for the duration of the load, so the landed
+        lines are scanned once.
         """
         run_id = uuid.uuid4().hex[:12]
         days = self.days_to_load(spec.name, s, e, force).checkpoint(eager=True)
+        kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (shared or [])]
+        try:
+            self._load_days(spec, rows, quarantine, day, days, run_id)
+        finally:
+            for df in kept:
+                df.unpersist()
+        self.log_days(spec.name, days, run_id)
+        return run_id
+
+    def _load_days(self, spec, rows, quarantine, day, days, run_id) -> None:
         batch = rows.join(F.broadcast(days), day == F.col("day"), "left_semi")
-        good, bad = split_conforming(batch, spec)
+        checked = check_rules(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        good, bad = split_conforming(checked, spec)
         self.upsert(spec, good)
         rejected = bad
         if quarantine is not None:
@@ -212,8 +233,7 @@ class Warehouse:
                 )
             )
         self.append_quarantine(rejected, run_id)
-        self.log_days(spec.name, days, run_id)
-        return run_id
+        checked.unpersist()
 
     def seed_categories(self) -> None:
         """Write the six category rows; writing them again changes nothing."""
