@@ -210,3 +210,18 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return allq.groupBy("table_name", "feed", "reason").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("day").alias("days")
     )
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The violations fact written to a SQL database and read back.
+
+    The read is split on ``violation_cat`` so the database is queried in
+    parallel; the rows read back equal the loaded fact exactly.
+    """
+    from citycams.sinks.sql_database import EMBEDDED_URL, read_table, write_table
+
+    url = EMBEDDED_URL.format(name=f"roundtrip_{uuid.uuid4().hex[:8]}")
+    rows = violation_load(spark, root).rows
+    write_table(rows, url, "VIOLATIONS")
+    back = read_table(spark, url, "VIOLATIONS", partition_column="violation_cat", bounds=(0, 6), partitions=6)
+    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in VIOLATIONS.column_names])

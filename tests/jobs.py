@@ -114,3 +114,15 @@ JOBS_WITH_SQL.update({
     "stream_violation_load": streams.stream_violation_load,
     "stream_review_rollup": streams.stream_review_rollup,
 })
+
+from citycams.plans import cleaning, warehouse_jobs
+
+JOBS_WITH_SQL.update({
+    "trim_strings": cleaning.trim_strings,
+    "grouped_integer": cleaning.grouped_integer,
+    "leading_location_id": cleaning.leading_location_id,
+    "split_location_label": cleaning.split_location_label,
+    "days_active": cleaning.days_active,
+    "calendar_spine": cleaning.calendar_spine,
+    "jdbc_roundtrip": warehouse_jobs.jdbc_roundtrip,
+})
