@@ -36,7 +36,8 @@ RANK = ("priority", "landed_at", "source_file", "line_no")
 VIOLATION_KEY = list(VIOLATIONS.key)
 
 
-def _lane_lines(spark: SparkSession, root: str) -> DataFrame:
+def landed_lane_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Speed-feed lane report lines with the columns the jobs use."""
     return landed(spark, root, "lane_lines").select(
         "source_file", "line_no", "report_date", "landed_at", "line"
     )
@@ -44,7 +45,7 @@ def _lane_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def lane_summary_scan(spark: SparkSession, root: str) -> DataFrame:
     """Typed lane rows, one per landed line (copies of a line collapse)."""
-    return parse_lane_lines(distinct_lines(_lane_lines(spark, root)))
+    return parse_lane_lines(distinct_lines(landed_lane_lines(spark, root)))
 
 
 def lane_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -157,7 +158,8 @@ def conform_client_summary(lines: DataFrame) -> LoadResult:
     return LoadResult(rows, quarantine, [typed])
 
 
-def _client_summary(spark: SparkSession, root: str) -> DataFrame:
+def landed_client_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Signal-feed client-summary lines with the columns the jobs use."""
     return landed(spark, root, "client_summary_lines").select(
         "cam_type", "report_date", "source_file", "landed_at", "line_no",
         "locations", "detail_count", "i_order_by", "vc_description",
@@ -166,7 +168,7 @@ def _client_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def violation_conform(spark: SparkSession, root: str) -> DataFrame:
     """Signal client-summary lines mapped to violation rows."""
-    rows = conform_client_summary(_client_summary(spark, root)).rows
+    rows = conform_client_summary(landed_client_summary(spark, root)).rows
     return rows.select("source_file", "line_no", "date", "location_code", "count", "violation_cat", "details")
 
 
@@ -186,8 +188,8 @@ def violation_rows(lane_lines: DataFrame, client_lines: DataFrame) -> LoadResult
 
 def violation_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:
     """The violations fact for days ``s``..``e`` (default all) and its quarantine."""
-    lanes = _lane_lines(spark, root).where(in_range(F.col("report_date"), s, e))
-    clients = _client_summary(spark, root).where(in_range(F.col("report_date"), s, e))
+    lanes = landed_lane_lines(spark, root).where(in_range(F.col("report_date"), s, e))
+    clients = landed_client_summary(spark, root).where(in_range(F.col("report_date"), s, e))
     return violation_rows(lanes, clients)
 
 

@@ -22,7 +22,7 @@ from citycams.plans.cameras import camera_dimension
 from citycams.plans.ledger import financial_load
 from citycams.plans.officers import rejection_load
 from citycams.plans.traffic import traffic_load
-from citycams.plans.violations import _client_summary, _lane_lines, violation_load, violation_rows
+from citycams.plans.violations import landed_client_summary, landed_lane_lines, violation_load, violation_rows
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
     CAM_LOCATIONS,
@@ -151,7 +151,7 @@ def keyed_upsert(
         & (F.col("report_date") <= F.lit(target_end).cast("date"))
         & (F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
     )
-    lanes, clients = _lane_lines(spark, root), _client_summary(spark, root)
+    lanes, clients = landed_lane_lines(spark, root), landed_client_summary(spark, root)
     target = violation_rows(lanes.where(in_target), clients.where(in_target)).rows
     batch = violation_rows(lanes.where(~in_target), clients.where(~in_target)).rows
     wh = Warehouse(spark, run_path(spark, "upsert"))

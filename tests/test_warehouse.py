@@ -88,7 +88,7 @@ def wh_spec(name):
 
 
 def test_keyed_upsert_batch_replaces_target_rows(spark, sf001):
-    lanes, clients = V._lane_lines(spark, sf001), V._client_summary(spark, sf001)
+    lanes, clients = V.landed_lane_lines(spark, sf001), V.landed_client_summary(spark, sf001)
     in_target = (
         F.col("report_date").between(F.lit("2023-03-01").cast("date"), F.lit("2023-04-30").cast("date"))
         & (F.col("landed_at") < F.lit("2023-05-01").cast("timestamp_ntz"))
