@@ -146,7 +146,8 @@ def amber_time_by_location(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).alias("events"),
             F.min("amber_time").alias("min_amber"),
             F.max("amber_time").alias("max_amber"),
-            F.avg(F.col("amber_time").cast("double")).alias("avg_amber"),
+            # Exact decimal sum, divided once, so the mean does not depend on row order.
+            (F.sum("amber_time").cast("double") / F.count(F.lit(1))).alias("avg_amber"),
             F.min("violation_date").alias("first_event"),
             F.max("violation_date").alias("last_event"),
         )

@@ -18,7 +18,7 @@ amber AS (
                                ORDER BY landed_at DESC, source_file DESC, line_no DESC) = 1
 )
 SELECT location_code, amber_reject_code, count(*) AS events, min(amber_time) AS min_amber,
-       max(amber_time) AS max_amber, avg(amber_time::DOUBLE) AS avg_amber,
+       max(amber_time) AS max_amber, sum(amber_time)::DOUBLE / count(*) AS avg_amber,
        min(violation_date) AS first_event, max(violation_date) AS last_event
 FROM amber
 GROUP BY location_code, amber_reject_code

@@ -97,10 +97,10 @@ def deployment_coverage(spark: SparkSession, root: str) -> DataFrame:
 def deployment_officer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Deployments, hours, issued and rejected per officer and month."""
     d = deployment_extract(spark, root)
-    hours = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")) / 3600.0
+    seconds = F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time"))
     return d.groupBy("officer", F.trunc(F.to_date("start_time"), "MM").alias("month")).agg(
         F.count(F.lit(1)).alias("deployments"),
-        F.sum(hours).cast("double").alias("hours"),
+        (F.sum(seconds).cast("double") / 3600.0).alias("hours"),
         F.sum(whole_number("issued", "bigint")).cast("bigint").alias("issued"),
         F.sum(whole_number("rejected", "bigint")).cast("bigint").alias("rejected"),
     )

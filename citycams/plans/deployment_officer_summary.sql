@@ -20,6 +20,6 @@ deployments AS (
     WHERE len(c) = 8 AND c[2] <> '' AND c[3] <> ''
 )
 SELECT officer, date_trunc('month', start_time)::DATE AS month, count(*) AS deployments,
-       sum(date_diff('second', start_time, end_time) / 3600.0)::DOUBLE AS hours,
+       sum(date_diff('second', start_time, end_time))::DOUBLE / 3600.0::DOUBLE AS hours,
        sum(TRY_CAST(trunc(TRY_CAST(regexp_replace(issued, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10))) AS BIGINT))::BIGINT AS issued, sum(TRY_CAST(trunc(TRY_CAST(regexp_replace(rejected, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10))) AS BIGINT))::BIGINT AS rejected
 FROM deployments GROUP BY ALL
