@@ -24,12 +24,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citycams.operators.checks import missing_days
+from citycams.operators.checks import foreign_key_failures, missing_days
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
-    CAM_LOCATIONS,
-    FINANCIAL,
-    REJECTIONS,
     TRAFFIC_COUNTS,
     VIOLATION_CATEGORIES,
     VIOLATIONS,
@@ -252,8 +249,6 @@ class Warehouse:
         quarantine with the failed key, so a later camera build can resolve
         them.
         """
-        from citycams.operators.checks import foreign_key_failures
-
         checks = [
             (self.read(VIOLATIONS), "violations", "location_code", dimension, "location_code"),
             (self.read(VIOLATIONS), "violations", "violation_cat", self.read(VIOLATION_CATEGORIES), "violation_cat"),

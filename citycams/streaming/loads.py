@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycams.operators.dedup import latest_per_key
-from citycams.operators.reshape import violation_unpivot
 from citycams.operators.rollups import approval_rollup
 from citycams.plans.amber import RANK as AMBER_RANK
 from citycams.plans.amber import conform_amber

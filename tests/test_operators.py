@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from citycams.operators.dedup import latest_per_key
 from citycams.operators.geocode import geocode
 from citycams.operators.reshape import violation_unpivot
