@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citycams.fs import exists
 from citycams.operators.checks import foreign_key_failures, missing_days
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
@@ -98,10 +99,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return exists(self.spark, path)
 
     # ------------------------------------------------------------ reads
     def read(self, spec: TableSpec) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citycams.fs import exists
+
 LANDED_TABLES = (
     "review_lines",
     "lane_lines",
@@ -24,6 +26,14 @@ LANDED_TABLES = (
 )
 
 
+def landed_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table ``name`` lands: ``<root>/<name>.parquet`` or ``<root>/<name>/``."""
+    base = f"{root.rstrip('/')}/{name}"
+    if exists(spark, f"{base}.parquet") or not exists(spark, base):
+        return f"{base}.parquet"
+    return base
+
+
 def landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The landed table ``name`` under ``root``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(landed_path(spark, root, name))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citycams.fs import exists
 from citycams.operators.dedup import latest_per_key
 from citycams.operators.rollups import approval_rollup
 from citycams.plans.amber import RANK as AMBER_RANK
@@ -55,9 +56,7 @@ class RankedTable:
         self.partition_by = partition_by
 
     def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return exists(self.spark, self.path)
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         stored = self.columns + [c for c in self.rank if c not in self.columns]

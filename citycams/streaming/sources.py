@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from citycams.fs import is_dir
+
 
 def landed_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
@@ -21,7 +21,7 @@ def landed_stream(
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         schema = spark.read.parquet(path).schema
         return reader.schema(schema).parquet(path)
     file_path = f"{path}.parquet"

@@ -32,3 +32,13 @@ def test_lane_rollup_keeps_totals(spark, odd):
 
 def test_violation_unpivot_gives_ten_rows_per_rollup_row(spark, odd):
     assert violations.violation_unpivot_job(spark, odd).count() == 10 * violations.lane_rollup(spark, odd).count()
+
+
+def test_folder_landings_read_like_single_files(spark, sf001):
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    for name in ("lane_lines", "client_summary_lines"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(root, name))
+    assert rows_of(violations.load_violations(spark, root)) == rows_of(violations.load_violations(spark, sf001))
