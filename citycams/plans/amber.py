@@ -185,3 +185,22 @@ def approx_distinct_events(spark: SparkSession, root: str, rsd: float = 0.01) ->
             F.count(F.lit(1)).alias("lines"),
         )
     )
+
+
+def write_schema_conformance(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
+    """Write conformed amber lines that fit the warehouse and those that do not.
+
+    Valid rows go to ``out/valid``; the others, with the names of the rules
+    they break, to ``out/quarantined``.  Both come from one persisted pass.
+    """
+    from pyspark import StorageLevel
+
+    checked = amber_conform(spark, root).withColumn("failed", failed_rules(conformance_rules()))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, quarantined = f"{out}/valid", f"{out}/quarantined"
+        checked.where(F.size("failed") == 0).drop("failed").write.mode("overwrite").parquet(valid)
+        checked.where(F.size("failed") > 0).write.mode("overwrite").parquet(quarantined)
+    finally:
+        checked.unpersist()
+    return valid, quarantined

@@ -82,10 +82,21 @@ class WarehouseLoader:
         return self.wh.load(VIOLATIONS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
 
     def load_financials(self, s=None, e=None, force=False) -> str:
+        """Load programme ledger lines; keys that several lines share are reported.
+
+        The financial key has no line number, so lines of one journal entry
+        and account replace each other; ``_collapsed/financial`` lists each
+        such key with the number of lines it collapsed.
+        """
         s, e = self._span(s, e)
         result = financial_load(self.spark, self.root, s, e)
         rows = result.rows.drop("collapsed")
-        return self.wh.load(FINANCIAL, rows, result.quarantine, F.col("ledger_posting_date"), s, e, force)
+        run_id = self.wh.load(FINANCIAL, rows, result.quarantine, F.col("ledger_posting_date"), s, e, force)
+        collapsed = result.rows.where(F.col("collapsed") > 1).select(
+            *FINANCIAL.key, "ledger_posting_date", "collapsed", F.lit(run_id).alias("run_id")
+        )
+        collapsed.write.mode("append").parquet(self.wh.path("_collapsed/financial"))
+        return run_id
 
     def load_amber_rejects(self, s=None, e=None, force=False) -> str:
         s, e = self._span(s, e)

@@ -1,4 +1,4 @@
-"""Literal cases for the transforms, on small rows built here."""
+"""Literal cases for the transforms, on small made-up rows built here."""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""Warehouse writes: keyed upserts, partition scoping, idempotency and resume."""
+"""Warehouse writes: keyed upserts, partition scoping, idempotency and resume.
+
+Rows built inside these tests are made up; the others come from the test tables.
+"""
 
 import datetime as dt
 import glob
@@ -98,3 +101,26 @@ def test_keyed_upsert_batch_replaces_target_rows(spark, sf001):
     key = list(VIOLATIONS.key)
     expected = batch.unionByName(target.join(batch.select(*key), key, "left_anti"))
     assert rows_of(keyed_upsert(spark, sf001)) == rows_of(expected)
+
+
+def test_amber_conformance_is_written_apart(spark, odd):
+    from citycams.plans.amber import schema_conformance, write_schema_conformance
+
+    out = tempfile.mkdtemp(prefix="conformance-")
+    valid, quarantined = write_schema_conformance(spark, odd, out)
+    flags = schema_conformance(spark, odd)
+    assert spark.read.parquet(valid).count() == flags.where("valid").count()
+    q = spark.read.parquet(quarantined)
+    assert q.count() == flags.where("not valid").count() > 0
+    assert q.where(F.size("failed") == 0).count() == 0
+
+
+def test_financial_load_reports_collapsed_keys(spark, sf001):
+    from citycams.plans.ledger import financial_load
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    WarehouseLoader(spark, sf001, wh).load_financials()
+    reported = spark.read.parquet(wh.path("_collapsed/financial"))
+    expected = financial_load(spark, sf001).rows.where(F.col("collapsed") > 1)
+    assert reported.count() == expected.count()
+    assert reported.agg(F.sum("collapsed")).first()[0] == expected.agg(F.sum("collapsed")).first()[0]
