@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return
-    spark = SparkSession.builder.appName(f"citycams-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"citycams-{args.command}").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "refresh":
         from citycams.plans.warehouse_jobs import WarehouseLoader
         from citycams.sinks.warehouse import Warehouse
