@@ -19,7 +19,7 @@ from citycams.operators.rollups import lane_rollup as _lane_rollup
 from citycams.plans.common import LoadResult, in_range, quarantine_rows
 from citycams.schemas import VIOLATIONS, category_seed
 from citycams.sources.landing import landed
-from citycams.sources.lane_report import FIELDS_PER_LINE, lane_fields, parse_lane_lines
+from citycams.sources.lane_report import COUNT_COLUMNS, FIELDS_PER_LINE, lane_fields, parse_lane_lines
 
 # Client-summary outcome labels (``i_order_by``) and their categories.
 SIGNAL_OUTCOME_LABELS: tuple[tuple[str, int], ...] = (
@@ -73,17 +73,7 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
         "landed_at",
         "n_fields",
         F.when(F.col("n_fields") >= FIELDS_PER_LINE, trim_ws(F.get(f, 0))).alias("code"),
-        *[
-            F.coalesce(F.get(f, 3 + i).try_cast("bigint"), F.lit(0)).alias(name)
-            for i, name in enumerate(
-                (
-                    "vehicle_count", "event_count", "total_rejects", "non_events",
-                    "controllable", "uncontrollable", "pd_non_events", "pd_controllable",
-                    "pd_uncontrollable", "events_still_in_wf", "total_docs_issued",
-                    "citations_issued", "nov_issued", "warning_issued",
-                )
-            )
-        ],
+        *[F.coalesce(F.get(f, 3 + i).try_cast("bigint"), F.lit(0)).alias(name) for i, name in enumerate(COUNT_COLUMNS)],
     )
     reason = (
         F.when(F.col("n_fields") < FIELDS_PER_LINE, F.lit("short_line"))

@@ -114,3 +114,7 @@ def test_calendar_spine(spark):
     assert calendar_spine(spark, "2023-04-02", "2023-03-30").count() == 0
     months = [r[0] for r in calendar_spine(spark, "2020-11-30", "2021-01-02", unit="month").collect()]
     assert months == [dt.date(2020, 11, 1), dt.date(2020, 12, 1), dt.date(2021, 1, 1)]
+
+
+def test_workbook_cells_that_are_not_numbers_give_no_count(spark):
+    assert one_col(spark, ["5", "NaN", "0", None, "1234.0"], whole_number) == [5, None, 0, None, 1234]
