@@ -10,6 +10,7 @@ whose keys miss a dimension.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,13 +116,28 @@ class WarehouseLoader:
         self.wh.replace_dimension(CAM_LOCATIONS, camera_dimension(self.spark, self.root, spans))
         return self.wh.foreign_key_report(self.wh.read(CAM_LOCATIONS), uuid.uuid4().hex[:12])
 
-    def refresh(self, s=None, e=None, force=False) -> DataFrame:
+    def refresh(self, s=None, e=None, force=False, parallel: bool = True) -> DataFrame:
+        """Run the five fact loads, then build the cameras; counts per table.
+
+        The fact loads write disjoint tables, quarantine folders and load
+        logs, so they are submitted together as concurrent Spark jobs; the
+        camera build needs their output and runs after them.
+        """
         s, e = self._span(s, e)
-        self.load_traffic_counts(s, e, force)
-        self.load_violations(s, e, force)
-        self.load_financials(s, e, force)
-        self.load_amber_rejects(s, e, force)
-        self.load_rejections(s, e, force)
+        loads = [
+            self.load_traffic_counts,
+            self.load_violations,
+            self.load_financials,
+            self.load_amber_rejects,
+            self.load_rejections,
+        ]
+        if parallel:
+            with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+                for future in [pool.submit(load, s, e, force) for load in loads]:
+                    future.result()
+        else:
+            for load in loads:
+                load(s, e, force)
         self.load_cam_locations()
         return self.wh.row_counts(WAREHOUSE_TABLES)
 

@@ -110,17 +110,24 @@ class Warehouse:
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
 
     def quarantine(self, table: str | None = None) -> DataFrame:
+        """Quarantined rows; each table's live in ``_quarantine/table_name=<t>``."""
         path = self.path("_quarantine")
+        if table is not None:
+            path = f"{path}/table_name={table}"
         if not self._exists(path):
             return self.spark.createDataFrame([], QUARANTINE_DDL)
-        q = self.spark.read.parquet(path)
-        return q if table is None else q.where(F.col("table_name") == table)
+        q = self.spark.read.option("basePath", self.path("_quarantine")).parquet(path)
+        return q.select(*[F.col(c) for c in self.spark.createDataFrame([], QUARANTINE_DDL).columns])
 
-    def load_log(self) -> DataFrame:
+    def load_log(self, table: str | None = None) -> DataFrame:
+        """Committed load days; each table's live in ``_load_log/table_name=<t>``."""
         path = self.path("_load_log")
+        if table is not None:
+            path = f"{path}/table_name={table}"
         if not self._exists(path):
             return self.spark.createDataFrame([], LOG_DDL)
-        return self.spark.read.parquet(path)
+        log = self.spark.read.option("basePath", self.path("_load_log")).parquet(path)
+        return log.select(*[F.col(c) for c in self.spark.createDataFrame([], LOG_DDL).columns])
 
     # ----------------------------------------------------------- writes
     def upsert(self, spec: TableSpec, batch: DataFrame) -> None:
@@ -155,30 +162,32 @@ class Warehouse:
             .parquet(path)
         )
 
-    def append_quarantine(self, rows: DataFrame, run_id: str) -> None:
+    def append_quarantine(self, table: str, rows: DataFrame, run_id: str) -> None:
+        """Append quarantined rows of one table to its own folder.
+
+        Loads of different tables never write the same folder, so they can
+        run at the same time.
+        """
         out = rows.select(
-            F.col("table_name").cast("string"),
             F.col("source").cast("string"),
             F.col("reasons").cast("array<string>"),
             F.col("row").cast("string"),
             F.col("lines").cast("bigint"),
             F.lit(run_id).alias("run_id"),
         )
-        out.write.mode("append").parquet(self.path("_quarantine"))
+        out.write.mode("append").parquet(f"{self.path('_quarantine')}/table_name={table}")
 
     def log_days(self, table: str, days: DataFrame, run_id: str) -> None:
         days.select(
-            F.lit(table).alias("table_name"),
             F.col("day"),
             F.lit(run_id).alias("run_id"),
             F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
-        ).write.mode("append").parquet(self.path("_load_log"))
+        ).write.mode("append").parquet(f"{self.path('_load_log')}/table_name={table}")
 
     # ------------------------------------------------------------ loads
     def days_to_load(self, table: str, s: str, e: str, force: bool) -> DataFrame:
         """Days of ``s``..``e`` not committed for ``table`` (all when forced)."""
-        log = self.load_log().where(F.col("table_name") == table)
-        return missing_days(self.spark, log, "day", s, e, force)
+        return missing_days(self.spark, self.load_log(table), "day", s, e, force)
 
     def load(
         self,
@@ -227,7 +236,7 @@ class Warehouse:
                     F.lit(1).cast("bigint").alias("lines"),
                 )
             )
-        self.append_quarantine(rejected, run_id)
+        self.append_quarantine(spec.name, rejected, run_id)
         checked.unpersist()
 
     def seed_categories(self) -> None:
@@ -236,9 +245,13 @@ class Warehouse:
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
         """Upsert a dimension (one row per key) built from all landed data."""
-        good, bad = split_conforming(rows, spec)
-        self.upsert(spec, good)
-        self.append_quarantine(bad, uuid.uuid4().hex[:12])
+        checked = check_rules(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good, bad = split_conforming(checked, spec)
+            self.upsert(spec, good)
+            self.append_quarantine(spec.name, bad, uuid.uuid4().hex[:12])
+        finally:
+            checked.unpersist()
 
     def foreign_key_report(self, dimension: DataFrame, run_id: str) -> DataFrame:
         """Record fact rows whose key misses its dimension; returns them.
@@ -257,14 +270,16 @@ class Warehouse:
         for fact, name, key, dim, dim_key in checks:
             f = foreign_key_failures(fact, name, key, dim, dim_key)
             failures = f if failures is None else failures.unionByName(f)
-        rows = failures.select(
-            F.col("fact_table").alias("table_name"),
-            F.lit("foreign_key").alias("source"),
-            F.array(F.concat(F.col("key_column"), F.lit("_foreign_key"))).alias("reasons"),
-            F.to_json(F.struct("key_column", "key_value")).alias("row"),
-            F.col("rows").alias("lines"),
-        )
-        self.append_quarantine(rows, run_id)
+        # One small result, written to three quarantine folders: computed once.
+        failures = failures.persist(StorageLevel.MEMORY_AND_DISK)
+        for table in ("violations", "traffic_counts", "amber_time_rejects"):
+            rows = failures.where(F.col("fact_table") == table).select(
+                F.lit("foreign_key").alias("source"),
+                F.array(F.concat(F.col("key_column"), F.lit("_foreign_key"))).alias("reasons"),
+                F.to_json(F.struct("key_column", "key_value")).alias("row"),
+                F.col("rows").alias("lines"),
+            )
+            self.append_quarantine(table, rows, run_id)
         return failures
 
     def row_counts(self, tables: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
