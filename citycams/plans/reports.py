@@ -150,12 +150,15 @@ def report_turn_type(
 def report_pending_approval(spark: SparkSession, root: str, cam_type: str = "RL") -> DataFrame:
     """Backlog awaiting client approval from the type's latest snapshot.
 
-    The latest report day is an aggregate joined back (a one-row side), so the
+    ``all`` takes each camera type's own latest snapshot.  The latest report
+    day per type is an aggregate joined back (one row per type), so the
     snapshot's lines are never gathered in one task.
     """
-    lines = report_lines(_report_lines(spark, root), "pending_client_approval").where(F.col("cam_type") == cam_type)
-    latest = lines.agg(F.max("report_date").alias("report_date"))
-    current = lines.join(F.broadcast(latest), "report_date", "left_semi")
+    lines = report_lines(_report_lines(spark, root), "pending_client_approval")
+    if cam_type != "all":
+        lines = lines.where(F.col("cam_type") == cam_type)
+    latest = lines.groupBy("cam_type").agg(F.max("report_date").alias("report_date"))
+    current = lines.join(F.broadcast(latest), ["cam_type", "report_date"], "left_semi")
     return body_lines(current).select(
         "source_file",
         "line_no",

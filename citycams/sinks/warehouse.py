@@ -280,6 +280,7 @@ class Warehouse:
                 F.col("rows").alias("lines"),
             )
             self.append_quarantine(table, rows, run_id)
+        failures.unpersist()
         return failures
 
     def row_counts(self, tables: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:

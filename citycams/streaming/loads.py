@@ -78,9 +78,10 @@ class RankedTable:
             self.path
         )
 
-    def read(self) -> DataFrame:
+    def read(self, ddl: str | None = None) -> DataFrame:
+        """The current rows; empty with schema ``ddl`` before the first batch."""
         if not self._exists():
-            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in self.columns))
+            return self.spark.createDataFrame([], ddl or ", ".join(f"{c} string" for c in self.columns))
         return self.spark.read.parquet(self.path).select(*self.columns)
 
 
@@ -122,7 +123,7 @@ def stream_amber_rejects_into(
         .start()
     )
     _run(query)
-    return table.read()
+    return table.read(AMBER_TIME_REJECTS.ddl)
 
 
 def stream_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +177,7 @@ def stream_violation_load_into(
             .start()
         )
         _run(query)
-    return table.read()
+    return table.read(VIOLATIONS.ddl)
 
 
 def stream_violation_load(spark: SparkSession, root: str) -> DataFrame:

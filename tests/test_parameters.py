@@ -78,3 +78,10 @@ def test_approval_rollup_range_selects_review_days(spark, sf001):
         sums[(day, status)][1] += r.approved or 0
     assert sorted(tuple(r) for r in got) == sorted((k[0], k[1], v[0], v[1]) for k, v in sums.items())
     assert any(r.vio_day < D0 for r in got)
+
+
+def test_pending_approval_all_types_is_each_types_latest(spark, sf001):
+    both = rows_of(reports.report_pending_approval(spark, sf001, "all"))
+    separate = rows_of(reports.report_pending_approval(spark, sf001, "RL").unionByName(
+        reports.report_pending_approval(spark, sf001, "OH")))
+    assert both == separate and both
