@@ -73,21 +73,47 @@ def deployment_range_filter(
     return deployments.where(inside).select("page_id", "row_pos", "id", "start_time", "end_time", "location")
 
 
+def _join_on_location_day(rows: DataFrame, per_day: DataFrame) -> DataFrame:
+    """Join a per-(location, day) summary back; a null location matches itself."""
+    other = per_day.withColumnRenamed("location", "__loc").withColumnRenamed("day", "__day")
+    cond = F.col("location").eqNullSafe(F.col("__loc")) & (F.col("day") == F.col("__day"))
+    return rows.join(other, cond).drop("__loc", "__day")
+
+
 def deployment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Overlapping or touching deployments per location merged into periods.
 
     A period starts where a deployment begins after every earlier one (by
-    start) has ended; the running maximum end is a window over the location's
-    deployments.
+    start) has ended.  The running maximum end and the running period count
+    are computed in two levels so no window holds a whole location: within
+    each (location, start day), and across one summary row per
+    (location, day).
     """
+    key = ["start_time", "end_time", "page_id", "row_pos"]
     d = deployment_extract(spark, root).where(
         F.col("start_time").isNotNull() & F.col("end_time").isNotNull() & (F.col("end_time") >= F.col("start_time"))
+    ).withColumn("day", F.to_date("start_time"))
+    earlier = Window.unboundedPreceding, -1
+    in_day = Window.partitionBy("location", "day").orderBy(*key)
+    by_day = Window.partitionBy("location").orderBy("day")
+
+    days = d.groupBy("location", "day").agg(F.max("end_time").alias("day_end"))
+    days = days.withColumn("end_before_day", F.max("day_end").over(by_day.rowsBetween(*earlier)))
+    local = d.withColumn("end_before_in_day", F.max("end_time").over(in_day.rowsBetween(*earlier)))
+    flagged = _join_on_location_day(local, days.select("location", "day", "end_before_day")).withColumn(
+        "prev_end", F.greatest("end_before_in_day", "end_before_day")
+    ).withColumn(
+        "new_period", F.when(F.col("prev_end").isNull() | (F.col("start_time") > F.col("prev_end")), 1).otherwise(0)
+    )
+    starts = flagged.groupBy("location", "day").agg(F.sum("new_period").alias("day_starts"))
+    starts = starts.withColumn(
+        "starts_before_day", F.coalesce(F.sum("day_starts").over(by_day.rowsBetween(*earlier)), F.lit(0))
+    )
+    numbered = _join_on_location_day(flagged, starts.select("location", "day", "starts_before_day")).withColumn(
+        "period",
+        F.col("starts_before_day") + F.sum("new_period").over(in_day.rowsBetween(Window.unboundedPreceding, 0)),
     )
-    w = Window.partitionBy("location").orderBy("start_time", "end_time", "page_id", "row_pos")
-    prev_end = F.max("end_time").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = d.withColumn("new_period", F.when(prev_end.isNull() | (F.col("start_time") > prev_end), 1).otherwise(0))
-    periods = starts.withColumn("period", F.sum("new_period").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return periods.groupBy("location", "period").agg(
+    return numbered.groupBy("location", "period").agg(
         F.min("start_time").alias("period_start"),
         F.max("end_time").alias("period_end"),
         F.count(F.lit(1)).alias("deployments"),
