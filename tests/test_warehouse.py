@@ -124,3 +124,12 @@ def test_financial_load_reports_collapsed_keys(spark, sf001):
     expected = financial_load(spark, sf001).rows.where(F.col("collapsed") > 1)
     assert reported.count() == expected.count()
     assert reported.agg(F.sum("collapsed")).first()[0] == expected.agg(F.sum("collapsed")).first()[0]
+
+
+def test_export_to_sql_database_reads_back_every_row(spark, sf0001):
+    from citycams.plans.warehouse_jobs import warehouse_export_sql
+
+    got = {r.table_name: (r.warehouse_rows, r.db_rows) for r in warehouse_export_sql(spark, sf0001).collect()}
+    assert len(got) == 7
+    assert all(w == d for w, d in got.values())
+    assert got["violation_categories"] == (6, 6)
