@@ -46,11 +46,11 @@ def partition_column(spec: TableSpec) -> str:
     return spec.partition_by or "key_bucket"
 
 
-def partition_value(spec: TableSpec) -> Column:
-    """Where a row of ``spec`` is stored: its day, or a bucket of its key."""
+def partition_value(spec: TableSpec, buckets: int = KEY_BUCKETS) -> Column:
+    """Where a row of ``spec`` is stored: its day, or one of ``buckets`` key buckets."""
     if spec.partition_by:
         return F.col(spec.partition_by)
-    return F.pmod(F.xxhash64(*spec.key), F.lit(KEY_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*spec.key), F.lit(buckets)).cast("int")
 
 
 def rule_failures(spec: TableSpec) -> Column:
@@ -89,9 +89,13 @@ def split_conforming(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFra
 class Warehouse:
     """A warehouse folder and the operations that keep it consistent."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key_buckets: int = KEY_BUCKETS):
+        """``key_buckets`` sets how many partitions hold a table keyed without a
+        day; more buckets mean a load rewrites a smaller share of such a
+        table.  Keep it fixed for the life of a warehouse."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key_buckets = key_buckets
         checkpoint_dir(spark)
 
     # ------------------------------------------------------------ paths
@@ -138,7 +142,9 @@ class Warehouse:
         """
         part = partition_column(spec)
         stored = spec.column_names + ([] if part in spec.column_names else [part])
-        incoming = batch.select(*spec.column_names).withColumn(part, partition_value(spec)).select(*stored)
+        incoming = (
+            batch.select(*spec.column_names).withColumn(part, partition_value(spec, self.key_buckets)).select(*stored)
+        )
         path = self.path(spec.name)
         if self._exists(path):
             existing = self.spark.read.parquet(path)
