@@ -85,3 +85,17 @@ def test_pending_approval_all_types_is_each_types_latest(spark, sf001):
     separate = rows_of(reports.report_pending_approval(spark, sf001, "RL").unionByName(
         reports.report_pending_approval(spark, sf001, "OH")))
     assert both == separate and both
+
+
+def test_missing_dates_force_and_reversed_range(spark, sf0001):
+    assert reviews.missing_dates(spark, sf0001, force=True).count() == 120
+    assert reviews.missing_dates(spark, sf0001, "2023-06-28", "2023-03-01").count() == 0
+    assert reviews.missing_dates(spark, sf0001, "2023-06-28", "2023-03-01", force=True).count() == 0
+    missing = {r.day for r in reviews.missing_dates(spark, sf0001).collect()}
+    landed = {
+        r.report_date
+        for r in spark.read.parquet(f"{sf0001}/review_lines.parquet").collect()
+        if r.landed_at < dt.datetime(2023, 5, 15)
+    }
+    every_day = {dt.date(2023, 3, 1) + dt.timedelta(days=i) for i in range(120)}
+    assert missing == every_day - landed
