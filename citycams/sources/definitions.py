@@ -23,7 +23,7 @@ def decoded(definitions: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body) and ``valid`` (no error message)."""
     doc = F.from_json("body", DEFINITION_SCHEMA)
     msg = F.coalesce(doc["Message"], F.lit(""))
-    valid = ~F.lit(False)
+    valid = F.lit(True)
     for phrase in ERROR_PHRASES:
         valid = valid & ~msg.contains(phrase)
     return definitions.withColumn("doc", doc).withColumn("valid", valid)
