@@ -22,10 +22,8 @@ from pyspark.sql import types as T
 from citycams.llm.blocks import text_blocks, texts_of
 from citycams.llm.vocabulary import PIECE_PATTERN, Vocabulary, load_vocabulary, vocabulary_path
 
-#: Texts are encoded in blocks of this many bytes, which share each rule's fixed cost.
-ENCODE_BYTES = 16 << 20
 #: Encoded words that a Python worker remembers between blocks.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class PairIndexEncoder:
@@ -196,7 +194,7 @@ def encode_and_decode(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(path)
-        for block in text_blocks(batches, max_bytes=ENCODE_BYTES):
+        for block in text_blocks(batches):
             ids = bpe.encode(texts_of(block))
             yield pa.RecordBatch.from_arrays(
                 [

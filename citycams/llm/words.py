@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything but ASCII letters, digits and characters beyond ASCII parts terms.
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -52,7 +54,23 @@ class Words:
 
 
 def words_of(texts: pa.Array) -> Words:
-    """Cut texts at ASCII white space and hash each word, with A to Z in lower case.
+    """The words of texts that ASCII white space parts."""
+    return _runs_outside(texts, _SPACE)
+
+
+def terms_of(texts: pa.Array) -> Words:
+    """The words of texts without the signs around them."""
+    return _runs_outside(texts, _SIGN)
+
+
+def signs_of(texts: pa.Array) -> Words:
+    """The runs of signs and white space between the words of texts."""
+    return _runs_outside(texts, ~_SIGN)
+
+
+def _runs_outside(texts: pa.Array, parting: np.ndarray) -> Words:
+    """Cut texts at the bytes marked in ``parting`` and hash each run between them,
+    with A to Z in lower case.
 
     Null texts have no words.  Byte spans count from the first text's first byte;
     ``text_bytes`` holds where each text begins, and the end of the last one.
@@ -62,7 +80,7 @@ def words_of(texts: pa.Array) -> Words:
     edges = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     text = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]]
     edges = edges - edges[0]
-    inside = ~_SPACE[text]
+    inside = ~parting[text]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
