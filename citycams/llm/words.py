@@ -51,6 +51,16 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
     text_bytes: np.ndarray
+    _sums: np.ndarray
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word."""
+        return _run_hashes(self._sums, self.starts, np.minimum(self.starts + size, self.ends))
+
+
+def _run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of byte runs from running sums of byte values times powers."""
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(sums))[starts])
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -91,8 +101,7 @@ def _runs_outside(texts: pa.Array, parting: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(_BYTE[text] * _power(_BASE, len(text)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(text) + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, edges), edges)
+    return Words(_run_hashes(sums, starts, ends), starts, ends, np.searchsorted(starts, edges), edges, sums)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
