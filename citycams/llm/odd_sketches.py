@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,6 +163,25 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    All columns stay.  Of rows with the same id and text one is kept; documents with
+    null or empty texts or null ids are in no group.
+    """
+    groups = near_duplicates(documents, id_column, text_column, shingle_words, percent)
+    dropped = groups.where("not kept").select(id_column).distinct()
+    kept = documents.join(dropped.hint("shuffle_hash"), id_column, "left_anti")
+    copies = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(F.lit(0))
+    return kept.withColumn("copy_number", F.row_number().over(copies)).where("copy_number = 1").drop("copy_number")
+
+
 def _clusters(classes: DataFrame) -> DataFrame:
     """Classes that share band keys with others: ``node``, ``component``."""
     buckets = classes.select("first_id", F.explode("bands").alias("band"))

@@ -210,6 +210,16 @@ def graded_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", grade.alias("grade"))
 
 
+def good_documents(documents: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The documents that are probably good by a model fitted on ``ratings``.
+
+    ``ratings`` has the columns of ``graded_labels``; all columns of documents stay.
+    """
+    model = fit_on_ratings(documents, ratings, levels=3)
+    scored = with_quality(documents, model, wanted_grade=2)
+    return scored.where(F.col("wanted_probability") >= SELECTED_FROM).select(documents.columns)
+
+
 def graded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Expected grade of every document, and whether it is more likely good than not."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
