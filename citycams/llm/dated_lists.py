@@ -43,7 +43,8 @@ def judge_captures(
     added = ("host", "listed_host", "valid_from", "valid_until", "blocked")
     columns = [c for c in captures.columns if c not in added]
     host = F.nullif(F.lower(F.regexp_extract(url_column, HOST_PATTERN, 1)), F.lit(""))
-    read = captures.select(*columns, host.alias("host"))
+    read = captures.select(F.struct(*columns).alias("capture"), host.alias("host"))
+    time = F.col("capture")[time_column]
     hosts = read.select("host").where("host is not null").distinct()
     labels = F.split("host", r"\.")
     parents = hosts.select("host", labels.alias("labels")).select(
@@ -60,15 +61,14 @@ def judge_captures(
     )
     active = F.filter(
         "history",
-        lambda e: (e["valid_from"] <= F.col(time_column))
-        & (e["valid_until"].isNull() | (F.col(time_column) < e["valid_until"])),
+        lambda e: (e["valid_from"] <= time) & (e["valid_until"].isNull() | (time < e["valid_until"])),
     )
     entry = F.array_max(active)  # the deepest host comes last in the order of structs
     return (
         read.join(history, "host", "left")
         .withColumn("entry", entry)
         .select(
-            *columns,
+            "capture.*",
             "host",
             "entry.listed_host",
             "entry.valid_from",

@@ -101,8 +101,8 @@ def best_notices(lines: pa.Array, notices: NoticeVectors) -> tuple[np.ndarray, n
     pairs, times = np.unique(row[known] * len(notices.terms) + numbers, return_counts=True)
     rows, numbers = pairs // len(notices.terms), pairs % len(notices.terms)
     weights = times * notices.weights[numbers]
-    squares = np.bincount(rows, weights**2, len(lines))
-    squares += np.bincount(row[~known], minlength=len(lines)) * notices.unknown_weight**2
+    unknown = np.bincount(row[~known], minlength=len(lines)) * notices.unknown_weight**2
+    squares = unknown + np.bincount(rows, weights**2, len(lines))
     best, cosine = np.zeros(len(lines), np.int64), np.zeros(len(lines))
     for number in range(len(notices.names)):
         dots = np.bincount(rows, weights * notices.vectors[numbers, number], len(lines))

@@ -196,11 +196,9 @@ def with_quality(
     # Marked so that a filter on the result does not compute it a second time.
     score = F.arrow_udf(run, "struct<grade: double, wanted: double>").asNondeterministic()
     names = [c for c in documents.columns if c not in ("expected_grade", "wanted_probability")]
-    scored = documents.select(*names, score(text_column).alias("quality_of_text"))
+    scored = documents.select(F.struct(*names).alias("document"), score(text_column).alias("score"))
     return scored.select(
-        *names,
-        F.col("quality_of_text.grade").alias("expected_grade"),
-        F.col("quality_of_text.wanted").alias("wanted_probability"),
+        "document.*", F.col("score.grade").alias("expected_grade"), F.col("score.wanted").alias("wanted_probability")
     )
 
 

@@ -144,6 +144,7 @@ def read_token_shards(
     """
     fields = record_type(sequence_tokens)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    files = files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int"))  # also if there is none
     in_order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     records = F.expr(f"length div {fields.itemsize}")
     starts = files.select(  # a row per file, found without reading the files
