@@ -25,14 +25,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "lane_summary_scan": violations.lane_summary_scan,
     "lane_rollup": violations.lane_rollup,
     "violation_unpivot": violations.violation_unpivot_job,
-    "violation_conform": violations.violation_conform,
-    "load_violations": violations.load_violations,
+    "violation_conform": warehouse_jobs.violation_conform,
+    "load_violations": warehouse_jobs.store_violations,
     "daily_outcome_summary": violations.daily_outcome_summary,
     "traffic_matrix_scan": traffic.traffic_matrix_scan,
     "traffic_unpivot": traffic.traffic_unpivot,
     "traffic_conform": traffic.traffic_conform,
     "union_feeds": traffic.union_feeds,
-    "load_traffic_counts": traffic.load_traffic_counts,
+    "load_traffic_counts": warehouse_jobs.store_traffic_counts,
     "traffic_feed_conflicts": traffic.traffic_feed_conflicts,
     "union_daily_snapshots": traffic.union_daily_snapshots,
     "report_traffic_by_location": traffic.report_traffic_by_location,
@@ -40,8 +40,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "camera_coverage_gaps": traffic.camera_coverage_gaps,
     "issued_per_thousand_vehicles": traffic.issued_per_thousand_vehicles,
     "amber_conform": amber.amber_conform,
-    "load_amber_rejects": amber.load_amber_rejects,
-    "schema_conformance": amber.schema_conformance,
+    "load_amber_rejects": warehouse_jobs.store_amber_rejects,
+    "schema_conformance": warehouse_jobs.schema_conformance,
     "report_amber_rejects": amber.report_amber_rejects,
     "amber_time_by_location": amber.amber_time_by_location,
     "approx_amber_quantiles": amber.approx_amber_quantiles,
@@ -50,7 +50,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_scan": ledger.ledger_scan,
     "ledger_by_program": ledger.ledger_by_program,
     "ledger_conform": ledger.ledger_conform,
-    "load_financials": ledger.load_financials,
+    "load_financials": warehouse_jobs.store_financials,
     "ledger_monthly_by_program": ledger.ledger_monthly_by_program,
     "approval_rollup": reviews.approval_rollup,
     "parse_report_dates": reviews.parse_report_dates,
@@ -61,7 +61,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "officer_acceptance": officers.officer_acceptance,
     "reject_reason_scan": officers.reject_reason_scan,
     "rejection_conform": officers.rejection_conform,
-    "load_rejections": officers.load_rejections,
+    "load_rejections": warehouse_jobs.store_rejections,
     "reject_reason_weekly": officers.reject_reason_weekly,
     "report_csv_scan": reports.report_csv_scan,
     "report_approval_queue": reports.report_approval_queue,

@@ -42,22 +42,30 @@ def orphans(codes_by_table: dict[str, DataFrame], dimension: DataFrame, key: str
 
 
 def foreign_key_failures(
-    fact: DataFrame, fact_table: str, key_column: str, dimension: DataFrame, dim_column: str
+    facts: Sequence[tuple[str, str, DataFrame]], dimensions: dict[str, DataFrame]
 ) -> DataFrame:
-    """Non-null key values of a fact missing from a dimension, with row counts.
+    """Non-null keys of facts that miss their dimension, with row counts.
 
-    Rows are counted per key value before the anti join, so the join sees one
-    row per distinct value.
+    ``facts`` lists table name, key column and rows; ``dimensions`` holds the dimension
+    of each key column, which has a column of the same name.  Rows are counted per key
+    value first, and all facts that share a dimension meet it in one anti join.
     """
-    counted = (
-        fact.where(F.col(key_column).isNotNull())
-        .groupBy(F.col(key_column).cast("string").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    dim = dimension.select(F.col(dim_column).cast("string").alias("key_value")).distinct()
-    return counted.join(dim, "key_value", "left_anti").select(
-        F.lit(fact_table).alias("fact_table"), F.lit(key_column).alias("key_column"), "key_value", "rows"
-    )
+    out = None
+    for key, dimension in dimensions.items():
+        counted = None
+        for table, column, rows in facts:
+            if column == key:
+                part = rows.where(F.col(key).isNotNull()).select(
+                    F.lit(table).alias("fact_table"), F.col(key).cast("string").alias("key_value")
+                )
+                counted = part if counted is None else counted.unionByName(part)
+        counted = counted.groupBy("fact_table", "key_value").agg(F.count(F.lit(1)).alias("rows"))
+        known = dimension.select(F.col(key).cast("string").alias("key_value"))
+        missing = counted.join(known, "key_value", "left_anti").select(
+            "fact_table", F.lit(key).alias("key_column"), "key_value", "rows"
+        )
+        out = missing if out is None else out.unionByName(missing)
+    return out
 
 
 def distinct_union(dfs: Sequence[DataFrame]) -> DataFrame:

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import SLASH_TIMESTAMP, parse_timestamp
 from citycams.functions.text import integer_text
-from citycams.operators.dedup import latest_per_key
-from citycams.plans.common import LoadResult, in_range, quarantine_rows
+from citycams.plans.common import ALL_LOCATIONS, TableLoad, in_range, quarantine_rows, version
 from citycams.schemas import AMBER_TIME_REJECTS
 from citycams.sources.landing import landed
 
-RANK = ("landed_at", "source_file", "line_no")
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -49,7 +47,7 @@ def amber_conform(spark: SparkSession, root: str) -> DataFrame:
     return conform_amber(_amber_lines(spark, root)).drop("landed_at", "report_date")
 
 
-def amber_rows(lines: DataFrame) -> LoadResult:
+def amber_rows(lines: DataFrame) -> TableLoad:
     """One row per event number, the latest landing winning.
 
     Lines with a missing or unreadable deployment, date, amber time or event
@@ -62,19 +60,18 @@ def amber_rows(lines: DataFrame) -> LoadResult:
         .when(F.col("violation_date").isNull(), F.lit("bad_violation_date"))
         .when(F.col("amber_time").isNull(), F.lit("bad_amber_time"))
     )
-    rows = latest_per_key(typed.where(reason.isNull()), ["event_number"], RANK)
-    return LoadResult(
-        rows.select(*AMBER_TIME_REJECTS.column_names),
+    return TableLoad(
+        AMBER_TIME_REJECTS,
+        typed.where(reason.isNull()).select(*AMBER_TIME_REJECTS.column_names, version()),
         quarantine_rows(typed, "amber_lines", reason, day=F.col("report_date")),
         [typed],
     )
 
 
-def amber_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:
-    """Amber rejects whose violation falls on days ``s``..``e`` (default all)."""
-    result = amber_rows(_amber_lines(spark, root))
-    day = F.to_date("violation_date")
-    return LoadResult(result.rows.where(in_range(day, s, e)), result.quarantine, result.shared)
+def amber_load(spark: SparkSession, root: str, files: list[str] | None = None) -> TableLoad:
+    """Amber rejects of all landed files, or of ``files``; others are not scanned."""
+    lines = _amber_lines(spark, root)
+    return amber_rows(lines if files is None else lines.where(F.col("source_file").isin(files)))
 
 
 def load_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -105,15 +102,6 @@ def failed_rules(rules: list[tuple[str, Column]]) -> Column:
     return F.filter(names, lambda x: x.isNotNull())
 
 
-def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
-    """Each conformed amber line with whether it fits the warehouse, and why not."""
-    conformed = amber_conform(spark, root)
-    failed = failed_rules(conformance_rules())
-    return conformed.select(
-        "source_file", "line_no", (F.size(failed) == 0).alias("valid"), failed.alias("failed")
-    )
-
-
 # ------------------------------------------------------------------ reports
 def report_amber_rejects(
     spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | None = None
@@ -130,9 +118,8 @@ def report_amber_rejects(
         "amber_reject_code",
         "event_number",
     )
-    if s is not None or e is not None:
-        out = out.where(in_range(F.to_date("vio_date"), s, e))
-    if location is not None:
+    out = out.where(F.col("vio_date").isNotNull() & in_range(F.to_date("vio_date"), s, e))
+    if location is not None and int(location) != ALL_LOCATIONS:
         out = out.where(integer_text("location_code") == str(int(location)))
     return out
 
@@ -185,22 +172,3 @@ def approx_distinct_events(spark: SparkSession, root: str, rsd: float = 0.01) ->
             F.count(F.lit(1)).alias("lines"),
         )
     )
-
-
-def write_schema_conformance(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Write conformed amber lines that fit the warehouse and those that do not.
-
-    Valid rows go to ``out/valid``; the others, with the names of the rules
-    they break, to ``out/quarantined``.  Both come from one persisted pass.
-    """
-    from pyspark import StorageLevel
-
-    checked = amber_conform(spark, root).withColumn("failed", failed_rules(conformance_rules()))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid, quarantined = f"{out}/valid", f"{out}/quarantined"
-        checked.where(F.size("failed") == 0).drop("failed").write.mode("overwrite").parquet(valid)
-        checked.where(F.size("failed") > 0).write.mode("overwrite").parquet(quarantined)
-    finally:
-        checked.unpersist()
-    return valid, quarantined

@@ -281,13 +281,12 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose non-null location or category has no dimension row."""
     violations, traffic, spans = _facts(spark, root)
     dim = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
-    checks = [
-        foreign_key_failures(violations, "violations", "location_code", dim, "location_code"),
-        foreign_key_failures(violations, "violations", "violation_cat", category_seed(spark), "violation_cat"),
-        foreign_key_failures(traffic, "traffic_counts", "location_code", dim, "location_code"),
-        foreign_key_failures(load_amber_rejects(spark, root), "amber_time_rejects", "location_code", dim, "location_code"),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return foreign_key_failures(
+        [
+            ("violations", "location_code", violations),
+            ("traffic_counts", "location_code", traffic),
+            ("amber_time_rejects", "location_code", load_amber_rejects(spark, root)),
+            ("violations", "violation_cat", violations),
+        ],
+        {"location_code": dim, "violation_cat": category_seed(spark)},
+    )

@@ -7,6 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citycams.operators.dedup import latest_per_key
+from citycams.schemas import TableSpec
+
+#: The location filter value of the reports that stands for all locations.
+ALL_LOCATIONS = 999
 QUARANTINE_COLUMNS = ("feed", "source_file", "line_no", "day", "reason")
 
 
@@ -23,6 +28,41 @@ class LoadResult:
     shared: list[DataFrame] = field(default_factory=list)
 
 
+def version(priority: int = 0, revision: Column | int = 0) -> Column:
+    """What ranks a row among others of its key, most significant part first.
+
+    ``forced`` is above 0 only for batches that win whatever they hold.  Then the
+    feed's priority, the landing time, the file and the line decide, and last
+    ``revision``, for rows that are computed again from the same lines.
+    """
+    return F.struct(
+        F.lit(0).cast("bigint").alias("forced"),
+        F.lit(priority).alias("priority"),
+        F.col("landed_at").alias("landed_at"),
+        F.col("source_file").alias("source_file"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.lit(revision).cast("bigint").alias("revision"),
+    ).alias("version")
+
+
+@dataclass
+class TableLoad:
+    """Everything landed for one warehouse table.
+
+    ``lines`` has the table's columns and ``version``, with several rows for a key
+    that landed more than once; ``rows`` is the current one of each.
+    """
+
+    spec: TableSpec
+    lines: DataFrame
+    quarantine: DataFrame
+    shared: list[DataFrame] = field(default_factory=list)
+
+    @property
+    def rows(self) -> DataFrame:
+        return latest_per_key(self.lines, self.spec.key, ["version"]).select(*self.spec.column_names)
+
+
 def quarantine_rows(
     df: DataFrame, feed: str, reason: Column, line_col: str = "line_no", day: Column | None = None
 ) -> DataFrame:

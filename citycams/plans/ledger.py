@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import SLASH_DATE, parse_date
 from citycams.functions.text import accounting_amount, trim_ws
-from citycams.operators.dedup import distinct_lines, latest_per_key
-from citycams.plans.common import LoadResult, in_range
+from citycams.operators.dedup import distinct_lines
+from citycams.plans.common import TableLoad, in_range, quarantine_rows, version
 from citycams.schemas import FINANCIAL
 from citycams.sources.landing import landed
 
@@ -37,7 +37,6 @@ EXPORT_COLUMNS = (
     "vendor_id_or_customer_id", "vendor_or_customer_name", "document_no", "trx_source",
     "account_description", "account_type", "agency_or_category",
 )
-RANK = ("landed_at", "source_file", "line_no")
 
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -94,36 +93,40 @@ def ledger_conform(spark: SparkSession, root: str) -> DataFrame:
     return typed_ledger(_ledger(spark, root)).select("source_file", "line_no", *FINANCIAL.column_names)
 
 
-def financial_rows(lines: DataFrame, spark: SparkSession) -> LoadResult:
-    """Programme lines, one row per (journal entry, account), latest landing winning.
+def financial_rows(lines: DataFrame, spark: SparkSession, program: str | None = None) -> TableLoad:
+    """Ledger lines of all programmes or one, the latest landing winning a key.
 
-    ``collapsed`` counts the lines that shared each key (lines of one entry
-    and account overwrite each other).  Type and not-null rules are applied
-    when the rows are written to the warehouse.
+    Lines of one journal entry and account share a key and replace each other.  A line
+    whose posting date is missing or unreadable is reported; the warehouse's own rules
+    decide whether it is stored.
     """
-    accounts = program_accounts(spark).select("account").distinct()
+    chosen = tuple(pair for pair in PROGRAM_ACCOUNTS if program in (None, pair[0]))
+    if not chosen:
+        raise ValueError(f"unknown camera programme: {program}")
+    accounts = program_accounts(spark, chosen).select("account").distinct()
     selected = lines.join(F.broadcast(accounts), account_key() == F.col("account"), "left_semi")
     typed = typed_ledger(selected)
-    rows = latest_per_key(typed, list(FINANCIAL.key), RANK, collapsed_col="collapsed")
-    no_quarantine = typed.limit(0).select(
-        F.lit("ledger_lines").alias("feed"),
-        "source_file",
-        "line_no",
-        F.col("ledger_posting_date").alias("day"),
-        F.lit(None).cast("string").alias("reason"),
+    undated = F.when(F.col("ledger_posting_date").isNull(), F.lit("bad_posting_date"))
+    return TableLoad(
+        FINANCIAL,
+        typed.select(*FINANCIAL.column_names, version()),
+        quarantine_rows(typed, "ledger_lines", undated),
+        [typed],
     )
-    return LoadResult(rows.select(*FINANCIAL.column_names, "collapsed"), no_quarantine)
 
 
-def financial_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:
-    """Financial rows posted on days ``s``..``e`` (default all)."""
-    result = financial_rows(_ledger(spark, root), spark)
-    return LoadResult(result.rows.where(in_range(F.col("ledger_posting_date"), s, e)), result.quarantine)
+def financial_load(
+    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, program: str | None = None
+) -> TableLoad:
+    """Ledger lines posted on days ``s``..``e`` (default all, undated ones included)."""
+    result = financial_rows(_ledger(spark, root), spark, program)
+    lines = result.lines.where(in_range(F.col("ledger_posting_date"), s, e))
+    return TableLoad(FINANCIAL, lines, result.quarantine, result.shared)
 
 
 def load_financials(spark: SparkSession, root: str) -> DataFrame:
     """The financial fact: one row per journal entry and account."""
-    return financial_load(spark, root).rows.drop("collapsed")
+    return financial_load(spark, root).rows
 
 
 def ledger_monthly_by_program(spark: SparkSession, root: str) -> DataFrame:

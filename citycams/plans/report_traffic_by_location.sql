@@ -9,3 +9,4 @@ WITH signal_lines AS (
 SELECT source_file, line_no, location_code AS i_location_code, coalesce(try_strptime(ddate, '%b %d, %Y'), try_strptime(ddate, '%m/%d/%Y'))::DATE AS ddate, TRY_CAST(trunc(TRY_CAST(regexp_replace(veh_pass, '^\s+|\s+$', '', 'g') AS DECIMAL(38,10))) AS INTEGER) AS veh_pass
 FROM signal_lines
 WHERE cam_type = 'RL'
+  AND coalesce(try_strptime(ddate, '%b %d, %Y'), try_strptime(ddate, '%m/%d/%Y')) IS NOT NULL

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import REPORT_DATE, SLASH_TIMESTAMP, parse_date, parse_timestamp
 from citycams.functions.text import leading_location_id, whole_number
-from citycams.plans.common import in_range
+from citycams.plans.common import ALL_LOCATIONS, in_range
 from citycams.sources.landing import landed
 from citycams.sources.signal_reports import body_lines, by_header, long_format, report_lines
 
@@ -33,15 +33,13 @@ def _body(spark: SparkSession, root: str, report: str, cam_type: str | None = No
 
 
 def _location_filter(df: DataFrame, location: int | None, col: str = "location") -> DataFrame:
-    if location is None:
+    if location is None or int(location) == ALL_LOCATIONS:
         return df
     return df.where(leading_location_id(col) == int(location))
 
 
 def _date_filter(df: DataFrame, c: Column, s: str | None, e: str | None) -> DataFrame:
-    if s is None and e is None:
-        return df
-    return df.where(in_range(c, s, e))
+    return df.where(c.isNotNull() & in_range(c, s, e))
 
 
 def report_csv_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import REPORT_DATE, SLASH_DATE, parse_date
 from citycams.functions.text import trim_ws, whole_number
-from citycams.operators.dedup import distinct_lines, latest_per_key
+from citycams.operators.dedup import distinct_lines
 from citycams.operators.reshape import day_cells
 from citycams.operators.rollups import activity_span
-from citycams.plans.common import LoadResult, in_range, quarantine_rows
+from citycams.plans.common import ALL_LOCATIONS, LoadResult, TableLoad, in_range, quarantine_rows, version
 from citycams.plans.violations import issued_by_day, load_violations
 from citycams.schemas import TRAFFIC_COUNTS
 from citycams.sources.landing import landed
@@ -61,22 +61,27 @@ def traffic_matrix_scan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def speed_traffic(workbooks: DataFrame) -> DataFrame:
-    """Speed-feed counts: trimmed code, count truncated to int, empty cells dropped."""
-    return (
-        matrix_cells(workbooks)
-        .select(
-            "source_file",
-            "row_no",
-            "landed_at",
-            trim_ws(cell(1)).alias("location_code"),
-            F.col("day").alias("date"),
-            whole_number(F.col("raw_count"), "int").alias("count"),
-        )
-        .where(F.col("count").isNotNull())
+def filled_cells(workbooks: DataFrame) -> DataFrame:
+    """Speed-feed cells that hold something: trimmed code, count truncated to int.
+
+    The count is null where the cell is no number.
+    """
+    filled = matrix_cells(workbooks).where(trim_ws("raw_count") != "")
+    return filled.select(
+        "source_file",
+        "row_no",
+        "landed_at",
+        trim_ws(cell(1)).alias("location_code"),
+        F.col("day").alias("date"),
+        whole_number(F.col("raw_count"), "int").alias("count"),
     )
 
 
+def speed_traffic(workbooks: DataFrame) -> DataFrame:
+    """Speed-feed counts, without cells that are empty or no number."""
+    return filled_cells(workbooks).where(F.col("count").isNotNull())
+
+
 def traffic_unpivot(spark: SparkSession, root: str) -> DataFrame:
     """Wide workbook rows as one count per camera and day."""
     return speed_traffic(_workbooks(spark, root)).select("source_file", "row_no", "location_code", "date", "count")
@@ -142,18 +147,33 @@ def ranked_traffic(workbooks: DataFrame, signal_lines: DataFrame) -> tuple[DataF
     return speed.unionByName(sig), signal
 
 
-def traffic_rows(workbooks: DataFrame, signal_lines: DataFrame, s: str | None = None, e: str | None = None) -> LoadResult:
-    ranked, signal = ranked_traffic(workbooks, signal_lines)
-    ranked = ranked.where(in_range(F.col("date"), s, e) & F.col("location_code").isNotNull())
-    rows = latest_per_key(ranked.drop("feed"), TRAFFIC_KEY, RANK).select(*TRAFFIC_COUNTS.column_names)
-    return LoadResult(rows, signal.quarantine, signal.shared)
+def traffic_rows(workbooks: DataFrame, signal_lines: DataFrame, s: str | None = None, e: str | None = None) -> TableLoad:
+    """Both feeds' counts for days ``s``..``e``; the signal feed wins a conflict.
+
+    Cells that are no number and lines without a code go to quarantine, besides the
+    signal lines without a readable date or count.
+    """
+    cells = filled_cells(workbooks).withColumnRenamed("row_no", "line_no")
+    signal = conform_signal_traffic(signal_lines)
+    no_code = F.when(F.col("location_code").isNull(), F.lit("no_location_code"))
+    bad_cell = F.when(F.col("count").isNull(), F.lit("bad_count")).otherwise(no_code)
+    quarantine = (
+        signal.quarantine.unionByName(quarantine_rows(signal.rows, "signal_traffic_lines", no_code, day=F.col("date")))
+        .unionByName(quarantine_rows(cells, "workbook_rows", bad_cell, day=F.col("date")))
+    )
+    columns = TRAFFIC_COUNTS.column_names
+    lines = cells.where("count is not null").select(*columns, version(SPEED_PRIORITY)).unionByName(
+        signal.rows.select(*columns, version(SIGNAL_PRIORITY))
+    )
+    lines = lines.where(in_range(F.col("date"), s, e) & F.col("location_code").isNotNull())
+    return TableLoad(TRAFFIC_COUNTS, lines, quarantine, signal.shared)
 
 
-def traffic_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:
+def traffic_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> TableLoad:
     """The traffic fact for days ``s``..``e`` (default all) and its quarantine.
 
-    Workbooks are pruned by their date range and signal lines by report day
-    before any cell is exploded.
+    Workbooks are pruned by their date range before any cell is exploded.  A signal
+    line's day is only known from its text, so all signal lines are read.
     """
     books = _workbooks(spark, root)
     lines = _signal_traffic(spark, root)
@@ -210,10 +230,8 @@ def report_traffic_by_location(
         F.col("location_code").alias("i_location_code"),
         parse_date("ddate", REPORT_DATE, SLASH_DATE).alias("ddate"),
         whole_number("veh_pass", "int").alias("veh_pass"),
-    ).where(in_range(F.col("ddate"), s, e))
-    if s is not None or e is not None:
-        out = out.where(F.col("ddate").isNotNull())
-    if location is not None:
+    ).where(F.col("ddate").isNotNull() & in_range(F.col("ddate"), s, e))
+    if location is not None and int(location) != ALL_LOCATIONS:
         out = out.where(trim_ws("i_location_code") == location)
     return out
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycams.functions.text import grouped_integer, leading_location_id, trim_ws
-from citycams.operators.dedup import distinct_lines, latest_per_key
+from citycams.operators.dedup import distinct_lines
 from citycams.operators.reshape import SPEED_OUTCOMES, violation_unpivot
 from citycams.operators.rollups import lane_rollup as _lane_rollup
-from citycams.plans.common import LoadResult, in_range, quarantine_rows
+from citycams.plans.common import LoadResult, TableLoad, in_range, quarantine_rows, version
 from citycams.schemas import VIOLATIONS, category_seed
 from citycams.sources.landing import landed
 from citycams.sources.lane_report import COUNT_COLUMNS, FIELDS_PER_LINE, lane_fields, parse_lane_lines
@@ -32,7 +32,6 @@ SIGNAL_OUTCOME_LABELS: tuple[tuple[str, int], ...] = (
 
 SPEED_PRIORITY = 1
 SIGNAL_PRIORITY = 2
-RANK = ("priority", "landed_at", "source_file", "line_no")
 VIOLATION_KEY = list(VIOLATIONS.key)
 
 
@@ -62,8 +61,8 @@ def violation_unpivot_job(spark: SparkSession, root: str) -> DataFrame:
 def speed_violations(lane_lines: DataFrame) -> LoadResult:
     """Speed-feed violation rows per file: ten outcome sums per trimmed code.
 
-    Empty counts are 0.  Lines with fewer than 18 fields or no code go to
-    quarantine.
+    Empty counts are 0.  Lines with fewer than 18 fields, no code or a count that is
+    no number go to quarantine.
     """
     f = F.col("fields")
     parsed = lane_fields(distinct_lines(lane_lines)).select(
@@ -73,15 +72,22 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
         "landed_at",
         "n_fields",
         F.when(F.col("n_fields") >= FIELDS_PER_LINE, trim_ws(F.get(f, 0))).alias("code"),
-        *[F.coalesce(F.get(f, 3 + i).try_cast("bigint"), F.lit(0)).alias(name) for i, name in enumerate(COUNT_COLUMNS)],
+        *[
+            F.when(F.coalesce(trim_ws(F.get(f, 3 + i)), F.lit("")) == "", 0)
+            .otherwise(F.get(f, 3 + i).try_cast("bigint"))
+            .alias(name)
+            for i, name in enumerate(COUNT_COLUMNS)
+        ],
     )
+    outcome_cols = sorted({c for _, _, c in SPEED_OUTCOMES})
+    unreadable = F.greatest(*[F.col(c).isNull() for c in outcome_cols])
     reason = (
         F.when(F.col("n_fields") < FIELDS_PER_LINE, F.lit("short_line"))
         .when(F.col("code").isNull() | (F.col("code") == ""), F.lit("no_location_code"))
+        .when(unreadable, F.lit("bad_count"))
     )
     quarantine = quarantine_rows(parsed, "lane_lines", reason, day=F.col("report_date"))
     good = parsed.where(reason.isNull())
-    outcome_cols = sorted({c for _, _, c in SPEED_OUTCOMES})
     per_file = good.groupBy("source_file", "report_date", "code").agg(
         F.max("landed_at").alias("landed_at"),
         F.min("line_no").alias("line_no"),
@@ -92,8 +98,7 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
         keep=("source_file", "date", "location_code", "landed_at", "line_no"),
     ).select(
         *VIOLATION_KEY,
-        F.col("count").cast("int").alias("count"),
-        F.lit(SPEED_PRIORITY).alias("priority"),
+        F.col("count").try_cast("int").alias("count"),
         "landed_at",
         "source_file",
         "line_no",
@@ -156,27 +161,20 @@ def landed_client_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def violation_conform(spark: SparkSession, root: str) -> DataFrame:
-    """Signal client-summary lines mapped to violation rows."""
-    rows = conform_client_summary(landed_client_summary(spark, root)).rows
-    return rows.select("source_file", "line_no", "date", "location_code", "count", "violation_cat", "details")
-
-
 # ---------------------------------------------------------------------- load
-def violation_rows(lane_lines: DataFrame, client_lines: DataFrame) -> LoadResult:
-    """Both feeds' violation rows, one per key, by the conflict order."""
+def violation_rows(lane_lines: DataFrame, client_lines: DataFrame) -> TableLoad:
+    """Both feeds' violation rows; the signal feed wins a conflict."""
     speed = speed_violations(lane_lines)
     signal = conform_client_summary(client_lines)
-    signal_rows = signal.rows.select(
-        *VIOLATION_KEY, "count", F.lit(SIGNAL_PRIORITY).alias("priority"),
-        "landed_at", "source_file", "line_no",
+    columns = VIOLATIONS.column_names
+    lines = speed.rows.select(*columns, version(SPEED_PRIORITY)).unionByName(
+        signal.rows.select(*columns, version(SIGNAL_PRIORITY))
     )
-    ranked = speed.rows.unionByName(signal_rows)
-    rows = latest_per_key(ranked, VIOLATION_KEY, RANK).select(*VIOLATIONS.column_names)
-    return LoadResult(rows, speed.quarantine.unionByName(signal.quarantine), speed.shared + signal.shared)
+    quarantine = speed.quarantine.unionByName(signal.quarantine)
+    return TableLoad(VIOLATIONS, lines, quarantine, speed.shared + signal.shared)
 
 
-def violation_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> LoadResult:
+def violation_load(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> TableLoad:
     """The violations fact for days ``s``..``e`` (default all) and its quarantine."""
     lanes = landed_lane_lines(spark, root).where(in_range(F.col("report_date"), s, e))
     clients = landed_client_summary(spark, root).where(in_range(F.col("report_date"), s, e))

@@ -1,10 +1,9 @@
 """Loading the warehouse: per-table loads, a full refresh, and export.
 
-Each load picks the days of ``s``..``e`` not yet committed (every day when
-forced), writes those days' rows with a keyed upsert, quarantines what it
-leaves out, and then commits the days.  A refresh runs the five fact loads,
-then builds the camera dimension from the loaded facts and records facts
-whose keys miss a dimension.
+The day-keyed loads pick the days of ``s``..``e`` of which nothing is stored yet (every
+day when forced); the amber load picks files that were not loaded yet, as a late file may
+replace events of any day.  A refresh runs the five fact loads, then builds the camera
+dimension from the loaded facts and records facts whose keys miss a dimension.
 """
 
 from __future__ import annotations
@@ -18,12 +17,18 @@ from pyspark.sql import functions as F
 from citycams.functions.dates import SLASH_DATE, parse_date
 from citycams.functions.text import trim_ws
 from citycams.operators.rollups import activity_span
-from citycams.plans.amber import amber_load
+from citycams.plans.amber import amber_conform, amber_load, conformance_rules, failed_rules
 from citycams.plans.cameras import camera_dimension
 from citycams.plans.ledger import financial_load
 from citycams.plans.officers import rejection_load
 from citycams.plans.traffic import traffic_load
-from citycams.plans.violations import landed_client_summary, landed_lane_lines, violation_load, violation_rows
+from citycams.plans.violations import (
+    conform_client_summary,
+    landed_client_summary,
+    landed_lane_lines,
+    violation_load,
+    violation_rows,
+)
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
     CAM_LOCATIONS,
@@ -38,6 +43,9 @@ from citycams.session import run_path
 from citycams.sinks.warehouse import Warehouse
 from citycams.sources.landing import landed
 
+#: A load of no more new files than this names them in its scan, which skips all others.
+NAMED_FILES = 500
+
 
 def landed_span(spark: SparkSession, root: str) -> tuple[str, str]:
     """First and last report day found in the landed tables (one-row result)."""
@@ -58,12 +66,17 @@ def landed_span(spark: SparkSession, root: str) -> tuple[str, str]:
 
 
 class WarehouseLoader:
-    """Runs the loads of one landing folder into one warehouse."""
+    """Runs the loads of one landing folder into one warehouse.
+
+    With ``check``, rows that break a table's rules are quarantined before the current
+    row of a key is chosen, so they never replace a good one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse):
+    def __init__(self, spark: SparkSession, root: str, warehouse: Warehouse, check: bool = True):
         self.spark = spark
         self.root = root
         self.wh = warehouse
+        self.check = check
 
     def _span(self, s: str | None, e: str | None) -> tuple[str, str]:
         if s is None or e is None:
@@ -71,57 +84,62 @@ class WarehouseLoader:
             s, e = s or ls, e or le
         return s, e
 
-    def load_traffic_counts(self, s=None, e=None, force=False) -> str:
+    def load_traffic_counts(self, s=None, e=None, force=False) -> None:
         s, e = self._span(s, e)
-        result = traffic_load(self.spark, self.root, s, e)
-        return self.wh.load(TRAFFIC_COUNTS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
+        self.wh.load_days(traffic_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
-    def load_violations(self, s=None, e=None, force=False) -> str:
+    def load_violations(self, s=None, e=None, force=False) -> None:
         s, e = self._span(s, e)
         self.wh.seed_categories()
-        result = violation_load(self.spark, self.root, s, e)
-        return self.wh.load(VIOLATIONS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
+        self.wh.load_days(violation_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
-    def load_financials(self, s=None, e=None, force=False) -> str:
-        """Load programme ledger lines; keys that several lines share are reported.
+    def load_financials(self, s=None, e=None, force=False, program: str | None = None) -> None:
+        """Load the ledger lines of all camera programmes, or of OH, RL or SC alone.
 
-        The financial key has no line number, so lines of one journal entry
-        and account replace each other; ``_collapsed/financial`` lists each
-        such key with the number of lines it collapsed.
+        The financial key has no line number, so lines of one journal entry and account
+        replace each other; ``collapsed_keys`` of the warehouse lists such keys.
         """
         s, e = self._span(s, e)
-        result = financial_load(self.spark, self.root, s, e)
-        rows = result.rows.drop("collapsed")
-        run_id = self.wh.load(FINANCIAL, rows, result.quarantine, F.col("ledger_posting_date"), s, e, force)
-        collapsed = result.rows.where(F.col("collapsed") > 1).select(
-            *FINANCIAL.key, "ledger_posting_date", "collapsed", F.lit(run_id).alias("run_id")
-        )
-        collapsed.write.mode("append").parquet(self.wh.path("_collapsed/financial"))
-        return run_id
-
-    def load_amber_rejects(self, s=None, e=None, force=False) -> str:
+        load = financial_load(self.spark, self.root, program=program)
+        self.wh.load_days(load, "ledger_posting_date", s, e, force or program is not None, self.check)
+
+    def load_amber_rejects(self, s=None, e=None, force=False) -> None:
+        """Load amber events from files that were not loaded yet, whatever their days."""
+        files = landed(self.spark, self.root, "amber_lines").select("source_file").distinct()
+        if not force:
+            files = files.join(self.wh.load_log(AMBER_TIME_REJECTS.name), "source_file", "left_anti")
+        names = [row.source_file for row in files.limit(NAMED_FILES + 1).collect()]
+        if names:
+            load = amber_load(self.spark, self.root, names if len(names) <= NAMED_FILES else None)
+            self.wh.load_files(load, self.check)
+
+    def load_rejections(self, s=None, e=None, force=False) -> None:
         s, e = self._span(s, e)
-        result = amber_load(self.spark, self.root, s, e)
-        day = F.to_date("violation_date")
-        return self.wh.load(AMBER_TIME_REJECTS, result.rows, result.quarantine, day, s, e, force, result.shared)
+        self.wh.load_days(rejection_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
-    def load_rejections(self, s=None, e=None, force=False) -> str:
-        s, e = self._span(s, e)
-        result = rejection_load(self.spark, self.root, s, e)
-        return self.wh.load(REJECTIONS, result.rows, result.quarantine, F.col("date"), s, e, force, result.shared)
+    def load_cam_locations(self, strict: bool = False) -> DataFrame:
+        """Build cameras with activity dates from the loaded facts; returns missing keys.
 
-    def load_cam_locations(self) -> DataFrame:
-        """Build cameras with activity dates from the loaded facts; returns orphans."""
+        With ``strict``, location codes without a camera end the build with an error that
+        names them, after the cameras are written.
+        """
         spans = activity_span(self.wh.read(TRAFFIC_COUNTS), self.wh.read(VIOLATIONS))
-        self.wh.replace_dimension(CAM_LOCATIONS, camera_dimension(self.spark, self.root, spans))
-        return self.wh.foreign_key_report(self.wh.read(CAM_LOCATIONS), uuid.uuid4().hex[:12])
+        cameras = camera_dimension(self.spark, self.root, spans)
+        described = F.coalesce("locationdescription", F.lit(""))
+        self.wh.replace_dimension(CAM_LOCATIONS, cameras.withColumn("locationdescription", described))
+        missing = self.wh.foreign_key_report(self.wh.read(CAM_LOCATIONS))
+        if strict:
+            codes = missing.where("key_column = 'location_code' and fact_table <> 'amber_time_rejects'")
+            row = codes.agg(F.array_sort(F.collect_set("key_value")).alias("codes")).first()
+            if row.codes:
+                raise ValueError(f"location codes without a camera: {', '.join(row.codes)}")
+        return missing
 
     def refresh(self, s=None, e=None, force=False, parallel: bool = True) -> DataFrame:
         """Run the five fact loads, then build the cameras; counts per table.
 
-        The fact loads write disjoint tables, quarantine folders and load
-        logs, so they are submitted together as concurrent Spark jobs; the
-        camera build needs their output and runs after them.
+        The fact loads write disjoint folders, so they are submitted together as
+        concurrent Spark jobs; the camera build needs their output and runs after them.
         """
         s, e = self._span(s, e)
         loads = [
@@ -139,7 +157,74 @@ class WarehouseLoader:
             for load in loads:
                 load(s, e, force)
         self.load_cam_locations()
-        return self.wh.row_counts(WAREHOUSE_TABLES)
+        return self.wh.row_counts()
+
+
+def _new_loader(spark: SparkSession, root: str, check: bool = True) -> WarehouseLoader:
+    """A loader into a new, empty warehouse under the checkpoint folder."""
+    return WarehouseLoader(spark, root, Warehouse(spark, run_path(spark, "warehouse")), check)
+
+
+def store_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Load daily outcome counts per camera into a new warehouse; the stored table."""
+    loader = _new_loader(spark, root, check=False)
+    loader.load_violations()
+    return loader.wh.read(VIOLATIONS)
+
+
+def store_traffic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load daily vehicle counts per camera into a new warehouse; the stored table."""
+    loader = _new_loader(spark, root, check=False)
+    loader.load_traffic_counts()
+    return loader.wh.read(TRAFFIC_COUNTS)
+
+
+def store_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Load amber-time rejects into a new warehouse; the stored table."""
+    loader = _new_loader(spark, root, check=False)
+    loader.load_amber_rejects()
+    return loader.wh.read(AMBER_TIME_REJECTS)
+
+
+def store_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Load reject-reason totals into a new warehouse; the stored table."""
+    loader = _new_loader(spark, root, check=False)
+    loader.load_rejections()
+    return loader.wh.read(REJECTIONS)
+
+
+def store_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Load the camera programmes' ledger lines into a new warehouse; the stored table."""
+    loader = _new_loader(spark, root, check=False)
+    loader.load_financials()
+    return loader.wh.read(FINANCIAL)
+
+
+def _write_apart(spark: SparkSession, name: str, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Write accepted and quarantined rows to two folders; returns the accepted ones."""
+    folder = run_path(spark, name)
+    quarantined.write.parquet(f"{folder}/quarantined")
+    valid.write.parquet(f"{folder}/valid")
+    return spark.read.parquet(f"{folder}/valid")
+
+
+def violation_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Signal client-summary lines as violation rows; the others are written apart."""
+    result = conform_client_summary(landed_client_summary(spark, root))
+    columns = ("source_file", "line_no", "date", "location_code", "count", "violation_cat", "details")
+    return _write_apart(spark, "violation-conform", result.rows.select(*columns), result.quarantine)
+
+
+def schema_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each amber line fits the warehouse, and the rules that it breaks.
+
+    Fitting lines and the others are written to two folders and read back.
+    """
+    folder = run_path(spark, "schema-conformance")
+    checked = amber_conform(spark, root).withColumn("failed", failed_rules(conformance_rules()))
+    checked.withColumn("valid", F.size("failed") == 0).write.partitionBy("valid").parquet(folder)
+    # The folder names give the flag back as text.
+    return spark.read.parquet(folder).select("source_file", "line_no", F.col("valid").cast("boolean"), "failed")
 
 
 def refresh_warehouse(spark: SparkSession, root: str, s: str | None = None, e: str | None = None) -> DataFrame:
@@ -147,20 +232,14 @@ def refresh_warehouse(spark: SparkSession, root: str, s: str | None = None, e: s
 
     The warehouse is written under the session's checkpoint folder.
     """
-    loader = WarehouseLoader(spark, root, Warehouse(spark, run_path(spark, "warehouse")))
-    return loader.refresh(s, e)
+    return _new_loader(spark, root).refresh(s, e)
 
 
 def violation_categories(spark: SparkSession, root: str) -> DataFrame:
-    """The category dimension as the violation load seeds it.
-
-    The load runs into a new warehouse: categories are written first, then
-    the violations of both feeds; the six categories are read back.
-    """
-    loader = WarehouseLoader(spark, root, Warehouse(spark, run_path(spark, "warehouse")))
-    loader.load_violations()
-    loader.wh.seed_categories()
-    return loader.wh.read(VIOLATION_CATEGORIES)
+    """The category dimension as the violation load seeds it before any fact."""
+    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
+    warehouse.seed_categories()
+    return warehouse.read(VIOLATION_CATEGORIES)
 
 
 def keyed_upsert(
@@ -201,7 +280,7 @@ def warehouse_export_sql(spark: SparkSession, root: str) -> DataFrame:
     """
     from citycams.sinks.sql_database import EMBEDDED_URL, read_table, write_table
 
-    loader = WarehouseLoader(spark, root, Warehouse(spark, run_path(spark, "warehouse")))
+    loader = _new_loader(spark, root)
     loader.refresh()
     url = EMBEDDED_URL.format(name=f"warehouse_{uuid.uuid4().hex[:8]}")
     out = None
@@ -213,7 +292,7 @@ def warehouse_export_sql(spark: SparkSession, root: str) -> DataFrame:
             F.lit(spec.name).alias("table_name"), "db_rows"
         )
         out = counted if out is None else out.unionByName(counted)
-    stored = loader.wh.row_counts(WAREHOUSE_TABLES).select("table_name", F.col("rows").alias("warehouse_rows"))
+    stored = loader.wh.row_counts().select("table_name", F.col("rows").alias("warehouse_rows"))
     return stored.join(out, "table_name")
 
 

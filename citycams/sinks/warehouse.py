@@ -1,24 +1,19 @@
-"""The Parquet warehouse: typed tables, keyed upserts, quarantine and a load log.
-
-Each table lives in ``<root>/<table>`` as Parquet, partitioned by day where
-its key holds the day, otherwise by a hash bucket of its key, so a key never
-changes partition.  An upsert replaces only the partitions the batch touches:
-the merged partitions are computed, their lineage cut with ``checkpoint()``
-(into the cluster's checkpoint folder), and written with dynamic partition
-overwrite.  Applying a batch twice equals applying it once, and a rerun after
-a stop converges to the same table.
-
-Rows that break the table's not-null or length rules are written to
-``<root>/_quarantine/<table>`` with the names of the failed rules.  Loaded days
-are recorded in ``<root>/_load_log`` after each table is written, so a rerun
-skips exactly the days that were committed.
+"""The Parquet warehouse: typed tables of row versions, quarantine and a load log.
+
+Each table lives in ``<root>/<table>`` and only ever grows: a load appends the rows
+that landed, each with a ``version`` that ranks it among others of its key, and a read
+takes the highest version of each key.  The order of loads therefore does not matter,
+a load that ran twice or stopped halfway changes nothing once it is repeated, and
+nothing stored is ever at risk.  Tables whose key holds a day are partitioned by it.
+
+Rows that break the table's type, not-null or length rules go to ``_quarantine`` with
+the names of the failed rules, and so do landed lines that a load leaves out.  What was
+loaded is recorded in ``_load_log`` after the rows are written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +21,8 @@ from pyspark.sql import functions as F
 
 from citycams.fs import exists
 from citycams.operators.checks import foreign_key_failures, missing_days
+from citycams.operators.dedup import latest_per_key
+from citycams.plans.common import TableLoad
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
     TRAFFIC_COUNTS,
@@ -37,51 +34,36 @@ from citycams.schemas import (
 )
 from citycams.session import checkpoint_dir
 
-KEY_BUCKETS = 32
-QUARANTINE_DDL = "table_name string, source string, reasons array<string>, row string, lines bigint, run_id string"
-LOG_DDL = "table_name string, day date, run_id string, loaded_at timestamp_ntz"
-
-
-def partition_column(spec: TableSpec) -> str:
-    return spec.partition_by or "key_bucket"
-
-
-def partition_value(spec: TableSpec, buckets: int = KEY_BUCKETS) -> Column:
-    """Where a row of ``spec`` is stored: its day, or one of ``buckets`` key buckets."""
-    if spec.partition_by:
-        return F.col(spec.partition_by)
-    return F.pmod(F.xxhash64(*spec.key), F.lit(buckets)).cast("int")
+VERSION_DDL = (
+    "struct<forced: bigint, priority: int, landed_at: timestamp_ntz, source_file: string, line_no: int, revision: bigint>"
+)
+QUARANTINE_DDL = "table_name string, source string, reasons array<string>, row string, lines bigint"
+LOG_DDL = "table_name string, day date, source_file string, loaded_at timestamp_ntz"
 
 
 def rule_failures(spec: TableSpec) -> Column:
-    """Names of the not-null and length rules a row breaks, in column order."""
+    """Names of the type, not-null and length rules a row breaks, in column order."""
     checks = []
-    for name, _ in spec.columns:
+    for name, kind in spec.columns:
+        value = F.col(name).try_cast(kind)
+        checks.append(F.when(F.col(name).isNotNull() & value.isNull(), F.lit(f"{name}_bad_type")))
         if name in spec.not_null:
             checks.append(F.when(F.col(name).isNull(), F.lit(f"{name}_not_null")))
         if name in spec.lengths:
             checks.append(F.when(F.length(name) > spec.lengths[name], F.lit(f"{name}_too_long")))
-    if not checks:
-        return F.array().cast("array<string>")
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def check_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows cast to the table's types with ``__failed``, the rules they break."""
-    typed = df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-    return typed.withColumn("__failed", rule_failures(spec))
-
-
-def split_conforming(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Rows that fit the table (cast to its types) and rows that do not."""
-    checked = df if "__failed" in df.columns else check_rules(df, spec)
-    good = checked.where(F.size("__failed") == 0).drop("__failed")
-    bad = checked.where(F.size("__failed") > 0).select(
-        F.lit(spec.name).alias("table_name"),
-        F.lit("conformance").alias("source"),
-        F.col("__failed").alias("reasons"),
-        F.to_json(F.struct(*spec.column_names)).alias("row"),
-        F.lit(1).cast("bigint").alias("lines"),
+def split_conforming(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Rows that fit the table (with its types), and the others for the quarantine."""
+    others = [c for c in rows.columns if c not in spec.column_names]
+    checked = rows.withColumn("failed", rule_failures(spec))
+    good = checked.where(F.size("failed") == 0).select(
+        *[F.col(c).try_cast(t).alias(c) for c, t in spec.columns], *others
+    )
+    row = F.struct(*[c for c in rows.columns])
+    bad = checked.where(F.size("failed") > 0).select(
+        F.lit("conformance").alias("source"), F.col("failed").alias("reasons"), F.to_json(row).alias("row")
     )
     return good, bad
 
@@ -89,161 +71,133 @@ def split_conforming(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFra
 class Warehouse:
     """A warehouse folder and the operations that keep it consistent."""
 
-    def __init__(self, spark: SparkSession, root: str, key_buckets: int = KEY_BUCKETS):
-        """``key_buckets`` sets how many partitions hold a table keyed without a
-        day; more buckets mean a load rewrites a smaller share of such a
-        table.  Keep it fixed for the life of a warehouse."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key_buckets = key_buckets
         checkpoint_dir(spark)
 
-    # ------------------------------------------------------------ paths
+    # ------------------------------------------------------------ reads
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _exists(self, path: str) -> bool:
-        return exists(self.spark, path)
+    def _read(self, folder: str, ddl: str) -> DataFrame:
+        empty = self.spark.createDataFrame([], ddl)
+        path = self.path(folder)
+        if not exists(self.spark, path):
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(path)
+
+    def versions(self, spec: TableSpec) -> DataFrame:
+        """All stored rows of a table with their ``version``."""
+        return self._read(spec.name, f"{spec.ddl}, version {VERSION_DDL}")
 
-    # ------------------------------------------------------------ reads
     def read(self, spec: TableSpec) -> DataFrame:
-        """The table's rows (empty with its schema when not yet written)."""
-        if not self._exists(self.path(spec.name)):
-            return self.spark.createDataFrame([], spec.struct)
-        df = self.spark.read.parquet(self.path(spec.name))
-        return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-
-    def quarantine(self, table: str | None = None) -> DataFrame:
-        """Quarantined rows; each table's live in ``_quarantine/table_name=<t>``."""
-        path = self.path("_quarantine")
-        if table is not None:
-            path = f"{path}/table_name={table}"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], QUARANTINE_DDL)
-        q = self.spark.read.option("basePath", self.path("_quarantine")).parquet(path)
-        return q.select(*[F.col(c) for c in self.spark.createDataFrame([], QUARANTINE_DDL).columns])
-
-    def load_log(self, table: str | None = None) -> DataFrame:
-        """Committed load days; each table's live in ``_load_log/table_name=<t>``."""
-        path = self.path("_load_log")
-        if table is not None:
-            path = f"{path}/table_name={table}"
-        if not self._exists(path):
-            return self.spark.createDataFrame([], LOG_DDL)
-        log = self.spark.read.option("basePath", self.path("_load_log")).parquet(path)
-        return log.select(*[F.col(c) for c in self.spark.createDataFrame([], LOG_DDL).columns])
+        """The current row of each key (empty with its schema when not yet written)."""
+        return latest_per_key(self.versions(spec), spec.key, ["version"]).select(*spec.column_names)
+
+    def collapsed_keys(self, spec: TableSpec) -> DataFrame:
+        """Keys that several landed lines share, with the number of these lines."""
+        lines = F.count_distinct("version").alias("collapsed")
+        return self.versions(spec).groupBy(*spec.key).agg(lines).where("collapsed > 1")
+
+    def quarantine(self) -> DataFrame:
+        """Quarantined rows of all tables, each once however often it was loaded."""
+        left_out = self._read("_quarantine", QUARANTINE_DDL).dropDuplicates(["table_name", "source", "row"])
+        return left_out.unionByName(self._read("_foreign_keys", QUARANTINE_DDL))
+
+    def load_log(self, table: str) -> DataFrame:
+        return self._read("_load_log", LOG_DDL).where(F.col("table_name") == table)
 
     # ----------------------------------------------------------- writes
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add row versions: the table's columns and ``version``."""
+        rows = rows.select(*spec.column_names, F.col("version").cast(VERSION_DDL).alias("version"))
+        if spec.partition_by:
+            # A day's rows go to one task, unless they are many.
+            rows = rows.hint("rebalance", spec.partition_by)
+        writer = rows.write.mode("append")
+        (writer.partitionBy(spec.partition_by) if spec.partition_by else writer).parquet(self.path(spec.name))
+
     def upsert(self, spec: TableSpec, batch: DataFrame) -> None:
-        """Insert or replace ``batch`` rows by the table's key; never delete.
+        """Insert or replace ``batch`` rows by key, whatever is stored; never delete.
 
-        ``batch`` must hold one row per key.  Only partitions holding a batch
-        key are rewritten.
+        ``batch`` must hold one row per key.  It wins over all earlier rows, also over
+        those that landed later.
         """
-        part = partition_column(spec)
-        stored = spec.column_names + ([] if part in spec.column_names else [part])
-        incoming = (
-            batch.select(*spec.column_names).withColumn(part, partition_value(spec, self.key_buckets)).select(*stored)
-        )
-        path = self.path(spec.name)
-        if self._exists(path):
-            existing = self.spark.read.parquet(path)
-            touched = incoming.select(part).distinct()
-            kept = (
-                existing.join(touched, part, "left_semi")
-                .join(incoming.select(*spec.key), list(spec.key), "left_anti")
-                .select(*stored)
-            )
-            merged = kept.unionByName(incoming)
-        else:
-            merged = incoming
-        # Rebalance by partition: adaptive execution splits a hot day over
-        # several tasks and merges small ones.  The checkpoint cuts the lineage
-        # so the rewritten partitions are not read while they are written.
-        merged = merged.hint("rebalance", part).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(path)
-        )
+        last = self.versions(spec).agg(F.max("version.forced")).first()[0] or 0
+        fields = [
+            F.lit(last + 1).alias("forced"),
+            *[F.lit(None).alias(n) for n in ("priority", "landed_at", "source_file", "line_no")],
+            F.lit(0).alias("revision"),
+        ]
+        self.append(spec, batch.withColumn("version", F.struct(*fields)))
 
-    def append_quarantine(self, table: str, rows: DataFrame, run_id: str) -> None:
-        """Append quarantined rows of one table to its own folder.
+    def append_quarantine(self, table: str, rows: DataFrame) -> None:
+        """Add quarantined rows (``source``, ``reasons``, ``row``) of one table.
 
-        Loads of different tables never write the same folder, so they can
-        run at the same time.
+        Loads of different tables never write the same folder, so they can run at the
+        same time.
         """
-        out = rows.select(
-            F.col("source").cast("string"),
-            F.col("reasons").cast("array<string>"),
-            F.col("row").cast("string"),
-            F.col("lines").cast("bigint"),
-            F.lit(run_id).alias("run_id"),
-        )
-        out.write.mode("append").parquet(f"{self.path('_quarantine')}/table_name={table}")
-
-    def log_days(self, table: str, days: DataFrame, run_id: str) -> None:
-        days.select(
-            F.col("day"),
-            F.lit(run_id).alias("run_id"),
-            F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
-        ).write.mode("append").parquet(f"{self.path('_load_log')}/table_name={table}")
+        rows = rows.select("source", "reasons", "row", F.lit(1).cast("bigint").alias("lines"))
+        rows.write.mode("append").parquet(self.path(f"_quarantine/table_name={table}"))
 
     # ------------------------------------------------------------ loads
     def days_to_load(self, table: str, s: str, e: str, force: bool) -> DataFrame:
-        """Days of ``s``..``e`` not committed for ``table`` (all when forced)."""
+        """Days of ``s``..``e`` of which nothing was loaded yet (all when forced)."""
         return missing_days(self.spark, self.load_log(table), "day", s, e, force)
 
-    def load(
-        self,
-        spec: TableSpec,
-        rows: DataFrame,
-        quarantine: DataFrame | None,
-        day: Column,
-        s: str,
-        e: str,
-        force: bool = False,
-        shared: list[DataFrame] | None = None,
-    ) -> str:
-        """Write the rows of the days still to load; returns the run id.
-
-        ``day`` gives each row's load day.  The day list is bounded by the
-        range length, so it is broadcast.  ``shared`` stages (typed landed
-        lines feeding both the rows and the quarantine) and the rule-checked
-        batch are persisted for the duration of the load, so the landed
-        lines are scanned once.
+    def load_days(
+        self, load: TableLoad, day: str, s: str, e: str, force: bool = False, check: bool = True
+    ) -> None:
+        """Load the days of ``s``..``e`` that have no rows yet.
+
+        ``day`` names the table's day column.  A day counts as loaded once rows of it are
+        stored, so days that landed late are picked up by the next load.
         """
-        run_id = uuid.uuid4().hex[:12]
-        days = self.days_to_load(spec.name, s, e, force).checkpoint(eager=True)
-        kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (shared or [])]
+        days = self.days_to_load(load.spec.name, s, e, force)
+        # Bounded by the length of the range.
+        wanted = F.broadcast(days.withColumnRenamed("day", "load_day"))
+        chosen = load.lines.join(wanted, F.col(day) == F.col("load_day"), "left_semi")
+        if not check:  # undated lines belong to no day
+            chosen = chosen.unionByName(load.lines.where(F.col(day).isNull()))
+        left_out = load.quarantine.where("day is null").unionByName(
+            load.quarantine.join(wanted, F.col("day") == F.col("load_day"), "left_semi")
+        )
+        self._load(load, chosen, left_out, [F.to_date(day).alias("day"), F.lit(None).alias("source_file")], check)
+
+    def load_files(self, load: TableLoad, check: bool = True) -> None:
+        """Load all lines of ``load``, which come from files that were not loaded yet."""
+        self._load(
+            load, load.lines, load.quarantine, [F.lit(None).alias("day"), F.col("version.source_file")], check
+        )
+
+    def _load(
+        self, load: TableLoad, lines: DataFrame, left_out: DataFrame, unit: list[Column], check: bool
+    ) -> None:
+        spec = load.spec
+        # The landed lines are scanned once for rows, quarantine and log.
+        kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in [*load.shared, lines]]
         try:
-            self._load_days(spec, rows, quarantine, day, days, run_id)
+            good, bad = split_conforming(lines, spec) if check else (lines, None)
+            self.append(spec, good)
+            reported = left_out.select(
+                F.col("feed").alias("source"),
+                F.array("reason").alias("reasons"),
+                F.to_json(F.struct("source_file", "line_no", "day")).alias("row"),
+            )
+            self.append_quarantine(spec.name, reported if bad is None else reported.unionByName(bad))
+            units = good.select(*unit).distinct()
+            if not check:
+                units = units.where("day is not null or source_file is not null")
+            log = units.select(
+                F.col("day").cast("date"),
+                F.col("source_file").cast("string"),
+                F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
+            )
+            log.write.mode("append").parquet(self.path(f"_load_log/table_name={spec.name}"))
         finally:
             for df in kept:
                 df.unpersist()
-        self.log_days(spec.name, days, run_id)
-        return run_id
-
-    def _load_days(self, spec, rows, quarantine, day, days, run_id) -> None:
-        batch = rows.join(F.broadcast(days), day == F.col("day"), "left_semi")
-        checked = check_rules(batch, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        good, bad = split_conforming(checked, spec)
-        self.upsert(spec, good)
-        rejected = bad
-        if quarantine is not None:
-            lines = quarantine.join(F.broadcast(days), "day", "left_semi")
-            rejected = rejected.unionByName(
-                lines.select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.col("feed").alias("source"),
-                    F.array(F.col("reason")).alias("reasons"),
-                    F.to_json(F.struct("source_file", "line_no", "day")).alias("row"),
-                    F.lit(1).cast("bigint").alias("lines"),
-                )
-            )
-        self.append_quarantine(spec.name, rejected, run_id)
-        checked.unpersist()
 
     def seed_categories(self) -> None:
         """Write the six category rows; writing them again changes nothing."""
@@ -251,69 +205,48 @@ class Warehouse:
 
     def replace_dimension(self, spec: TableSpec, rows: DataFrame) -> None:
         """Upsert a dimension (one row per key) built from all landed data."""
-        checked = check_rules(rows, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good, bad = split_conforming(checked, spec)
+            good, bad = split_conforming(rows, spec)
             self.upsert(spec, good)
-            self.append_quarantine(spec.name, bad, uuid.uuid4().hex[:12])
+            self.append_quarantine(spec.name, bad)
         finally:
-            checked.unpersist()
+            rows.unpersist()
 
-    def foreign_key_report(self, dimension: DataFrame, run_id: str) -> DataFrame:
+    def foreign_key_report(self, dimension: DataFrame) -> DataFrame:
         """Record fact rows whose key misses its dimension; returns them.
 
-        Null keys pass.  Rows stay in their fact table and are listed in the
-        quarantine with the failed key, so a later camera build can resolve
-        them.
+        Null keys pass.  Rows stay in their fact table; the report is written anew each
+        time, so rows that a later camera build resolves leave it.
         """
-        checks = [
-            (self.read(VIOLATIONS), "violations", "location_code", dimension, "location_code"),
-            (self.read(VIOLATIONS), "violations", "violation_cat", self.read(VIOLATION_CATEGORIES), "violation_cat"),
-            (self.read(TRAFFIC_COUNTS), "traffic_counts", "location_code", dimension, "location_code"),
-            (self.read(AMBER_TIME_REJECTS), "amber_time_rejects", "location_code", dimension, "location_code"),
-        ]
-        failures = None
-        for fact, name, key, dim, dim_key in checks:
-            f = foreign_key_failures(fact, name, key, dim, dim_key)
-            failures = f if failures is None else failures.unionByName(f)
-        # One small result, written to three quarantine folders: computed once.
-        failures = failures.persist(StorageLevel.MEMORY_AND_DISK)
-        for table in ("violations", "traffic_counts", "amber_time_rejects"):
-            rows = failures.where(F.col("fact_table") == table).select(
-                F.lit("foreign_key").alias("source"),
-                F.array(F.concat(F.col("key_column"), F.lit("_foreign_key"))).alias("reasons"),
-                F.to_json(F.struct("key_column", "key_value")).alias("row"),
-                F.col("rows").alias("lines"),
-            )
-            self.append_quarantine(table, rows, run_id)
-        failures.unpersist()
+        violations = self.read(VIOLATIONS)
+        failures = foreign_key_failures(
+            [
+                ("violations", "location_code", violations),
+                ("traffic_counts", "location_code", self.read(TRAFFIC_COUNTS)),
+                ("amber_time_rejects", "location_code", self.read(AMBER_TIME_REJECTS)),
+                ("violations", "violation_cat", violations),
+            ],
+            {"location_code": dimension, "violation_cat": self.read(VIOLATION_CATEGORIES)},
+        )
+        failures = failures.checkpoint()
+        failures.select(
+            F.col("fact_table").alias("table_name"),
+            F.lit("foreign_key").alias("source"),
+            F.array(F.concat("key_column", F.lit("_foreign_key"))).alias("reasons"),
+            F.to_json(F.struct("key_column", "key_value")).alias("row"),
+            F.col("rows").alias("lines"),
+        ).write.mode("overwrite").parquet(self.path("_foreign_keys"))
         return failures
 
-    def row_counts(self, tables: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
+    def row_counts(self) -> DataFrame:
         """Rows and quarantined lines per table, read from the warehouse."""
-        names = self.spark.createDataFrame([(t.name,) for t in tables], "table_name string").select(
-            "table_name", F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("quarantined")
-        )
-        parts = [names]
-        for spec in tables:
-            parts.append(
-                self.read(spec).select(
-                    F.lit(spec.name).alias("table_name"),
-                    F.lit(1).cast("bigint").alias("rows"),
-                    F.lit(0).cast("bigint").alias("quarantined"),
-                )
-            )
-        parts.append(
-            self.quarantine().select(
-                "table_name", F.lit(0).cast("bigint").alias("rows"), F.col("lines").alias("quarantined")
-            )
-        )
-        allrows = parts[0]
-        for p in parts[1:]:
-            allrows = allrows.unionByName(p)
-        wanted = [t.name for t in tables]
-        return (
-            allrows.where(F.col("table_name").isin(wanted))
-            .groupBy("table_name")
-            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("quarantined").cast("bigint").alias("quarantined"))
-        )
+        zero = F.lit(0).cast("bigint")
+        parts = [self.quarantine().select("table_name", zero.alias("rows"), F.col("lines").alias("quarantined"))]
+        for spec in WAREHOUSE_TABLES:
+            counted = self.read(spec).agg(F.count(F.lit(1)).alias("rows"))
+            parts.append(counted.select(F.lit(spec.name).alias("table_name"), "rows", zero.alias("quarantined")))
+        both = parts[0]
+        for part in parts[1:]:
+            both = both.unionByName(part)
+        return both.groupBy("table_name").agg(F.sum("rows").alias("rows"), F.sum("quarantined").alias("quarantined"))

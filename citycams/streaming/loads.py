@@ -1,88 +1,31 @@
 """Streaming loads of the violations and amber facts and a running roll-up.
 
-Each micro-batch is merged into a Parquet table that keeps, per key, the row
-ranked highest by the load's conflict order (plus the micro-batch id, so a
-recomputed row replaces its own earlier version).  The merge is an aggregate
-over the touched partitions only, so the final table does not depend on
-arrival order or batch sizes, and replaying a batch after a failure changes
-nothing.  Progress lives in each query's checkpoint folder, so a restarted
-query resumes where it stopped.
+Each micro-batch appends its rows with their versions to a warehouse table, of which a
+read takes the highest version per key.  The table therefore does not depend on arrival
+order or batch sizes, replaying a batch after a failure changes nothing, and no stored
+file is rewritten.  Quarantined lines go to one folder per batch, which a replay
+replaces.  Progress lives in each query's checkpoint folder, so a restarted query
+resumes where it stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citycams.fs import exists
-from citycams.operators.dedup import latest_per_key
 from citycams.operators.rollups import approval_rollup
-from citycams.plans.amber import RANK as AMBER_RANK
-from citycams.plans.amber import conform_amber
+from citycams.plans.amber import amber_rows
+from citycams.plans.common import version
 from citycams.plans.reviews import clean_reviews
-from citycams.plans.violations import RANK as VIOLATION_RANK
-from citycams.plans.violations import SIGNAL_PRIORITY, conform_client_summary, speed_violations
+from citycams.plans.violations import SIGNAL_PRIORITY, SPEED_PRIORITY, conform_client_summary, speed_violations
 from citycams.schemas import AMBER_TIME_REJECTS, VIOLATIONS
 from citycams.session import run_path
+from citycams.sinks.warehouse import Warehouse
 from citycams.streaming.sources import landed_stream
 
-KEY_BUCKETS = 32
-
 
-class RankedTable:
-    """A Parquet table holding the best-ranked row per key, merged batch by batch.
-
-    It is partitioned by ``partition_by`` when the key holds that column (a
-    batch then rewrites only the days it touches), else by a hash bucket of
-    the key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        rank: Sequence[str],
-        columns: Sequence[str],
-        partition_by: str | None = None,
-    ):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.rank = list(rank) + ["batch_id"]
-        self.columns = list(columns)
-        self.partition_by = partition_by
-
-    def _exists(self) -> bool:
-        return exists(self.spark, self.path)
-
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        stored = self.columns + [c for c in self.rank if c not in self.columns]
-        incoming = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        part = self.partition_by or "bucket"
-        if self.partition_by is None:
-            incoming = incoming.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(KEY_BUCKETS)).cast("int"))
-            stored = stored + ["bucket"]
-        incoming = incoming.select(*stored)
-        if self._exists():
-            existing = self.spark.read.parquet(self.path).select(*stored)
-            touched = incoming.select(part).distinct()
-            candidates = existing.join(touched, part, "left_semi").unionByName(incoming)
-        else:
-            candidates = incoming
-        merged = latest_per_key(candidates, self.key, self.rank).select(*stored)
-        merged = merged.hint("rebalance", part).checkpoint(eager=True)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(
-            self.path
-        )
-
-    def read(self, ddl: str | None = None) -> DataFrame:
-        """The current rows; empty with schema ``ddl`` before the first batch."""
-        if not self._exists():
-            return self.spark.createDataFrame([], ddl or ", ".join(f"{c} string" for c in self.columns))
-        return self.spark.read.parquet(self.path).select(*self.columns)
+def _write_quarantine(rows: DataFrame, out: str, feed: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{out}/quarantine/feed_name={feed}/batch_id={batch_id}")
 
 
 def _run(query) -> None:
@@ -94,26 +37,17 @@ def _run(query) -> None:
 def stream_amber_rejects_into(
     spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Upsert amber events from the landed stream into ``out``/table.
+    """Upsert amber events from the landed stream into the warehouse folder ``out``.
 
-    Lines with a missing or unreadable event number, deployment, date or
-    amber time are appended to ``out``/quarantine.
+    Lines with a missing or unreadable event number, deployment, date or amber time are
+    written to ``out``/quarantine.
     """
-    table = RankedTable(spark, f"{out}/amber_time_rejects", ["event_number"], AMBER_RANK, AMBER_TIME_REJECTS.column_names)
-    quarantine_path = f"{out}/quarantine"
+    warehouse = Warehouse(spark, out)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = conform_amber(batch)
-        ok = (
-            F.col("event_number").isNotNull()
-            & F.col("deployment_no").isNotNull()
-            & F.col("violation_date").isNotNull()
-            & F.col("amber_time").isNotNull()
-        )
-        table.merge(typed.where(ok), batch_id)
-        typed.where(~ok).select("source_file", "line_no", F.lit(batch_id).alias("batch_id")).write.mode(
-            "append"
-        ).parquet(quarantine_path)
+        result = amber_rows(batch)
+        warehouse.append(AMBER_TIME_REJECTS, result.lines)
+        _write_quarantine(result.quarantine, out, "amber_lines", batch_id)
 
     query = (
         landed_stream(spark, root, "amber_lines", max_files_per_trigger)
@@ -123,7 +57,7 @@ def stream_amber_rejects_into(
         .start()
     )
     _run(query)
-    return table.read(AMBER_TIME_REJECTS.ddl)
+    return warehouse.read(AMBER_TIME_REJECTS)
 
 
 def stream_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -141,9 +75,8 @@ def stream_violation_load_into(
     summed again from it.
     """
     columns = VIOLATIONS.column_names
-    table = RankedTable(spark, f"{out}/violations", VIOLATIONS.key, VIOLATION_RANK, columns, partition_by="date")
+    warehouse = Warehouse(spark, out)
     lane_store = f"{out}/lane_line_store"
-    quarantine_path = f"{out}/quarantine"
 
     def on_lanes(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("source_file", "line_no", "report_date", "landed_at", "line")
@@ -153,20 +86,17 @@ def stream_violation_load_into(
         stored = spark.read.parquet(lane_store).join(files.select("report_date").distinct(), "report_date", "left_semi")
         touched = stored.join(files, ["report_date", "source_file"], "left_semi")
         result = speed_violations(touched)
-        # All lines of a file share one rank; a recomputed sum replaces its
-        # earlier version through the batch id.
-        table.merge(result.rows.withColumn("line_no", F.lit(0)), batch_id)
-        result.quarantine.join(lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_semi").write.mode(
-            "append"
-        ).parquet(quarantine_path)
+        # All lines of a file share one rank; a sum computed again replaces its earlier
+        # version through the batch id.
+        rows = result.rows.withColumn("line_no", F.lit(0))
+        warehouse.append(VIOLATIONS, rows.select(*columns, version(SPEED_PRIORITY, batch_id)))
+        own = result.quarantine.join(lines.select("source_file", "line_no"), ["source_file", "line_no"], "left_semi")
+        _write_quarantine(own, out, "lane_lines", batch_id)
 
     def on_clients(batch: DataFrame, batch_id: int) -> None:
         result = conform_client_summary(batch)
-        rows = result.rows.select(
-            *VIOLATIONS.key, "count", F.lit(SIGNAL_PRIORITY).alias("priority"), "landed_at", "source_file", "line_no"
-        )
-        table.merge(rows, batch_id + 1_000_000_000)
-        result.quarantine.write.mode("append").parquet(quarantine_path)
+        warehouse.append(VIOLATIONS, result.rows.select(*columns, version(SIGNAL_PRIORITY)))
+        _write_quarantine(result.quarantine, out, "client_summary_lines", batch_id)
 
     for name, handler in (("lane_lines", on_lanes), ("client_summary_lines", on_clients)):
         query = (
@@ -177,7 +107,7 @@ def stream_violation_load_into(
             .start()
         )
         _run(query)
-    return table.read(VIOLATIONS.ddl)
+    return warehouse.read(VIOLATIONS)
 
 
 def stream_violation_load(spark: SparkSession, root: str) -> DataFrame:

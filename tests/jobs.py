@@ -1,128 +1,9 @@
 """The jobs that carry reference SQL, by name."""
 
-from citycams.plans import violations
+from pathlib import Path
 
-JOBS_WITH_SQL = {
-    "lane_summary_scan": violations.lane_summary_scan,
-    "lane_rollup": violations.lane_rollup,
-    "violation_unpivot": violations.violation_unpivot_job,
-    "violation_conform": violations.violation_conform,
-    "load_violations": violations.load_violations,
-    "daily_outcome_summary": violations.daily_outcome_summary,
-}
+import citycams.plans
+from citycams.jobs import JOBS
 
-from citycams.plans import traffic
-
-JOBS_WITH_SQL.update({
-    "traffic_matrix_scan": traffic.traffic_matrix_scan,
-    "traffic_unpivot": traffic.traffic_unpivot,
-    "traffic_conform": traffic.traffic_conform,
-    "union_feeds": traffic.union_feeds,
-    "load_traffic_counts": traffic.load_traffic_counts,
-    "traffic_feed_conflicts": traffic.traffic_feed_conflicts,
-    "union_daily_snapshots": traffic.union_daily_snapshots,
-    "report_traffic_by_location": traffic.report_traffic_by_location,
-    "camera_coverage_gaps": traffic.camera_coverage_gaps,
-    "camera_activity_span": traffic.camera_activity_span,
-    "issued_per_thousand_vehicles": traffic.issued_per_thousand_vehicles,
-})
-
-from citycams.plans import amber
-
-JOBS_WITH_SQL.update({
-    "amber_conform": amber.amber_conform,
-    "load_amber_rejects": amber.load_amber_rejects,
-    "schema_conformance": amber.schema_conformance,
-    "report_amber_rejects": amber.report_amber_rejects,
-    "amber_time_by_location": amber.amber_time_by_location,
-})
-
-from citycams.plans import ledger, reviews
-
-JOBS_WITH_SQL.update({
-    "accounting_amount": ledger.accounting_amount_job,
-    "ledger_scan": ledger.ledger_scan,
-    "ledger_by_program": ledger.ledger_by_program,
-    "load_financials": ledger.load_financials,
-    "ledger_monthly_by_program": ledger.ledger_monthly_by_program,
-    "approval_rollup": reviews.approval_rollup,
-    "parse_report_dates": reviews.parse_report_dates,
-    "review_status_mix": reviews.review_status_mix,
-    "missing_dates": reviews.missing_dates,
-    "late_landings": reviews.late_landings,
-})
-
-from citycams.plans import officers
-
-JOBS_WITH_SQL.update({
-    "officer_action_scan": officers.officer_action_scan,
-    "officer_acceptance": officers.officer_acceptance,
-    "reject_reason_scan": officers.reject_reason_scan,
-    "rejection_conform": officers.rejection_conform,
-    "load_rejections": officers.load_rejections,
-    "reject_reason_weekly": officers.reject_reason_weekly,
-})
-
-from citycams.plans import reports
-
-JOBS_WITH_SQL.update({
-    "report_csv_scan": reports.report_csv_scan,
-    "report_approval_queue": reports.report_approval_queue,
-    "report_expired": reports.report_expired,
-    "report_in_vs_out": reports.report_in_vs_out,
-    "report_issued_by_location": reports.report_issued_by_location,
-    "report_self_test": reports.report_self_test,
-    "report_turn_type": reports.report_turn_type,
-    "report_pending_approval": reports.report_pending_approval,
-    "union_camera_types": reports.union_camera_types,
-    "report_client_summary": reports.report_client_summary,
-})
-
-from citycams.plans import cameras
-
-JOBS_WITH_SQL.update({
-    "camera_page_extract": cameras.camera_page_extract,
-    "overheight_camera_list": cameras.overheight_camera_list,
-    "deployment_extract": cameras.deployment_extract,
-    "deployment_range_filter": cameras.deployment_range_filter,
-    "deployment_coverage": cameras.deployment_coverage,
-    "deployment_officer_summary": cameras.deployment_officer_summary,
-    "report_parameter_scan": cameras.report_parameter_scan,
-    "speed_camera_list": cameras.speed_camera_list,
-    "location_lookup": cameras.location_lookup,
-    "standardize_address": cameras.standardize_address,
-    "geocode_join": cameras.geocode_join,
-    "signal_camera_rows": cameras.signal_camera_rows,
-    "speed_camera_rows": cameras.speed_camera_rows,
-    "load_cam_locations": cameras.load_cam_locations,
-    "orphan_locations": cameras.orphan_locations,
-    "foreign_key_check": cameras.foreign_key_check,
-})
-
-from citycams.plans import analytics
-
-JOBS_WITH_SQL.update({
-    "top_locations_by_issued": analytics.top_locations_by_issued,
-    "violation_anomaly_flags": analytics.violation_anomaly_flags,
-    "lane_distribution": analytics.lane_distribution,
-})
-
-from citycams.streaming import loads as streams
-
-JOBS_WITH_SQL.update({
-    "stream_amber_rejects": streams.stream_amber_rejects,
-    "stream_violation_load": streams.stream_violation_load,
-    "stream_review_rollup": streams.stream_review_rollup,
-})
-
-from citycams.plans import cleaning, warehouse_jobs
-
-JOBS_WITH_SQL.update({
-    "trim_strings": cleaning.trim_strings,
-    "grouped_integer": cleaning.grouped_integer,
-    "leading_location_id": cleaning.leading_location_id,
-    "split_location_label": cleaning.split_location_label,
-    "days_active": cleaning.days_active,
-    "calendar_spine": cleaning.calendar_spine,
-    "jdbc_roundtrip": warehouse_jobs.jdbc_roundtrip,
-})
+_SQL = {path.stem for path in Path(citycams.plans.__file__).parent.glob("*.sql")}
+JOBS_WITH_SQL = {name: job for name, job in JOBS.items() if name in _SQL}
