@@ -25,7 +25,7 @@ from citycams.llm.vectors import (
     k_means,
     matrix_of,
     meetings,
-    sample_matrix,
+    sampled,
     squared_distances,
     unit_rows,
 )
@@ -145,7 +145,7 @@ def _cell_links(classes: DataFrame, similarity: float, recall: float) -> DataFra
     schema = T.StructType(
         [T.StructField("id", kind), T.StructField("links", T.LongType()), T.StructField("root", kind)]
     )
-    sample = sample_matrix(classes)
+    _, sample = sampled(classes)
     if not len(sample):
         return classes.sparkSession.createDataFrame([], schema)
     grid = fit_grid(unit_rows(sample), classes.count(), similarity, recall)

@@ -4,7 +4,8 @@ A tree of centres is fitted on a bounded sample, and every vector is put into th
 that it reaches by the nearest centre at each level.  A query visits leaves best bin
 first: a priority queue holds the branches passed by, nearest first.  The number of
 leaves to visit is widened on the sample until the wanted recall is reached.  Distances
-to all vectors of the visited leaves are computed exactly.
+to all vectors of the visited leaves are computed exactly; only those that can still be
+among the nearest, judging by the sample, leave a leaf.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citycams.llm.components import cut_lineage
-from citycams.llm.vectors import is_usable, k_means, matrix_of, meetings, sample_matrix, squared_distances
+from citycams.llm.vectors import is_usable, k_means, matrix_of, meetings, sampled, squared_distances
 
 #: Branches of a node, vectors that a leaf aims at, and sampled vectors it needs.
 BRANCHES, LEAF_VECTORS, LEAF_SAMPLE = 8, 256, 16
@@ -131,33 +132,50 @@ def nearest_vectors(
             T.StructField("score", T.DoubleType()),
         ]
     )
-    sample = sample_matrix(indexed)
+    sample_ids, sample = sampled(indexed)
     tree = fit_tree(sample, indexed.count(), neighbours, recall)
+    sample_leaves = tree.leaves_of(sample)
+
+    def limits(ids: np.ndarray, points: np.ndarray, leaves: list[list[int]]) -> list[float]:
+        """Distances within which the sampled vectors of the leaves are enough already."""
+        found = []
+        for own, point, visited in zip(ids, points, leaves, strict=True):
+            gaps = squared_distances(point[None], sample)[0]
+            gaps = gaps[(sample_ids != own) & np.isin(sample_leaves, visited)]
+            if len(gaps) < neighbours:
+                found.append(np.inf)
+                continue
+            # A little more, as these distances are rounded differently.
+            found.append(np.sqrt(np.partition(gaps, neighbours - 1)[neighbours - 1]) + 1e-6 * np.abs(point).max())
+        return found
 
-    def to_leaves(count: int | None):
+    def to_leaves(visits: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
                     points = matrix_of(batch.column("vector"))
-                    if count is None:
-                        leaves = [[leaf] for leaf in tree.leaves_of(points).tolist()]
+                    if visits:
+                        leaves = [tree.nearest_leaves(point, tree.visits) for point in points]
+                        within = limits(batch.column("id").to_numpy(zero_copy_only=False), points, leaves)
                     else:
-                        leaves = [tree.nearest_leaves(point, count) for point in points]
+                        leaves = [[leaf] for leaf in tree.leaves_of(points).tolist()]
+                        within = [0.0] * len(batch)
                     yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["id", "vector", "leaves"]
+                        [*batch.columns, pa.array(leaves, pa.list_(pa.int64())), pa.array(within, pa.float64())],
+                        names=["id", "vector", "leaves", "within"],
                     )
 
         return run
 
-    def placed(frame: DataFrame, count: int | None) -> DataFrame:
-        kinds = T.StructType([*frame.schema.fields, T.StructField("leaves", T.ArrayType(T.LongType()))])
-        return cut_lineage(frame.mapInArrow(to_leaves(count), kinds)).select(
-            F.explode("leaves").alias("leaf"), "id", "vector"
-        )
+    def placed(frame: DataFrame, visits: bool) -> DataFrame:
+        more = [T.StructField("leaves", T.ArrayType(T.LongType())), T.StructField("within", T.DoubleType())]
+        found = frame.mapInArrow(to_leaves(visits), T.StructType([*frame.schema.fields, *more]))
+        return cut_lineage(found).select(F.explode("leaves").alias("leaf"), "id", "vector", "within")
 
     def measure(group: pa.Table) -> pa.Table:
         visits = group.column("visits").to_numpy()
         ids = group.column("id").combine_chunks()
+        within = group.column("within").to_numpy()
         points = matrix_of(group.column("vector"))
         order = np.argsort(ids.to_numpy(zero_copy_only=False), kind="stable")
         members = order[~visits[order]]  # by id, so that a stable sort breaks ties
@@ -166,6 +184,7 @@ def nearest_vectors(
             others = members[(ids.take(pa.array(members)).to_numpy(zero_copy_only=False) != ids[row].as_py())]
             distances = np.sqrt(((points[others] - points[row]) ** 2).sum(1))
             best = np.argsort(distances, kind="stable")[:neighbours]
+            best = best[distances[best] <= within[row]]
             query_rows += [row] * len(best)
             found_rows += others[best].tolist()
             scores += distances[best].tolist()
@@ -174,7 +193,7 @@ def nearest_vectors(
             names=schema.names,
         )
 
-    met = meetings(placed(indexed, None), placed(asked, tree.visits), ["leaf"])
+    met = meetings(placed(indexed, visits=False), placed(asked, visits=True), ["leaf"])
     found = met.groupBy("leaf", "member_block", "visitor_block").applyInArrow(measure, schema)
     nearest = Window.partitionBy("query_id").orderBy("score", id_column)
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours)

@@ -19,10 +19,10 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def sample_matrix(vectors: DataFrame, most: int = SAMPLE_VECTORS) -> np.ndarray:
-    """The vectors of the ``most`` ids with the smallest hashes, one per row."""
-    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).select("vector").toArrow()
-    return matrix_of(rows.column("vector"))
+def sampled(vectors: DataFrame, most: int = SAMPLE_VECTORS) -> tuple[np.ndarray, np.ndarray]:
+    """The ids with the smallest hashes, ``most`` at most, and their vectors as rows."""
+    rows = vectors.orderBy(F.xxhash64("id"), "id").limit(most).select("id", "vector").toArrow()
+    return rows.column("id").to_numpy(), matrix_of(rows.column("vector"))
 
 
 def matrix_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
