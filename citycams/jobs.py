@@ -93,6 +93,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "violation_anomaly_flags": analytics.violation_anomaly_flags,
     "lane_distribution": analytics.lane_distribution,
     "traffic_count_forecast": analytics.traffic_count_forecast,
+    "camera_build_gate": warehouse_jobs.camera_build_gate,
+    "load_program_financials": warehouse_jobs.load_program_financials,
+    "load_signal_reports": warehouse_jobs.load_signal_reports,
+    "ledger_reconciliation": analytics.ledger_reconciliation,
+    "deployment_violation_overlap": analytics.deployment_violation_overlap,
+    "camera_scorecard": analytics.camera_scorecard,
     "keyed_upsert": warehouse_jobs.keyed_upsert,
     "violation_categories": warehouse_jobs.violation_categories,
     "refresh_warehouse": warehouse_jobs.refresh_warehouse,

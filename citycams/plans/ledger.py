@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citycams.functions.dates import SLASH_DATE, parse_date
 from citycams.functions.text import accounting_amount, trim_ws
 from citycams.operators.dedup import distinct_lines
-from citycams.plans.common import TableLoad, in_range, quarantine_rows, version
+from citycams.plans.common import TableLoad, quarantine_rows, version
 from citycams.schemas import FINANCIAL
 from citycams.sources.landing import landed
 
@@ -93,12 +93,14 @@ def ledger_conform(spark: SparkSession, root: str) -> DataFrame:
     return typed_ledger(_ledger(spark, root)).select("source_file", "line_no", *FINANCIAL.column_names)
 
 
-def financial_rows(lines: DataFrame, spark: SparkSession, program: str | None = None) -> TableLoad:
+def financial_rows(
+    lines: DataFrame, spark: SparkSession, program: str | None = None, complete: bool = False
+) -> TableLoad:
     """Ledger lines of all programmes or one, the latest landing winning a key.
 
-    Lines of one journal entry and account share a key and replace each other.  A line
-    whose posting date is missing or unreadable is reported; the warehouse's own rules
-    decide whether it is stored.
+    Lines of one journal entry and account share a key and replace each other.  Lines
+    without a key, a readable posting date or a readable amount are reported, and with
+    ``complete`` they take no part in the choice.
     """
     chosen = tuple(pair for pair in PROGRAM_ACCOUNTS if program in (None, pair[0]))
     if not chosen:
@@ -106,22 +108,31 @@ def financial_rows(lines: DataFrame, spark: SparkSession, program: str | None =
     accounts = program_accounts(spark, chosen).select("account").distinct()
     selected = lines.join(F.broadcast(accounts), account_key() == F.col("account"), "left_semi")
     typed = typed_ledger(selected)
-    undated = F.when(F.col("ledger_posting_date").isNull(), F.lit("bad_posting_date"))
+    reason = (
+        F.when(F.col("journal_entry_no").isNull(), F.lit("no_journal_entry"))
+        .when(F.col("account_no").isNull(), F.lit("no_account"))
+        .when(F.col("ledger_posting_date").isNull(), F.lit("bad_posting_date"))
+        .when(F.col("amount").isNull(), F.lit("bad_amount"))
+    )
     return TableLoad(
         FINANCIAL,
-        typed.select(*FINANCIAL.column_names, version()),
-        quarantine_rows(typed, "ledger_lines", undated),
+        (typed.where(reason.isNull()) if complete else typed).select(*FINANCIAL.column_names, version()),
+        quarantine_rows(typed, "ledger_lines", reason, day=F.col("ledger_posting_date")),
         [typed],
     )
 
 
 def financial_load(
-    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, program: str | None = None
+    spark: SparkSession, root: str, program: str | None = None, complete: bool = False
 ) -> TableLoad:
-    """Ledger lines posted on days ``s``..``e`` (default all, undated ones included)."""
-    result = financial_rows(_ledger(spark, root), spark, program)
-    lines = result.lines.where(in_range(F.col("ledger_posting_date"), s, e))
-    return TableLoad(FINANCIAL, lines, result.quarantine, result.shared)
+    """All landed ledger lines of the camera programmes, or of one."""
+    return financial_rows(_ledger(spark, root), spark, program, complete)
+
+
+def by_program(rows: DataFrame, program: str | None = None) -> DataFrame:
+    """Financial rows once per camera programme whose accounts hold them."""
+    chosen = program_accounts(rows.sparkSession, tuple(p for p in PROGRAM_ACCOUNTS if program in (None, p[0])))
+    return rows.join(chosen, account_key() == F.col("account"))
 
 
 def load_financials(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +144,7 @@ def ledger_monthly_by_program(spark: SparkSession, root: str) -> DataFrame:
     """Net amount and entries per programme, account and posting month."""
     rows = load_financials(spark, root)
     return (
-        rows.join(program_accounts(spark), account_key() == F.col("account"))
+        by_program(rows)
         .groupBy("program", "account_no", F.trunc("ledger_posting_date", "MM").alias("month"))
         .agg(
             F.sum("amount").cast("decimal(14,2)").alias("amount"),

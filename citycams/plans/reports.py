@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycams.functions.dates import REPORT_DATE, SLASH_TIMESTAMP, parse_date, parse_timestamp
-from citycams.functions.text import leading_location_id, whole_number
-from citycams.plans.common import ALL_LOCATIONS, in_range
+from citycams.functions.text import leading_location_id, trim_ws, whole_number
+from citycams.plans.common import ALL_LOCATIONS, TableLoad, in_range, quarantine_rows, version
+from citycams.schemas import SIGNAL_REPORTS
 from citycams.sources.landing import landed
 from citycams.sources.signal_reports import body_lines, by_header, long_format, report_lines
 
@@ -49,6 +50,51 @@ def report_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Reports whose values are stored, and the columns that say what a value belongs to.
+STORED_REPORTS = (
+    "approval_by_queue", "expired_by_location", "in_vs_out_of_city", "daily_self_test", "pending_client_approval",
+)
+LOCATION_COLUMN, ITEM_COLUMNS, DAY_COLUMNS = "Location", ("Queue", "TestDate"), ("Date", "Review Date")
+
+
+def signal_report_values(spark: SparkSession, root: str) -> TableLoad:
+    """The stored reports' values, one per row: what was measured where, as text.
+
+    Columns are named by each file's header; of two with one name the first counts, and
+    unnamed ones and empty cells are left out.
+    """
+    lines = _report_lines(spark, root).where(F.col("report").isin(*STORED_REPORTS))
+    body = body_lines(lines).withColumn("header", F.transform("header", lambda name: trim_ws(name)))
+
+    def named(*names: str) -> Column:
+        return F.coalesce(*[F.nullif(trim_ws(by_header(name)), F.lit("")) for name in names])
+
+    pairs = F.transform(
+        "header",
+        lambda name, n: F.struct(
+            name.alias("measure"),
+            F.nullif(trim_ws(F.get("cells", n)), F.lit("")).alias("value"),
+            (F.array_position("header", name) == n + 1).alias("first"),
+        ),
+    )
+    values = body.select(
+        "report",
+        "cam_type",
+        "report_date",
+        named(LOCATION_COLUMN).alias("location"),
+        named(*ITEM_COLUMNS).alias("item"),
+        "landed_at",
+        "source_file",
+        "line_no",
+        F.inline(pairs),
+    ).where(
+        F.col("first") & F.col("value").isNotNull() & (F.col("measure") != "")
+        & ~F.col("measure").isin(LOCATION_COLUMN, *ITEM_COLUMNS, *DAY_COLUMNS)
+    )
+    nothing = quarantine_rows(values, "signal_report_lines", F.lit(None).cast("string"), day=F.col("report_date"))
+    return TableLoad(SIGNAL_REPORTS, values.select(*SIGNAL_REPORTS.column_names, version()), nothing)
+
+
 def report_approval_queue(
     spark: SparkSession,
     root: str,

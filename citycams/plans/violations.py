@@ -126,6 +126,7 @@ def conform_client_summary(lines: DataFrame) -> LoadResult:
         "source_file",
         "line_no",
         "landed_at",
+        "cam_type",
         F.col("report_date").alias("date"),
         code.alias("code"),
         cat.alias("violation_cat"),
@@ -144,6 +145,7 @@ def conform_client_summary(lines: DataFrame) -> LoadResult:
         "source_file",
         "line_no",
         "landed_at",
+        "cam_type",
         "date",
         F.col("code").cast("string").alias("location_code"),
         "count",

@@ -18,9 +18,10 @@ from citycams.functions.dates import SLASH_DATE, parse_date
 from citycams.functions.text import trim_ws
 from citycams.operators.rollups import activity_span
 from citycams.plans.amber import amber_conform, amber_load, conformance_rules, failed_rules
-from citycams.plans.cameras import camera_dimension
-from citycams.plans.ledger import financial_load
+from citycams.plans.cameras import camera_dimension, speed_camera_list
+from citycams.plans.ledger import by_program, financial_load
 from citycams.plans.officers import rejection_load
+from citycams.plans.reports import signal_report_values
 from citycams.plans.traffic import traffic_load
 from citycams.plans.violations import (
     conform_client_summary,
@@ -34,6 +35,7 @@ from citycams.schemas import (
     CAM_LOCATIONS,
     FINANCIAL,
     REJECTIONS,
+    SIGNAL_REPORTS,
     TRAFFIC_COUNTS,
     VIOLATION_CATEGORIES,
     VIOLATIONS,
@@ -100,7 +102,7 @@ class WarehouseLoader:
         replace each other; ``collapsed_keys`` of the warehouse lists such keys.
         """
         s, e = self._span(s, e)
-        load = financial_load(self.spark, self.root, program=program)
+        load = financial_load(self.spark, self.root, program, complete=self.check)
         self.wh.load_days(load, "ledger_posting_date", s, e, force or program is not None, self.check)
 
     def load_amber_rejects(self, s=None, e=None, force=False) -> None:
@@ -200,6 +202,59 @@ def store_financials(spark: SparkSession, root: str) -> DataFrame:
     return loader.wh.read(FINANCIAL)
 
 
+def load_program_financials(spark: SparkSession, root: str, cam_type: str | None = None) -> DataFrame:
+    """Load the ledger of one camera programme (OH, RL or SC) or all into a new warehouse.
+
+    Returns the stored rows once per programme whose accounts hold them.
+    """
+    loader = _new_loader(spark, root)
+    loader.load_financials(program=cam_type)
+    columns = ("program", "journal_entry_no", "account_no", "ledger_posting_date", "legacy_account_no", "amount")
+    return by_program(loader.wh.read(FINANCIAL), cam_type).select(*columns)
+
+
+def load_signal_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Load the signal feed's other reports into a new warehouse, one value per row."""
+    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
+    load = signal_report_values(spark, root)
+    days = load.lines.agg(F.min("report_date").alias("s"), F.max("report_date").alias("e")).first()
+    if days.s is not None:
+        warehouse.load_days(load, "report_date", str(days.s), str(days.e))
+    return warehouse.read(SIGNAL_REPORTS)
+
+
+def camera_build_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Build the camera dimension and tell which location codes of the facts it lacks.
+
+    The cameras are written first.  Missing codes of the speed feed's pick list could not
+    be located; the others are in no list.  With ``strict``, missing codes end the build
+    with an error that names them.
+    """
+    violations, traffic = violation_load(spark, root).rows, traffic_load(spark, root).rows
+    facts = [rows.select("location_code", "date") for rows in (violations, traffic)]
+    spans = activity_span(traffic, violations)
+    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
+    described = F.coalesce("locationdescription", F.lit(""))
+    dimension = camera_dimension(spark, root, spans).withColumn("locationdescription", described)
+    warehouse.replace_dimension(CAM_LOCATIONS, dimension)
+    cameras = warehouse.read(CAM_LOCATIONS).select("location_code")
+    used = facts[0].unionByName(facts[1]).select("location_code").where("location_code is not null").distinct()
+    listed = speed_camera_list(spark, root).select("location_code", F.lit(True).alias("listed"))
+    missing = used.join(cameras, "location_code", "left_anti").join(listed, "location_code", "left")
+    result = missing.agg(
+        F.array_sort(F.collect_list(F.when(F.col("listed"), F.col("location_code")))).alias("not_located"),
+        F.array_sort(F.collect_list(F.when(F.col("listed").isNull(), F.col("location_code")))).alias("not_listed"),
+    )
+    counted = cameras.agg(F.count_distinct("location_code").alias("cameras"))
+    passed = (F.size("not_located") + F.size("not_listed")) == 0
+    row = result.join(counted, how="cross").select(passed.alias("passed"), "cameras", "not_located", "not_listed")
+    if strict:
+        found = row.first()
+        if not found.passed:
+            raise ValueError(f"location codes without a camera: {', '.join(found.not_located + found.not_listed)}")
+    return row
+
+
 def _write_apart(spark: SparkSession, name: str, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Write accepted and quarantined rows to two folders; returns the accepted ones."""
     folder = run_path(spark, name)

@@ -159,6 +159,17 @@ FINANCIAL = TableSpec(
     },
 )
 
+#: Values of the signal feed's other reports, one per row, as text.
+SIGNAL_REPORTS = TableSpec(
+    "signal_reports",
+    tuple((name, "date" if name == "report_date" else "string") for name in (
+        "report", "cam_type", "report_date", "location", "item", "measure", "value",
+    )),
+    key=("report", "cam_type", "report_date", "location", "item", "measure"),
+    partition_by="report_date",
+    not_null=("report", "cam_type", "report_date", "measure", "value"),
+)
+
 WAREHOUSE_TABLES = (
     CAM_LOCATIONS,
     VIOLATION_CATEGORIES,
