@@ -13,10 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citycams.llm.blocks import text_blocks
 from citycams.llm.words import mix, signs_of, terms_of
@@ -169,7 +168,7 @@ def fit_on_ratings(
 
     rows = chosen.mapInArrow(run, "grade int, features array<int>").toArrow()
     lists = rows.column("features").combine_chunks()
-    bounds = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False)))
+    bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
     grades = rows.column("grade").to_numpy().astype(np.int64)
     return fit_ordinal(lists.flatten().to_numpy(), bounds.astype(np.int64), grades, levels)
 

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citycams.llm.blocks import text_blocks, texts_of
 from citycams.llm.token_ids import token_encoder
