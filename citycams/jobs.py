@@ -86,7 +86,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "geocode_join": cameras.geocode_join,
     "signal_camera_rows": cameras.signal_camera_rows,
     "speed_camera_rows": cameras.speed_camera_rows,
-    "load_cam_locations": cameras.load_cam_locations,
+    "load_cam_locations": warehouse_jobs.store_cameras,
     "orphan_locations": cameras.orphan_locations,
     "foreign_key_check": cameras.foreign_key_check,
     "top_locations_by_issued": analytics.top_locations_by_issued,
@@ -99,6 +99,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_reconciliation": analytics.ledger_reconciliation,
     "deployment_violation_overlap": analytics.deployment_violation_overlap,
     "camera_scorecard": analytics.camera_scorecard,
+    "scheduled_loads": warehouse_jobs.scheduled_loads,
     "keyed_upsert": warehouse_jobs.keyed_upsert,
     "violation_categories": warehouse_jobs.violation_categories,
     "refresh_warehouse": warehouse_jobs.refresh_warehouse,

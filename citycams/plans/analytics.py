@@ -55,10 +55,10 @@ def violation_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     camera and day, so each group is bounded by the calendar.
     """
     daily = issued_by_day(load_violations(spark, root))
-    med = daily.groupBy("location_code").agg(F.median("issued").alias("m"))
-    with_m = daily.join(med, "location_code")
-    mad = with_m.groupBy("location_code").agg(F.median(F.abs(F.col("issued") - F.col("m"))).alias("d"))
-    scored = with_m.join(mad, "location_code").withColumn(
+    camera = Window.partitionBy("location_code")
+    with_m = daily.withColumn("m", F.median("issued").over(camera))
+    with_d = with_m.withColumn("d", F.median(F.abs(F.col("issued") - F.col("m"))).over(camera))
+    scored = with_d.withColumn(
         "score", F.when(F.col("d") != 0, (F.col("issued") - F.col("m")) / (F.lit(MAD_SCALE) * F.col("d")))
     )
     return scored.select(

@@ -18,9 +18,8 @@ from citycams.operators.checks import foreign_key_failures, orphans
 from citycams.operators.dedup import latest_per_key
 from citycams.operators.geocode import geocode
 from citycams.plans.amber import load_amber_rejects
-from citycams.operators.rollups import activity_span
-from citycams.plans.traffic import camera_activity_span, load_traffic_counts
-from citycams.plans.violations import load_violations
+from citycams.plans.traffic import camera_activity_span, load_traffic_counts, traffic_load
+from citycams.plans.violations import load_violations, violation_load
 from citycams.schemas import CAM_LOCATIONS, category_seed
 from citycams.sources.definitions import decoded, latest_valid, list_order, pick_list
 from citycams.sources.landing import landed
@@ -262,25 +261,22 @@ def load_cam_locations(spark: SparkSession, root: str) -> DataFrame:
     return camera_dimension(spark, root)
 
 
-def _facts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Violations, traffic and activity spans, built once per job so their
-    shuffles are planned once and reused wherever they appear."""
-    violations = load_violations(spark, root)
-    traffic = load_traffic_counts(spark, root)
-    return violations, traffic, activity_span(traffic, violations)
+def camera_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Location codes of all cameras that the dimension holds, whatever their activity."""
+    spans = spark.createDataFrame([], "location_code string, first_day date, last_day date")
+    rows = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
+    return rows.select("location_code").distinct()
 
 
 def orphan_locations(spark: SparkSession, root: str) -> DataFrame:
     """Fact location codes missing from the camera dimension (exact text)."""
-    violations, traffic, spans = _facts(spark, root)
-    dim = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
-    return orphans({"violations": violations, "traffic": traffic}, dim)
+    lines = {"violations": violation_load(spark, root).lines, "traffic": traffic_load(spark, root).lines}
+    return orphans(lines, camera_codes(spark, root))
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows whose non-null location or category has no dimension row."""
-    violations, traffic, spans = _facts(spark, root)
-    dim = signal_camera_rows(spark, root, spans).unionByName(speed_camera_rows(spark, root, spans))
+    violations, traffic = load_violations(spark, root), load_traffic_counts(spark, root)
     return foreign_key_failures(
         [
             ("violations", "location_code", violations),
@@ -288,5 +284,5 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
             ("amber_time_rejects", "location_code", load_amber_rejects(spark, root)),
             ("violations", "violation_cat", violations),
         ],
-        {"location_code": dim, "violation_cat": category_seed(spark)},
+        {"location_code": camera_codes(spark, root), "violation_cat": category_seed(spark)},
     )

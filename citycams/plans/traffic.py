@@ -17,7 +17,7 @@ from citycams.operators.dedup import distinct_lines
 from citycams.operators.reshape import day_cells
 from citycams.operators.rollups import activity_span
 from citycams.plans.common import ALL_LOCATIONS, LoadResult, TableLoad, in_range, quarantine_rows, version
-from citycams.plans.violations import issued_by_day, load_violations
+from citycams.plans.violations import issued_by_day, load_violations, violation_load
 from citycams.schemas import TRAFFIC_COUNTS
 from citycams.sources.landing import landed
 from citycams.sources.workbooks import TRAFFIC_FIRST_ROW, TRAFFIC_REPORT, cell, sheet_rows
@@ -238,8 +238,12 @@ def report_traffic_by_location(
 
 # ---------------------------------------------------------------- analytics
 def camera_activity_span(spark: SparkSession, root: str) -> DataFrame:
-    """First and last active day per camera (traffic first, else violations)."""
-    return activity_span(load_traffic_counts(spark, root), load_violations(spark, root))
+    """First and last active day per camera (traffic first, else violations).
+
+    A line that another of its key replaces has the same day, so no current row has to be
+    chosen first.
+    """
+    return activity_span(traffic_load(spark, root).lines, violation_load(spark, root).lines)
 
 
 def camera_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:

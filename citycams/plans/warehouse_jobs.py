@@ -8,6 +8,7 @@ dimension from the loaded facts and records facts whose keys miss a dimension.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,9 +21,10 @@ from citycams.operators.rollups import activity_span
 from citycams.plans.amber import amber_conform, amber_load, conformance_rules, failed_rules
 from citycams.plans.cameras import camera_dimension, speed_camera_list
 from citycams.plans.ledger import by_program, financial_load
-from citycams.plans.officers import rejection_load
+from citycams.plans.common import TableLoad
+from citycams.plans.officers import rejection_load, rejection_rows
 from citycams.plans.reports import signal_report_values
-from citycams.plans.traffic import traffic_load
+from citycams.plans.traffic import traffic_load, traffic_rows
 from citycams.plans.violations import (
     conform_client_summary,
     landed_client_summary,
@@ -223,6 +225,49 @@ def load_signal_reports(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read(SIGNAL_REPORTS)
 
 
+def _built_cameras(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
+    """Write the camera dimension to a new warehouse; also the codes that it lacks.
+
+    Codes (``location_code``) come from the violations and traffic counts; ``listed``
+    tells whether the speed feed's pick list holds them.  They are quarantined too.
+    """
+    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
+    described = F.coalesce("locationdescription", F.lit(""))
+    warehouse.replace_dimension(
+        CAM_LOCATIONS, camera_dimension(spark, root).withColumn("locationdescription", described)
+    )
+    used = violation_load(spark, root).lines.select("location_code").unionByName(
+        traffic_load(spark, root).lines.select("location_code")
+    )
+    listed = speed_camera_list(spark, root).select("location_code", F.lit(True).alias("listed"))
+    missing = (
+        used.where("location_code is not null")
+        .distinct()
+        .join(warehouse.read(CAM_LOCATIONS), "location_code", "left_anti")
+        .join(listed, "location_code", "left")
+        .select("location_code", F.coalesce("listed", F.lit(False)).alias("listed"))
+        .checkpoint()
+    )
+    reason = F.when(F.col("listed"), "not_located").otherwise("not_listed")
+    warehouse.append_quarantine(
+        CAM_LOCATIONS.name,
+        missing.select(
+            F.lit("orphan_location").alias("source"),
+            F.array(reason).alias("reasons"),
+            F.to_json(F.struct("location_code")).alias("row"),
+        ),
+    )
+    return warehouse, missing
+
+
+def store_cameras(spark: SparkSession, root: str) -> DataFrame:
+    """Build the camera dimension into a new warehouse; the stored table.
+
+    Location codes of the facts without a camera are quarantined beside it.
+    """
+    return _built_cameras(spark, root)[0].read(CAM_LOCATIONS)
+
+
 def camera_build_gate(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Build the camera dimension and tell which location codes of the facts it lacks.
 
@@ -230,20 +275,12 @@ def camera_build_gate(spark: SparkSession, root: str, strict: bool = False) -> D
     be located; the others are in no list.  With ``strict``, missing codes end the build
     with an error that names them.
     """
-    violations, traffic = violation_load(spark, root).rows, traffic_load(spark, root).rows
-    facts = [rows.select("location_code", "date") for rows in (violations, traffic)]
-    spans = activity_span(traffic, violations)
-    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
-    described = F.coalesce("locationdescription", F.lit(""))
-    dimension = camera_dimension(spark, root, spans).withColumn("locationdescription", described)
-    warehouse.replace_dimension(CAM_LOCATIONS, dimension)
-    cameras = warehouse.read(CAM_LOCATIONS).select("location_code")
-    used = facts[0].unionByName(facts[1]).select("location_code").where("location_code is not null").distinct()
-    listed = speed_camera_list(spark, root).select("location_code", F.lit(True).alias("listed"))
-    missing = used.join(cameras, "location_code", "left_anti").join(listed, "location_code", "left")
+    warehouse, missing = _built_cameras(spark, root)
+    cameras = warehouse.read(CAM_LOCATIONS)
+    code = F.col("location_code")
     result = missing.agg(
-        F.array_sort(F.collect_list(F.when(F.col("listed"), F.col("location_code")))).alias("not_located"),
-        F.array_sort(F.collect_list(F.when(F.col("listed").isNull(), F.col("location_code")))).alias("not_listed"),
+        F.array_sort(F.collect_list(F.when(F.col("listed"), code))).alias("not_located"),
+        F.array_sort(F.collect_list(F.when(~F.col("listed"), code))).alias("not_listed"),
     )
     counted = cameras.agg(F.count_distinct("location_code").alias("cameras"))
     passed = (F.size("not_located") + F.size("not_listed")) == 0
@@ -255,6 +292,59 @@ def camera_build_gate(spark: SparkSession, root: str, strict: bool = False) -> D
     return row
 
 
+def scheduled_loads(
+    spark: SparkSession,
+    root: str,
+    first: dt.date = dt.date(2023, 4, 1),
+    last: dt.date = dt.date(2023, 9, 1),
+    force: bool = False,
+) -> DataFrame:
+    """Run the day-keyed loads on the first of each month, seeing only what had landed.
+
+    Each run covers the 90 days before it and loads those without rows (all when forced).
+    Per table and day: the run that loaded it, the rows stored, and how many rows of a load
+    over all lines the stored day lacks or holds with other values.
+    """
+    warehouse = Warehouse(spark, run_path(spark, "warehouse"))
+    books, signals = (landed(spark, root, t) for t in ("workbook_rows", "signal_traffic_lines"))
+    lanes, clients = landed_lane_lines(spark, root), landed_client_summary(spark, root)
+
+    def loads(before: dt.date | None = None) -> list[TableLoad]:
+        """The three loads over lines that landed before a day, or over all."""
+        seen = F.lit(True) if before is None else F.col("landed_at") < F.lit(before).cast("timestamp_ntz")
+        return [
+            traffic_rows(books.where(seen), signals.where(seen)),
+            violation_rows(lanes.where(seen), clients.where(seen)),
+            rejection_rows(books.where(seen)),
+        ]
+
+    run = first
+    while run <= last:
+        s, e = str(run - dt.timedelta(days=90)), str(run - dt.timedelta(days=1))
+        at = dt.datetime.combine(run, dt.time())
+        with ThreadPoolExecutor(max_workers=3) as pool:  # the tables share no folder
+            tasks = [
+                pool.submit(warehouse.load_days, load, "date", s, e, force, False, at) for load in loads(run)
+            ]
+            for task in tasks:
+                task.result()
+        run = (run.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+
+    out = None
+    for load in loads():
+        spec = load.spec
+        keyed = " and ".join(f"{column} is not null" for column in spec.key)
+        current, stored = load.rows.where(keyed), warehouse.read(spec).where(keyed)
+        days = current.select(F.col("date").alias("day")).distinct()
+        runs = warehouse.load_log(spec.name).groupBy("day").agg(F.max("loaded_at").cast("date").alias("run_day"))
+        rows = stored.groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+        outdated = current.subtract(stored).groupBy(F.col("date").alias("day")).agg(F.count(F.lit(1)).alias("outdated"))
+        part = days.join(runs, "day", "left").join(rows, "day", "left").join(outdated, "day", "left")
+        part = part.select(F.lit(spec.name).alias("table_name"), "day", "run_day", "rows", "outdated")
+        out = part if out is None else out.unionByName(part)
+    return out.na.fill(0, ["rows", "outdated"])
+
+
 def _write_apart(spark: SparkSession, name: str, valid: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Write accepted and quarantined rows to two folders; returns the accepted ones."""
     folder = run_path(spark, name)

@@ -147,12 +147,20 @@ class Warehouse:
         return missing_days(self.spark, self.load_log(table), "day", s, e, force)
 
     def load_days(
-        self, load: TableLoad, day: str, s: str, e: str, force: bool = False, check: bool = True
+        self,
+        load: TableLoad,
+        day: str,
+        s: str,
+        e: str,
+        force: bool = False,
+        check: bool = True,
+        at: dt.datetime | None = None,
     ) -> None:
         """Load the days of ``s``..``e`` that have no rows yet.
 
         ``day`` names the table's day column.  A day counts as loaded once rows of it are
-        stored, so days that landed late are picked up by the next load.
+        stored, so days that landed late are picked up by the next load.  ``at`` is the
+        load time to log, by default now.
         """
         days = self.days_to_load(load.spec.name, s, e, force)
         # Bounded by the length of the range.
@@ -163,7 +171,8 @@ class Warehouse:
         left_out = load.quarantine.where("day is null").unionByName(
             load.quarantine.join(wanted, F.col("day") == F.col("load_day"), "left_semi")
         )
-        self._load(load, chosen, left_out, [F.to_date(day).alias("day"), F.lit(None).alias("source_file")], check)
+        unit = [F.to_date(day).alias("day"), F.lit(None).alias("source_file")]
+        self._load(load, chosen, left_out, unit, check, at)
 
     def load_files(self, load: TableLoad, check: bool = True) -> None:
         """Load all lines of ``load``, which come from files that were not loaded yet."""
@@ -172,7 +181,13 @@ class Warehouse:
         )
 
     def _load(
-        self, load: TableLoad, lines: DataFrame, left_out: DataFrame, unit: list[Column], check: bool
+        self,
+        load: TableLoad,
+        lines: DataFrame,
+        left_out: DataFrame,
+        unit: list[Column],
+        check: bool,
+        at: dt.datetime | None = None,
     ) -> None:
         spec = load.spec
         # The landed lines are scanned once for rows, quarantine and log.
@@ -192,7 +207,7 @@ class Warehouse:
             log = units.select(
                 F.col("day").cast("date"),
                 F.col("source_file").cast("string"),
-                F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
+                F.lit(at or dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
             )
             log.write.mode("append").parquet(self.path(f"_load_log/table_name={spec.name}"))
         finally:
