@@ -29,6 +29,8 @@ SHARD_BYTES = 32 << 20
 #: Slots are numbers below this one.
 SLOTS = 1 << 63
 FEISTEL_ROUNDS = 6
+#: Stands in a record for a null document id.
+NO_ID = -(1 << 63)
 #: Every record ends with the end token, 1, which Spark's text writer adds as its line end.
 END_TOKEN, RECORD_END = 1, "\x01\x00"
 
@@ -80,14 +82,14 @@ def write_token_shards(
     Each document is cut into sequences, of which the last is filled with end tokens; a
     null or empty text is one sequence of end tokens.  ``path`` is a new folder with one
     file per shard.  Spark's own writer commits the files, so a repeated task leaves no
-    trace.  Ids must be integers, and null ids are not allowed; repeated rows are written
-    each; other columns are not read.  The vocabulary must fit 16 bits.
+    trace.  Ids must be integers or null; repeated rows are written each; other columns are
+    not read.  The vocabulary must fit 16 bits.
     """
     file = vocabulary_path(vocabulary)
     if len(load_vocabulary(file).token_bytes) > 1 << 16:
         raise ValueError("token ids must fit 16 bits")
     source = documents.select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text")
     )
     text_size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-text_size // SHARD_BYTES))  # two bytes for about two bytes of text
@@ -163,7 +165,7 @@ def read_token_shards(
                         pa.array(number + first.as_py()),
                         pa.array(np.full(len(rows), shard.as_py(), np.int32)),
                         pa.array(number * fields.itemsize),
-                        pa.array(rows["document"].copy()),
+                        pa.array(rows["document"], mask=rows["document"] == NO_ID),
                         pa.array(rows["start"].astype(np.int64)),
                         pa.array(rows["tokens"].astype(np.int64)),
                         pa.array(ids, pa.binary()),

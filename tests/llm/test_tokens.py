@@ -99,6 +99,14 @@ def test_shards_hold_everything_in_a_random_order_and_can_be_resumed(spark, fram
     assert [zlib.crc32(r.ids) for r in same] == [zlib.crc32(r.ids) for r in rows]
 
 
+def test_null_ids_stay_null(spark, tmp_path):
+    frame = spark.createDataFrame([(None, "one"), (None, None), (3, "three")], "doc_id long, text string")
+    write_token_shards(frame, str(tmp_path / "s"))
+    assert sorted(str(r.doc_id) for r in read_token_shards(spark, str(tmp_path / "s")).collect()) == ["3", "None", "None"]
+    assert power_of_two_pieces(frame).where("doc_id is null").count() == 2
+    assert encode_and_decode(frame).where("doc_id is null").count() == 2
+
+
 def test_empty_table(spark, tmp_path):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert encode_and_decode(frame).collect() == []
