@@ -65,7 +65,7 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
     no number go to quarantine.
     """
     f = F.col("fields")
-    parsed = lane_fields(distinct_lines(lane_lines)).select(
+    parsed = lane_fields(lane_lines).select(
         "source_file",
         "line_no",
         "report_date",
@@ -79,6 +79,9 @@ def speed_violations(lane_lines: DataFrame) -> LoadResult:
             for i, name in enumerate(COUNT_COLUMNS)
         ],
     )
+    # Parsed before the shuffle.  One partitioning by file serves both the removal of
+    # copies and the sums per file.
+    parsed = distinct_lines(parsed.repartition("source_file"))
     outcome_cols = sorted({c for _, _, c in SPEED_OUTCOMES})
     unreadable = F.greatest(*[F.col(c).isNull() for c in outcome_cols])
     reason = (

@@ -2,7 +2,7 @@
 
 import pytest
 
-from citycams.plans import reviews, violations
+from citycams.plans import amber, cameras, reviews, violations
 from tests.jobs import JOBS_WITH_SQL
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -40,3 +40,20 @@ def test_lane_scan_reads_only_needed_columns(spark, sf0001):
     assert lane.strip() == "struct<report_date:date,source_file:string,line_no:int,landed_at:timestamp_ntz,line:string>"
     client = next(s for s in schemas if "locations" in s)
     assert "cam_type" not in client
+
+
+def test_lane_lines_are_shuffled_once_before_the_current_rows_are_chosen(spark, sf0001):
+    lanes = violations.landed_lane_lines(spark, sf0001)
+    plan = physical(violations.speed_violations(lanes).rows)
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_amber_load_scans_only_new_files(spark, sf0001):
+    plan = formatted(spark, amber.amber_load(spark, sf0001, ["a.csv", "b.csv"]).lines)
+    pushed = next(line for line in plan.split("\n") if line.startswith("PushedFilters"))
+    assert "In(source_file, [a.csv,b.csv])" in pushed
+
+
+def test_key_check_needs_few_shuffles(spark, sf0001):
+    plan = physical(cameras.foreign_key_check(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning") < 27
