@@ -245,4 +245,4 @@ def camera_scorecard(
     return totals.join(cameras, "location_code", "left").select(
         "location_code", "month", "cam_type", "locationdescription", *measures,
         F.when(events != 0, F.col("issued") / events).alias("issued_share"),
-    )
+    )

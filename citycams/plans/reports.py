@@ -53,7 +53,7 @@ def report_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 #: Reports whose values are stored, and the columns that say what a value belongs to.
 STORED_REPORTS = (
     "approval_by_queue", "expired_by_location", "in_vs_out_of_city", "daily_self_test", "pending_client_approval",
-)
+)
 LOCATION_COLUMN, ITEM_COLUMNS, DAY_COLUMNS = "Location", ("Queue", "TestDate"), ("Date", "Review Date")
 
 
@@ -90,7 +90,7 @@ def signal_report_values(spark: SparkSession, root: str) -> TableLoad:
     ).where(
         F.col("first") & F.col("value").isNotNull() & (F.col("measure") != "")
         & ~F.col("measure").isin(LOCATION_COLUMN, *ITEM_COLUMNS, *DAY_COLUMNS)
-    )
+    )
     nothing = quarantine_rows(values, "signal_report_lines", F.lit(None).cast("string"), day=F.col("report_date"))
     return TableLoad(SIGNAL_REPORTS, values.select(*SIGNAL_REPORTS.column_names, version()), nothing)
 

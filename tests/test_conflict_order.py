@@ -61,7 +61,7 @@ def test_traffic_counts_by_feed_and_landing(spark):
         ],
         "report string, source_file string, sheet string, row_no int, range_start date, range_end date, "
         "landed_at timestamp_ntz, cells array<string>",
-    )
+    )
     lines = spark.createDataFrame(
         [
             ("RL", DAY, "s.csv", MORNING, 2, "1207", "Mar 1, 2023", "700"),

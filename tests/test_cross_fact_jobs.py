@@ -80,7 +80,7 @@ def test_build_gate_names_every_missing_code(spark, sf001):
 def test_signal_report_values_equal_a_plain_reading(spark, sf0001):
     stored = {
         "approval_by_queue", "expired_by_location", "in_vs_out_of_city", "daily_self_test", "pending_client_approval",
-    }
+    }
     lines = {(r.source_file, r.line_no): r for r in spark.read.parquet(f"{sf0001}/signal_report_lines.parquet").collect()}
     values = {}
     for (file, number), r in lines.items():
