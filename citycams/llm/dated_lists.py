@@ -47,9 +47,8 @@ def judge_captures(
     time = F.col("capture")[time_column]
     hosts = read.select("host").where("host is not null").distinct()
     labels = F.split("host", r"\.")
-    parents = hosts.select("host", labels.alias("labels")).select(
-        "host", F.explode(F.expr("transform(sequence(1, size(labels)), n -> slice(labels, n, size(labels)))")).alias("part")
-    )
+    endings = F.expr("transform(sequence(1, size(labels)), n -> slice(labels, n, size(labels)))")
+    parents = hosts.select("host", labels.alias("labels")).select("host", F.explode(endings).alias("part"))
     listed = validity_intervals(entries).withColumnRenamed("host", "listed_host")
     history = (
         parents.select("host", F.array_join("part", ".").alias("listed_host"), F.size("part").alias("depth"))

@@ -211,7 +211,7 @@ def _blocks(classes: DataFrame, clusters: DataFrame) -> DataFrame:
             "component", "node", "set_id", "sketch",
             F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         )
-    )
+    )
 
 
 def _confirmed_links(source: DataFrame, blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from citycams.llm.blocks import text_blocks, texts_of
 from citycams.llm.vocabulary import PIECE_PATTERN, Vocabulary, load_vocabulary, vocabulary_path
 
+#: Text bytes encoded at once; they share the fixed cost of each merge rule.
+ENCODE_BYTES = 4 << 20
 #: Encoded words that a Python worker remembers between blocks.
 REMEMBERED_WORDS = 250_000
 
@@ -67,6 +69,7 @@ class PairIndexEncoder:
 
     @staticmethod
     def _at_spaces(text: str) -> list[str]:
+        """The text cut before every space; each word but the first starts with one."""
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]]
 
@@ -194,7 +197,7 @@ def encode_and_decode(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(path)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, max_bytes=ENCODE_BYTES):
             ids = bpe.encode(texts_of(block))
             yield pa.RecordBatch.from_arrays(
                 [

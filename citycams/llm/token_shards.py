@@ -26,6 +26,8 @@ from citycams.session import run_path
 
 SEQUENCE_TOKENS = 256
 SHARD_BYTES = 32 << 20
+#: Records handed on at once when a shard is read.
+READ_RECORDS = 8192
 #: Slots are numbers below this one.
 SLOTS = 1 << 63
 FEISTEL_ROUNDS = 6
@@ -148,30 +150,31 @@ def read_token_shards(
     files = files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int"))  # also if there is none
     in_order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     records = F.expr(f"length div {fields.itemsize}")
-    starts = files.select(  # a row per file, found without reading the files
-        F.col("shard").alias("of"), records.alias("records"), F.coalesce(F.sum(records).over(in_order), F.lit(0)).alias("first")
-    ).where(F.col("first") + F.col("records") > from_position)
+    first = F.coalesce(F.sum(records).over(in_order), F.lit(0)).alias("first")
+    # A row per file, found without reading the files.
+    starts = files.select(F.col("shard").alias("of"), records.alias("records"), first)
+    starts = starts.where(F.col("first") + F.col("records") > from_position)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, first, content in zip(*batch.columns, strict=True):
-                rows = np.frombuffer(content.as_buffer(), fields)
-                skipped = max(0, from_position - first.as_py())
-                number = np.arange(skipped, len(rows))
-                rows = rows[skipped:]
-                ids = [r[:n].tobytes() for r, n in zip(rows["ids"], rows["tokens"].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(number + first.as_py()),
-                        pa.array(np.full(len(rows), shard.as_py(), np.int32)),
-                        pa.array(number * fields.itemsize),
-                        pa.array(rows["document"], mask=rows["document"] == NO_ID),
-                        pa.array(rows["start"].astype(np.int64)),
-                        pa.array(rows["tokens"].astype(np.int64)),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    names=["position", "shard", "byte_offset", "doc_id", "start", "n_tokens", "ids"],
-                )
+                records = np.frombuffer(content.as_buffer(), fields)
+                for begin in range(max(0, from_position - first.as_py()), len(records), READ_RECORDS):
+                    rows = records[begin : begin + READ_RECORDS]
+                    number = np.arange(begin, begin + len(rows))
+                    ids = [r[:n].tobytes() for r, n in zip(rows["ids"], rows["tokens"].tolist(), strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(number + first.as_py()),
+                            pa.array(np.full(len(rows), shard.as_py(), np.int32)),
+                            pa.array(number * fields.itemsize),
+                            pa.array(rows["document"], mask=rows["document"] == NO_ID),
+                            pa.array(rows["start"].astype(np.int64)),
+                            pa.array(rows["tokens"].astype(np.int64)),
+                            pa.array(ids, pa.binary()),
+                        ],
+                        names=["position", "shard", "byte_offset", "doc_id", "start", "n_tokens", "ids"],
+                    )
 
     contents = files.join(starts.hint("broadcast"), F.col("shard") == F.col("of"))  # a few bytes per file
     return contents.select("shard", "first", "content").mapInArrow(

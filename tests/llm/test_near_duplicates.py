@@ -59,7 +59,7 @@ def test_large_clusters_are_compared_in_blocks(spark, rows, monkeypatch):
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     text = " ".join(f"word{n}" for n in range(50))
     rows = [(1, text, "a"), (2, text + " more", "b"), (2, text + " more", "b"), (3, "other text", "c"),
-            (3, "other text", "c"), (4, None, "d"), (5, "", "e"), (None, text, "f")]
+            (3, "other text", "c"), (4, None, "d"), (5, "", "e"), (None, text, "f")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     kept = without_near_duplicates(frame)
     assert kept.columns == frame.columns

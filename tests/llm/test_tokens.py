@@ -14,7 +14,7 @@ from citycams.llm.token_pieces import piece_lengths, power_of_two_pieces
 from citycams.llm.token_shards import permuted, read_token_shards, write_token_shards
 from citycams.llm.vocabulary import vocabulary_path
 
-PARTS = [" ", "  ", "\n", "\t ", "a", "aa", "the", " The", "'s", "'re", "12", "!?", "<|endoftext|>", "é", "\xa0", "　", "漢字", "\x1c", "\x00", "🙂"]
+PARTS = [" ", "  ", "\n", "\t ", "a", "aa", "the", " The", "'s", "'re", "12", "!?", "<|endoftext|>", "é", "\xa0", "　", "漢字", "\x1c", "\x00", "🙂"]
 
 
 @pytest.fixture(scope="module")
