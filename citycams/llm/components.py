@@ -7,11 +7,24 @@ from pyspark.sql import functions as F
 
 from citycams.session import checkpoint_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared checkpoint folder, so that later work starts there."""
-    checkpoint_dir(frame.sparkSession)
-    return frame.checkpoint()
+
+def cut_lineage(frame: DataFrame, spent: bool = False) -> DataFrame:
+    """Write a frame to the shared checkpoint folder, so that later work starts there.
+
+    ``spent`` says that nothing else reads the frame: its shuffle files are freed at once.
+    """
+    spark = frame.sparkSession
+    checkpoint_dir(spark)
+    if not spent:
+        return frame.checkpoint()
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return frame.select("*").checkpoint()  # a new plan, which takes up the setting
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
