@@ -2,7 +2,8 @@
 
 List entries are dated.  An entry holds from its day until the next entry for the same
 host, so the dated entries become validity intervals.  Each capture is joined to the
-intervals of its host and parent hosts as of its fetch time.
+intervals of its host and parent hosts as of its fetch time.  An entry that
+lifts a block ends it and nothing more: blocks of parent hosts still hold.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ def judge_captures(
 ) -> DataFrame:
     """Add what the list said about each capture's host at its fetch time.
 
-    Adds ``host``, ``listed_host`` (the host itself or its nearest listed parent),
-    ``valid_from``, ``valid_until`` and ``blocked`` (false where no entry was active).
+    Adds ``host``, ``listed_host`` (the host itself or its nearest parent that was blocked
+    then, or else the nearest one with a lifted block), ``valid_from``, ``valid_until`` and
+    ``blocked`` (false where no block was active).
     All rows and the other columns stay; existing columns of these names are replaced.  A
     null or unreadable address and a null time match no entry.  Captures are joined once
     per host with the host's whole history, so a busy host does not multiply rows.
@@ -55,14 +57,14 @@ def judge_captures(
         .join(listed, "listed_host")
         .groupBy("host")
         .agg(
-            F.collect_list(F.struct("depth", "valid_from", "valid_until", "listed_host", "blocked")).alias("history")
+            F.collect_list(F.struct("blocked", "depth", "valid_from", "valid_until", "listed_host")).alias("history")
         )
     )
     active = F.filter(
         "history",
         lambda e: (e["valid_from"] <= time) & (e["valid_until"].isNull() | (time < e["valid_until"])),
     )
-    entry = F.array_max(active)  # the deepest host comes last in the order of structs
+    entry = F.array_max(active)  # a block before a lifted one, then the deepest host
     return (
         read.join(history, "host", "left")
         .withColumn("entry", entry)

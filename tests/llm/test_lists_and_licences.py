@@ -16,6 +16,9 @@ ENTRIES = [
     ("example.com", day(10), False),
     ("bad.example.com", day(7), True),
     ("late.org", day(20), True),
+    ("parent.net", day(2), True),
+    ("blog.parent.net", day(3), True),
+    ("blog.parent.net", day(6), False),
     ("both.org", day(3), False),
     ("both.org", day(3), True),
     (None, day(1), True),
@@ -32,6 +35,9 @@ def test_entries_hold_until_the_next_one(spark):
         ("example.com", day(10), None, False),
         ("bad.example.com", day(7), None, True),
         ("late.org", day(20), None, True),
+        ("parent.net", day(2), None, True),
+        ("blog.parent.net", day(3), day(6), True),
+        ("blog.parent.net", day(6), None, False),
         ("both.org", day(3), None, True),
     }
 
@@ -44,6 +50,8 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
         ("https://a.bad.example.com/", day(12), True, "bad.example.com"),
         ("https://a.bad.example.com/", day(6), True, "example.com"),
         ("https://notexample.com/", day(6), False, None),
+        ("https://blog.parent.net/", day(5), True, "blog.parent.net"),
+        ("https://blog.parent.net/", day(7), True, "parent.net"),  # lifted, but the parent is blocked
         ("https://late.org/", day(19), False, None),
         ("https://both.org./", day(19), True, "both.org"),
         ("no address", day(6), False, None),
