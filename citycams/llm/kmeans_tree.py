@@ -3,7 +3,8 @@
 A tree of centres is fitted on a bounded sample, and every vector is put into the leaf
 that it reaches by the nearest centre at each level.  A query visits leaves best bin
 first: a priority queue holds the branches passed by, nearest first.  The number of
-leaves to visit is widened on the sample until the wanted recall is reached.  Distances
+leaves to visit is widened on the sample until the wanted recall is reached, and a query
+goes on until its leaves hold enough vectors.  Distances
 to all vectors of the visited leaves are computed exactly; only those that can still be
 among the nearest, judging by the sample, leave a leaf.
 """
@@ -36,6 +37,7 @@ class CentreTree:
     children: list[np.ndarray] = field(default_factory=list)
     centres: list[np.ndarray] = field(default_factory=list)
     visits: int = 1
+    sizes: dict[int, int] = field(default_factory=dict)  # indexed vectors by leaf
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to."""
@@ -50,13 +52,15 @@ class CentreTree:
             waiting += [(int(child), rows[nearest == n]) for n, child in enumerate(self.children[node])]
         return leaves
 
-    def nearest_leaves(self, point: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves of a best-bin-first walk."""
-        waiting, leaves = [(0.0, 0)], []
-        while waiting and len(leaves) < count:
+    def nearest_leaves(self, point: np.ndarray, count: int, least: int = 0) -> list[int]:
+        """The first leaves of a best-bin-first walk: ``count``, and more until they hold
+        ``least`` indexed vectors."""
+        waiting, leaves, held = [(0.0, 0)], [], 0
+        while waiting and (len(leaves) < count or held < least):
             _, node = heapq.heappop(waiting)
             if not len(self.children[node]):
                 leaves.append(node)
+                held += self.sizes.get(node, 0)
                 continue
             gaps = squared_distances(point[None], self.centres[node])[0]
             for distance, child in zip(gaps.tolist(), self.children[node].tolist(), strict=True):
@@ -155,7 +159,7 @@ def nearest_vectors(
                 if len(batch):
                     points = matrix_of(batch.column("vector"))
                     if visits:
-                        leaves = [tree.nearest_leaves(point, tree.visits) for point in points]
+                        leaves = [tree.nearest_leaves(point, tree.visits, least) for point in points]
                         within = limits(batch.column("id").to_numpy(zero_copy_only=False), points, leaves)
                     else:
                         leaves = [[leaf] for leaf in tree.leaves_of(points).tolist()]
@@ -193,7 +197,11 @@ def nearest_vectors(
             names=schema.names,
         )
 
-    met = meetings(placed(indexed, visits=False), placed(asked, visits=True), ["leaf"])
+    members = placed(indexed, visits=False)
+    tree.sizes = dict(members.groupBy("leaf").count().collect())  # one row per leaf
+    # A query passes over the vectors of its own id.
+    least = neighbours + (members.groupBy("id").count().agg(F.max("count")).first()[0] or 0)
+    met = meetings(members, placed(asked, visits=True), ["leaf"])
     found = met.groupBy("leaf", "member_block", "visitor_block").applyInArrow(measure, schema)
     nearest = Window.partitionBy("query_id").orderBy("score", id_column)
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= neighbours)
