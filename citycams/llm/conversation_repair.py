@@ -188,10 +188,10 @@ def repair_conversations(
             F.coalesce(text_column, F.lit(" ")).alias("text"),
         ).alias("entry"),
     )
-    grouped = conversation.groupBy("id").agg(
-        (F.max("entry.turn") - F.min("entry.turn") + 1 - F.count_distinct("entry.turn")).alias("gaps"),
-        F.sort_array(F.collect_list("entry")).alias("entries"),
-    )
+    grouped = conversation.groupBy("id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    numbers = F.array_compact(F.array_distinct("entries.turn"))
+    gaps = F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers)
+    grouped = grouped.select("id", gaps.alias("gaps"), "entries")
     counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
     turn_type = T.ArrayType(T.StructType([T.StructField("role", T.StringType()), T.StructField("text", T.StringType())]))
     schema = T.StructType(

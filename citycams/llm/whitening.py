@@ -28,7 +28,8 @@ STEPS, OFFSET = 1024, 100_000
 #: Directions with less than this share of the largest deviation hold rounding errors only.
 NEGLIGIBLE = 1e-10
 
-Block = np.ndarray
+#: Bytes of vectors that one task handles in a pass.
+PARTITION_BYTES = 64 << 20
 
 
 def _is_finite(vector: str) -> Column:
@@ -49,25 +50,38 @@ def _packed(vectors: DataFrame) -> DataFrame:
                 rows = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype("<i8").tobytes()
                 yield pa.RecordBatch.from_arrays([ids, pa.array([rows], pa.binary())], names=schema.names)
 
-    # Rebalanced, because every later pass has a fixed cost per partition.
-    return cut_lineage(vectors.mapInArrow(run, schema).hint("rebalance"))
+    blocks = cut_lineage(vectors.mapInArrow(run, schema))
+    size = blocks.agg(F.sum(F.octet_length("rows"))).first()[0] or 0
+    # Every later pass has a fixed cost per partition, so small ones are put together.
+    parts = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-size // PARTITION_BYTES))
+    return blocks.coalesce(parts)
 
 
-def _total(blocks: DataFrame, width: int, part: Callable[[Block], np.ndarray], kind: str = "double") -> np.ndarray:
-    """The sum over all blocks of a list of numbers, whose length depends on the vectors only."""
+def _total(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: type = np.float64) -> np.ndarray:
+    """The sum of a list of numbers over all blocks.
+
+    Each partition sends one such list to the task that adds them up.
+    """
+
+    def added(function: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = None
+            for batch in batches:
+                for data in batch.column(0):
+                    numbers = function(data.as_buffer())
+                    held = numbers if held is None else held + numbers
+            if held is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([held.astype(kind).tobytes()], pa.binary())], names=["numbers"])
+
+        return run
+
+    parts = blocks.select("rows").mapInArrow(added(part), "numbers binary").repartition(1)
+    total = parts.mapInArrow(added(lambda data: np.frombuffer(data, kind)), "numbers binary").collect()[0]  # one row
+    return np.frombuffer(total.numbers, kind)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            for rows in batch.column(0):
-                numbers = part(np.frombuffer(rows.as_buffer(), "<i8").reshape(-1, width))
-                held = numbers if held is None else held + numbers
-        if held is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], names=["place", "number"])
 
-    parts = blocks.select("rows").mapInArrow(run, f"place long, number {kind}")
-    rows = parts.groupBy("place").agg(F.sum("number").alias("number")).toArrow().sort_by("place")
-    return rows.column("number").to_numpy()
+def _matrix(data: pa.Buffer, width: int) -> np.ndarray:
+    return np.frombuffer(data, "<i8").reshape(-1, width)
 
 
 def _orthogonal(vector: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -96,12 +110,12 @@ def principal_directions(blocks: DataFrame, mean: np.ndarray) -> tuple[np.ndarra
         direction = v - link * short[:, -1] if link else v
         ways = np.column_stack([short, direction])
 
-        def products(rows: Block, ways: np.ndarray = ways) -> np.ndarray:
-            centred = rows - mean
+        def products(data: pa.Buffer, ways: np.ndarray = ways) -> np.ndarray:
+            centred = _matrix(data, width) - mean
             values = centred @ ways
             return np.concatenate([values.T @ values[:, -1], centred.T @ values[:, -1], [np.sum(centred**2)]])
 
-        sums = _total(blocks, width, products)
+        sums = _total(blocks, products)
         overlaps, norm, image, squares = sums[:step], sums[step], sums[step + 1 : -1], float(sums[-1])
         direction = direction - short @ overlaps
         image = image - images @ overlaps
@@ -168,7 +182,7 @@ def whiten(
     if not width:
         return vectors.sparkSession.createDataFrame([], schema)
 
-    sums = _total(blocks, width, lambda rows: np.append(rows.sum(0), len(rows)), "long")
+    sums = _total(blocks, lambda data: np.append(_matrix(data, width).sum(0), len(data) // width // 8), np.int64)
     count, sums = int(sums[-1]), sums[:-1]
     mean = sums / count
     directions, values, squares = principal_directions(blocks, mean)
@@ -178,17 +192,17 @@ def whiten(
     scaled = directions[:, :kept] / (values[:kept] / np.sqrt(count))
     explained = values[:kept] ** 2 / squares
 
-    def covariances(rows: Block) -> np.ndarray:
-        results = (rows - mean) @ scaled
+    def covariances(data: pa.Buffer) -> np.ndarray:
+        results = (_matrix(data, width) - mean) @ scaled
         return (results.T @ results).ravel()
 
-    covariance = _total(blocks, width, covariances).reshape(kept, kept) / count
+    covariance = _total(blocks, covariances).reshape(kept, kept) / count
     error = float(np.abs(covariance - np.eye(kept)).max())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, rows in zip(*batch.columns, strict=True):
-                numbers = np.frombuffer(rows.as_buffer(), "<i8").reshape(-1, width)
+                numbers = _matrix(rows.as_buffer(), width)
                 results = (numbers - mean) @ scaled
                 gaps = count * numbers - sums
                 too_large = np.sum(gaps.astype(np.float64) ** 2, axis=1) >= 2.0**63
