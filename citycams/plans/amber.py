@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import SLASH_TIMESTAMP, parse_timestamp
 from citycams.functions.text import integer_text
-from citycams.plans.common import ALL_LOCATIONS, TableLoad, in_range, quarantine_rows, version
+from citycams.plans.common import TableLoad, in_range, location_code, quarantine_rows, version
 from citycams.schemas import AMBER_TIME_REJECTS
 from citycams.sources.landing import landed
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
-def _amber_lines(spark: SparkSession, root: str) -> DataFrame:
+def landed_amber_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Amber lines with the columns the jobs use."""
     return landed(spark, root, "amber_lines").select(
         "cam_type", "report_date", "source_file", "landed_at", "line_no", "location_code",
         "deployment_number", "vio_date", "amber_time", "amber_reject_code", "event_number",
@@ -44,7 +45,7 @@ def conform_amber(lines: DataFrame) -> DataFrame:
 
 def amber_conform(spark: SparkSession, root: str) -> DataFrame:
     """Every amber line with warehouse names and types (repeats kept)."""
-    return conform_amber(_amber_lines(spark, root)).drop("landed_at", "report_date")
+    return conform_amber(landed_amber_lines(spark, root)).drop("landed_at", "report_date")
 
 
 def amber_rows(lines: DataFrame) -> TableLoad:
@@ -68,10 +69,9 @@ def amber_rows(lines: DataFrame) -> TableLoad:
     )
 
 
-def amber_load(spark: SparkSession, root: str, files: list[str] | None = None) -> TableLoad:
-    """Amber rejects of all landed files, or of ``files``; others are not scanned."""
-    lines = _amber_lines(spark, root)
-    return amber_rows(lines if files is None else lines.where(F.col("source_file").isin(files)))
+def amber_load(spark: SparkSession, root: str) -> TableLoad:
+    """Amber rejects of all landed files."""
+    return amber_rows(landed_amber_lines(spark, root))
 
 
 def load_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -104,10 +104,10 @@ def failed_rules(rules: list[tuple[str, Column]]) -> Column:
 
 # ------------------------------------------------------------------ reports
 def report_amber_rejects(
-    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | None = None
+    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | str | None = None
 ) -> DataFrame:
     """Amber-time reject lines for a violation-day range and optional location."""
-    lines = _amber_lines(spark, root)
+    lines = landed_amber_lines(spark, root)
     out = lines.select(
         "source_file",
         "line_no",
@@ -119,8 +119,9 @@ def report_amber_rejects(
         "event_number",
     )
     out = out.where(F.col("vio_date").isNotNull() & in_range(F.to_date("vio_date"), s, e))
-    if location is not None and int(location) != ALL_LOCATIONS:
-        out = out.where(integer_text("location_code") == str(int(location)))
+    code = location_code(location)
+    if code is not None:
+        out = out.where(integer_text("location_code") == str(int(code)))
     return out
 
 
@@ -161,7 +162,7 @@ def approx_amber_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
 
 def approx_distinct_events(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct event numbers per month, re-landings counted once."""
-    lines = _amber_lines(spark, root).select(
+    lines = landed_amber_lines(spark, root).select(
         F.trunc(F.to_date(parse_timestamp("vio_date", SLASH_TIMESTAMP)), "MM").alias("month"), "event_number"
     )
     return (

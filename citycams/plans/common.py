@@ -50,13 +50,15 @@ class TableLoad:
     """Everything landed for one warehouse table.
 
     ``lines`` has the table's columns and ``version``, with several rows for a key
-    that landed more than once; ``rows`` is the current one of each.
+    that landed more than once; ``rows`` is the current one of each.  ``part`` is what a day
+    may be loaded by, such as the account; it must hold for ``lines`` and ``quarantine``.
     """
 
     spec: TableSpec
     lines: DataFrame
     quarantine: DataFrame
     shared: list[DataFrame] = field(default_factory=list)
+    part: Column | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -64,12 +66,17 @@ class TableLoad:
 
 
 def quarantine_rows(
-    df: DataFrame, feed: str, reason: Column, line_col: str = "line_no", day: Column | None = None
+    df: DataFrame,
+    feed: str,
+    reason: Column,
+    line_col: str = "line_no",
+    day: Column | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lines whose ``reason`` is not null, in the common quarantine layout.
 
     ``day`` is the report day the line belongs to, so a load of some days
-    quarantines only those days' lines.
+    quarantines only those days' lines.  ``keep`` names further columns.
     """
     return df.where(reason.isNotNull()).select(
         F.lit(feed).alias("feed"),
@@ -77,9 +84,19 @@ def quarantine_rows(
         F.col(line_col).cast("int").alias("line_no"),
         (day if day is not None else F.lit(None)).cast("date").alias("day"),
         reason.alias("reason"),
+        *keep,
     )
 
 
+def location_code(location: int | str | None) -> str | None:
+    """The code of a location filter, or None if it stands for all locations.
+
+    A filter is a code or ``'<code>,<label>'``, as the reports' location lists give it.
+    """
+    code = str(ALL_LOCATIONS if location is None else location).split(",")[0].strip()
+    return None if code == str(ALL_LOCATIONS) else code
+
+
 def in_range(c: Column, s: str | None, e: str | None) -> Column:
     """``c`` lies in the inclusive range; a missing bound does not filter."""
     cond = F.lit(True)

@@ -117,8 +117,9 @@ def financial_rows(
     return TableLoad(
         FINANCIAL,
         (typed.where(reason.isNull()) if complete else typed).select(*FINANCIAL.column_names, version()),
-        quarantine_rows(typed, "ledger_lines", reason, day=F.col("ledger_posting_date")),
+        quarantine_rows(typed, "ledger_lines", reason, day=F.col("ledger_posting_date"), keep=("legacy_account_no",)),
         [typed],
+        account_key(),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from citycams.functions.dates import REPORT_DATE, SLASH_TIMESTAMP, parse_date, parse_timestamp
 from citycams.functions.text import leading_location_id, trim_ws, whole_number
-from citycams.plans.common import ALL_LOCATIONS, TableLoad, in_range, quarantine_rows, version
+from citycams.plans.common import TableLoad, in_range, location_code, quarantine_rows, version
 from citycams.schemas import SIGNAL_REPORTS
 from citycams.sources.landing import landed
 from citycams.sources.signal_reports import body_lines, by_header, long_format, report_lines
@@ -33,10 +33,9 @@ def _body(spark: SparkSession, root: str, report: str, cam_type: str | None = No
     return body_lines(lines)
 
 
-def _location_filter(df: DataFrame, location: int | None, col: str = "location") -> DataFrame:
-    if location is None or int(location) == ALL_LOCATIONS:
-        return df
-    return df.where(leading_location_id(col) == int(location))
+def _location_filter(df: DataFrame, location: int | str | None, col: str = "location") -> DataFrame:
+    code = location_code(location)
+    return df if code is None else df.where(leading_location_id(col) == int(code))
 
 
 def _date_filter(df: DataFrame, c: Column, s: str | None, e: str | None) -> DataFrame:
@@ -101,7 +100,7 @@ def report_approval_queue(
     cam_type: str | None = "all",
     s: str | None = None,
     e: str | None = None,
-    location: int | None = None,
+    location: int | str | None = None,
 ) -> DataFrame:
     """Approvals by review queue for a review-date range and optional location."""
     out = _body(spark, root, "approval_by_queue", cam_type).select(
@@ -118,7 +117,7 @@ def report_approval_queue(
 
 
 def report_expired(
-    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | None = None
+    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | str | None = None
 ) -> DataFrame:
     """Red-light expired events per location summed over report days ``s``..``e``."""
     body = _body(spark, root, "expired_by_location", "RL").where(in_range(F.col("report_date"), s, e))
@@ -177,7 +176,7 @@ def report_self_test(spark: SparkSession, root: str, s: str | None = None, e: st
 
 
 def report_turn_type(
-    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | None = None
+    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | str | None = None
 ) -> DataFrame:
     """Red-light straight-through versus right-turn violations per line."""
     out = _body(spark, root, "straight_vs_right_turn", "RL").select(
@@ -236,7 +235,7 @@ def report_client_summary(
     s: str | None = None,
     e: str | None = None,
     cam_type: str = "all",
-    location: int | None = None,
+    location: int | str | None = None,
 ) -> DataFrame:
     """Client-summary lines stamped with their snapshot day.
 

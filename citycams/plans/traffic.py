@@ -16,7 +16,7 @@ from citycams.functions.text import trim_ws, whole_number
 from citycams.operators.dedup import distinct_lines
 from citycams.operators.reshape import day_cells
 from citycams.operators.rollups import activity_span
-from citycams.plans.common import ALL_LOCATIONS, LoadResult, TableLoad, in_range, quarantine_rows, version
+from citycams.plans.common import LoadResult, TableLoad, in_range, location_code, quarantine_rows, version
 from citycams.plans.violations import issued_by_day, load_violations, violation_load
 from citycams.schemas import TRAFFIC_COUNTS
 from citycams.sources.landing import landed
@@ -220,7 +220,7 @@ def union_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_traffic_by_location(
-    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: str | None = None
+    spark: SparkSession, root: str, s: str | None = None, e: str | None = None, location: int | str | None = None
 ) -> DataFrame:
     """Red-light vehicle passes per line for a day range and optional location."""
     lines = distinct_lines(_signal_traffic(spark, root).where(F.col("cam_type") == "RL"))
@@ -231,8 +231,9 @@ def report_traffic_by_location(
         parse_date("ddate", REPORT_DATE, SLASH_DATE).alias("ddate"),
         whole_number("veh_pass", "int").alias("veh_pass"),
     ).where(F.col("ddate").isNotNull() & in_range(F.col("ddate"), s, e))
-    if location is not None and int(location) != ALL_LOCATIONS:
-        out = out.where(trim_ws("i_location_code") == location)
+    code = location_code(location)
+    if code is not None:
+        out = out.where(trim_ws("i_location_code") == code)
     return out
 
 

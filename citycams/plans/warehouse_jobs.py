@@ -15,16 +15,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citycams.functions.dates import SLASH_DATE, parse_date
-from citycams.functions.text import trim_ws
 from citycams.operators.rollups import activity_span
-from citycams.plans.amber import amber_conform, amber_load, conformance_rules, failed_rules
+from citycams.plans.amber import (
+    amber_conform,
+    amber_load,
+    amber_rows,
+    conformance_rules,
+    failed_rules,
+    landed_amber_lines,
+)
 from citycams.plans.cameras import camera_dimension, speed_camera_list
 from citycams.plans.ledger import by_program, financial_load
 from citycams.plans.common import TableLoad
 from citycams.plans.officers import rejection_load, rejection_rows
 from citycams.plans.reports import signal_report_values
-from citycams.plans.traffic import traffic_load, traffic_rows
+from citycams.plans.traffic import camera_activity_span, traffic_load, traffic_rows
 from citycams.plans.violations import (
     conform_client_summary,
     landed_client_summary,
@@ -47,28 +52,6 @@ from citycams.session import run_path
 from citycams.sinks.warehouse import Warehouse
 from citycams.sources.landing import landed
 
-#: A load of no more new files than this names them in its scan, which skips all others.
-NAMED_FILES = 500
-
-
-def landed_span(spark: SparkSession, root: str) -> tuple[str, str]:
-    """First and last report day found in the landed tables (one-row result)."""
-    days = [
-        landed(spark, root, t).select(F.col("report_date").alias("d"))
-        for t in ("lane_lines", "client_summary_lines", "signal_traffic_lines", "amber_lines", "review_lines")
-    ]
-    books = landed(spark, root, "workbook_rows")
-    days += [books.select(F.col("range_start").alias("d")), books.select(F.col("range_end").alias("d"))]
-    days.append(
-        landed(spark, root, "ledger_lines").select(parse_date(trim_ws("ledger_posting_date"), SLASH_DATE).alias("d"))
-    )
-    alldays = days[0]
-    for d in days[1:]:
-        alldays = alldays.unionByName(d)
-    row = alldays.agg(F.min("d").alias("s"), F.max("d").alias("e")).first()
-    return str(row["s"]), str(row["e"])
-
-
 class WarehouseLoader:
     """Runs the loads of one landing folder into one warehouse.
 
@@ -82,18 +65,10 @@ class WarehouseLoader:
         self.wh = warehouse
         self.check = check
 
-    def _span(self, s: str | None, e: str | None) -> tuple[str, str]:
-        if s is None or e is None:
-            ls, le = landed_span(self.spark, self.root)
-            s, e = s or ls, e or le
-        return s, e
-
     def load_traffic_counts(self, s=None, e=None, force=False) -> None:
-        s, e = self._span(s, e)
         self.wh.load_days(traffic_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
     def load_violations(self, s=None, e=None, force=False) -> None:
-        s, e = self._span(s, e)
         self.wh.seed_categories()
         self.wh.load_days(violation_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
@@ -101,24 +76,22 @@ class WarehouseLoader:
         """Load the ledger lines of all camera programmes, or of OH, RL or SC alone.
 
         The financial key has no line number, so lines of one journal entry and account
-        replace each other; ``collapsed_keys`` of the warehouse lists such keys.
+        replace each other; ``collapsed_keys`` of the warehouse lists such keys.  Days count
+        as loaded per account, so programmes can be loaded in any order.
         """
-        s, e = self._span(s, e)
         load = financial_load(self.spark, self.root, program, complete=self.check)
-        self.wh.load_days(load, "ledger_posting_date", s, e, force or program is not None, self.check)
+        self.wh.load_days(load, "ledger_posting_date", s, e, force, self.check)
 
     def load_amber_rejects(self, s=None, e=None, force=False) -> None:
         """Load amber events from files that were not loaded yet, whatever their days."""
-        files = landed(self.spark, self.root, "amber_lines").select("source_file").distinct()
+        lines = landed_amber_lines(self.spark, self.root)
         if not force:
-            files = files.join(self.wh.load_log(AMBER_TIME_REJECTS.name), "source_file", "left_anti")
-        names = [row.source_file for row in files.limit(NAMED_FILES + 1).collect()]
-        if names:
-            load = amber_load(self.spark, self.root, names if len(names) <= NAMED_FILES else None)
-            self.wh.load_files(load, self.check)
+            known = self.wh.load_log(AMBER_TIME_REJECTS.name).select("source_file")
+            lines = lines.join(known, "source_file", "left_anti")
+        if not lines.isEmpty():
+            self.wh.load_files(amber_rows(lines), self.check)
 
     def load_rejections(self, s=None, e=None, force=False) -> None:
-        s, e = self._span(s, e)
         self.wh.load_days(rejection_load(self.spark, self.root, s, e), "date", s, e, force, self.check)
 
     def load_cam_locations(self, strict: bool = False) -> DataFrame:
@@ -145,7 +118,6 @@ class WarehouseLoader:
         The fact loads write disjoint folders, so they are submitted together as
         concurrent Spark jobs; the camera build needs their output and runs after them.
         """
-        s, e = self._span(s, e)
         loads = [
             self.load_traffic_counts,
             self.load_violations,
@@ -218,10 +190,7 @@ def load_program_financials(spark: SparkSession, root: str, cam_type: str | None
 def load_signal_reports(spark: SparkSession, root: str) -> DataFrame:
     """Load the signal feed's other reports into a new warehouse, one value per row."""
     warehouse = Warehouse(spark, run_path(spark, "warehouse"))
-    load = signal_report_values(spark, root)
-    days = load.lines.agg(F.min("report_date").alias("s"), F.max("report_date").alias("e")).first()
-    if days.s is not None:
-        warehouse.load_days(load, "report_date", str(days.s), str(days.e))
+    warehouse.load_days(signal_report_values(spark, root), "report_date")
     return warehouse.read(SIGNAL_REPORTS)
 
 
@@ -233,16 +202,15 @@ def _built_cameras(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame
     """
     warehouse = Warehouse(spark, run_path(spark, "warehouse"))
     described = F.coalesce("locationdescription", F.lit(""))
+    # One row per code of the facts, which are read only once.
+    spans = camera_activity_span(spark, root).checkpoint()
     warehouse.replace_dimension(
-        CAM_LOCATIONS, camera_dimension(spark, root).withColumn("locationdescription", described)
-    )
-    used = violation_load(spark, root).lines.select("location_code").unionByName(
-        traffic_load(spark, root).lines.select("location_code")
+        CAM_LOCATIONS, camera_dimension(spark, root, spans).withColumn("locationdescription", described)
     )
     listed = speed_camera_list(spark, root).select("location_code", F.lit(True).alias("listed"))
     missing = (
-        used.where("location_code is not null")
-        .distinct()
+        spans.select("location_code")
+        .where("location_code is not null")
         .join(warehouse.read(CAM_LOCATIONS), "location_code", "left_anti")
         .join(listed, "location_code", "left")
         .select("location_code", F.coalesce("listed", F.lit(False)).alias("listed"))
@@ -394,8 +362,7 @@ def keyed_upsert(
 
     The existing table holds the lines of March and April that had landed by
     ``landed_before``; every other line is the later batch.  The batch
-    replaces rows by key, only its partitions are rewritten, and nothing is
-    deleted.
+    replaces rows by key; stored files are neither rewritten nor deleted.
     """
     in_target = (
         (F.col("report_date") >= F.lit("2023-03-01").cast("date"))
@@ -444,15 +411,15 @@ def warehouse_export_sql(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines each load leaves out, per target table, feed and reason.
 
-    A daily data-quality report: how many lines the violation, traffic,
-    amber and reject-reason loads would quarantine, and on how many report
-    days they occur.
+    A daily data-quality report: how many lines each fact load would quarantine,
+    and on how many report days they occur.
     """
     parts = [
         ("violations", violation_load(spark, root).quarantine),
         ("traffic_counts", traffic_load(spark, root).quarantine),
         ("amber_time_rejects", amber_load(spark, root).quarantine),
         ("rejections", rejection_load(spark, root).quarantine),
+        ("financial", financial_load(spark, root).quarantine),
     ]
     allq = None
     for table, q in parts:

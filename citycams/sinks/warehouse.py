@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycams.fs import exists
-from citycams.operators.checks import foreign_key_failures, missing_days
+from citycams.operators.checks import foreign_key_failures
 from citycams.operators.dedup import latest_per_key
-from citycams.plans.common import TableLoad
+from citycams.plans.common import TableLoad, in_range
 from citycams.schemas import (
     AMBER_TIME_REJECTS,
     TRAFFIC_COUNTS,
@@ -38,7 +38,7 @@ VERSION_DDL = (
     "struct<forced: bigint, priority: int, landed_at: timestamp_ntz, source_file: string, line_no: int, revision: bigint>"
 )
 QUARANTINE_DDL = "table_name string, source string, reasons array<string>, row string, lines bigint"
-LOG_DDL = "table_name string, day date, source_file string, loaded_at timestamp_ntz"
+LOG_DDL = "table_name string, day date, source_file string, part string, loaded_at timestamp_ntz"
 
 
 def rule_failures(spec: TableSpec) -> Column:
@@ -142,43 +142,48 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(f"_quarantine/table_name={table}"))
 
     # ------------------------------------------------------------ loads
-    def days_to_load(self, table: str, s: str, e: str, force: bool) -> DataFrame:
-        """Days of ``s``..``e`` of which nothing was loaded yet (all when forced)."""
-        return missing_days(self.spark, self.load_log(table), "day", s, e, force)
-
     def load_days(
         self,
         load: TableLoad,
         day: str,
-        s: str,
-        e: str,
+        s: str | None = None,
+        e: str | None = None,
         force: bool = False,
         check: bool = True,
         at: dt.datetime | None = None,
     ) -> None:
-        """Load the days of ``s``..``e`` that have no rows yet.
+        """Load the days of ``s``..``e`` (default all) that have no rows yet; all when forced.
 
         ``day`` names the table's day column.  A day counts as loaded once rows of it are
-        stored, so days that landed late are picked up by the next load.  ``at`` is the
-        load time to log, by default now.
+        stored, so days that landed late are picked up by the next load.  If ``load`` has
+        parts, such as accounts, this holds for each part of a day.  ``at`` is the load time
+        to log, by default now.
         """
-        days = self.days_to_load(load.spec.name, s, e, force)
-        # Bounded by the length of the range.
-        wanted = F.broadcast(days.withColumnRenamed("day", "load_day"))
-        chosen = load.lines.join(wanted, F.col(day) == F.col("load_day"), "left_semi")
+        part = F.lit(None).cast("string") if load.part is None else load.part
+        # Bounded by the calendar and the number of parts.
+        done = F.broadcast(
+            self.load_log(load.spec.name).select(F.col("day").alias("done_day"), F.col("part").alias("done_part")).distinct()
+        )
+
+        def new(rows: DataFrame, column: str) -> DataFrame:
+            dated = rows.where(F.col(column).isNotNull() & in_range(F.to_date(column), s, e))
+            if force:
+                return dated
+            return dated.join(
+                done, (F.to_date(column) == F.col("done_day")) & part.eqNullSafe(F.col("done_part")), "left_anti"
+            )
+
+        chosen = new(load.lines, day)
         if not check:  # undated lines belong to no day
             chosen = chosen.unionByName(load.lines.where(F.col(day).isNull()))
-        left_out = load.quarantine.where("day is null").unionByName(
-            load.quarantine.join(wanted, F.col("day") == F.col("load_day"), "left_semi")
-        )
-        unit = [F.to_date(day).alias("day"), F.lit(None).alias("source_file")]
+        left_out = load.quarantine.where("day is null").unionByName(new(load.quarantine, "day"))
+        unit = [F.to_date(day).alias("day"), F.lit(None).alias("source_file"), part.alias("part")]
         self._load(load, chosen, left_out, unit, check, at)
 
     def load_files(self, load: TableLoad, check: bool = True) -> None:
         """Load all lines of ``load``, which come from files that were not loaded yet."""
-        self._load(
-            load, load.lines, load.quarantine, [F.lit(None).alias("day"), F.col("version.source_file")], check
-        )
+        unit = [F.lit(None).alias("day"), F.col("version.source_file"), F.lit(None).alias("part")]
+        self._load(load, load.lines, load.quarantine, unit, check)
 
     def _load(
         self,
@@ -207,6 +212,7 @@ class Warehouse:
             log = units.select(
                 F.col("day").cast("date"),
                 F.col("source_file").cast("string"),
+                F.col("part").cast("string"),
                 F.lit(at or dt.datetime.now()).cast("timestamp_ntz").alias("loaded_at"),
             )
             log.write.mode("append").parquet(self.path(f"_load_log/table_name={spec.name}"))

@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+import pytest
+
 from citycams.plans import amber, reports, reviews, traffic
 
 S, E = "2023-04-01", "2023-04-30"
@@ -60,6 +62,27 @@ def test_report_amber_rejects_filters(spark, sf001):
     assert got == expected and expected
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        amber.report_amber_rejects,
+        reports.report_approval_queue,
+        reports.report_client_summary,
+        reports.report_expired,
+        reports.report_turn_type,
+        traffic.report_traffic_by_location,
+    ],
+)
+def test_locations_may_carry_their_label(spark, sf001, report):
+    def found(location=None):
+        return sorted(map(str, report(spark, sf001, location=location).collect()))
+
+    everything, one = found(), found(1207)
+    assert found("999,All Locations") == everything
+    assert found("1207,Some Street, north side") == one
+    assert 0 < len(one) < len(everything)
+
+
 def test_approval_rollup_range_selects_review_days(spark, sf001):
     got = reviews.approval_rollup(spark, sf001, "OH", S, E).collect()
     lines = spark.read.parquet(f"{sf001}/review_lines.parquet").collect()

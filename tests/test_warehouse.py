@@ -16,6 +16,7 @@ from citycams.plans import violations as V
 from citycams.plans import warehouse_jobs as J
 from citycams.plans.amber import load_amber_rejects
 from citycams.plans.ledger import financial_load, load_financials
+from citycams.plans.traffic import load_traffic_counts
 from citycams.plans.warehouse_jobs import WarehouseLoader, keyed_upsert
 from citycams.schemas import AMBER_TIME_REJECTS, FINANCIAL, TRAFFIC_COUNTS, VIOLATIONS
 from citycams.sinks.warehouse import Warehouse, split_conforming
@@ -43,7 +44,7 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark):
     assert once == [(D(2023, 3, 1), "1", 1, "a", 5), (D(2023, 3, 2), "1", 1, "a", 60), (D(2023, 3, 2), "2", 5, "b", 1)]
 
 
-def test_upsert_rewrites_only_touched_partitions(spark):
+def test_upsert_leaves_stored_files_alone(spark):
     root = tempfile.mkdtemp(prefix="wh-")
     wh = Warehouse(spark, root)
     wh.upsert(VIOLATIONS, vio(spark, [(D(2023, 3, 1), "1", 1, "a", 5), (D(2023, 3, 2), "1", 1, "a", 6)]))
@@ -133,6 +134,29 @@ def test_one_programme_or_all_give_the_same_financial_table(spark, sf0001):
         WarehouseLoader(spark, sf0001, apart).load_financials(program="XX")
 
 
+@pytest.mark.parametrize("order", [("OH", None), ("SC", "RL", None), (None, "SC"), ("RL", "SC", "OH")])
+def test_programmes_load_in_any_order_without_force(spark, sf001, order):
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loader = WarehouseLoader(spark, sf001, warehouse)
+    for program in order:
+        loader.load_financials(program=program)
+    expected = rows_of(financial_load(spark, sf001, complete=True).rows)
+    assert rows_of(warehouse.read(FINANCIAL)) == expected
+    stored, left_out = warehouse.versions(FINANCIAL).count(), warehouse.quarantine().count()
+    loader.load_financials(program=order[0])
+    loader.load_financials()
+    assert (warehouse.versions(FINANCIAL).count(), warehouse.quarantine().count()) == (stored, left_out)
+
+
+def test_a_load_without_a_range_reads_only_its_own_tables(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="landing-")
+    for table in ("workbook_rows", "signal_traffic_lines"):
+        os.symlink(f"{sf0001}/{table}.parquet", f"{root}/{table}.parquet")
+    warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    WarehouseLoader(spark, root, warehouse, check=False).load_traffic_counts()
+    assert rows_of(warehouse.read(TRAFFIC_COUNTS)) == rows_of(load_traffic_counts(spark, sf0001))
+
+
 def test_a_second_refresh_changes_no_number(spark, odd):
     warehouse = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     first = {r.table_name: (r.rows, r.quarantined) for r in WarehouseLoader(spark, odd, warehouse).refresh().collect()}
