@@ -84,6 +84,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "location_lookup": cameras.location_lookup,
     "standardize_address": cameras.standardize_address,
     "geocode_join": cameras.geocode_join,
+    "address_match": cameras.address_match,
+    "address_as_of": traffic.address_as_of,
+    "deployment_clashes": cameras.deployment_clashes,
     "signal_camera_rows": cameras.signal_camera_rows,
     "speed_camera_rows": cameras.speed_camera_rows,
     "load_cam_locations": warehouse_jobs.store_cameras,

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from citycams.functions.address import standardize_address as _standardize
 from citycams.functions.dates import REPORT_DATE, parse_date
-from citycams.functions.text import blank_to_null, split_location_label, whole_number
+from citycams.functions.text import blank_to_null, split_location_label, trim_ws, whole_number
 from citycams.operators.checks import foreign_key_failures, orphans
 from citycams.operators.dedup import latest_per_key
-from citycams.operators.geocode import geocode
+from citycams.operators.geocode import DEFAULT_CITY_SUFFIX, DEFAULT_MIN_SCORE, best_candidates, geocode
+from citycams.operators.similar_text import most_similar
 from citycams.plans.amber import load_amber_rejects
 from citycams.plans.traffic import camera_activity_span, load_traffic_counts, traffic_load
 from citycams.plans.violations import load_violations, violation_load
@@ -131,6 +132,45 @@ def deployment_officer_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def clashing_deployments(deployments: DataFrame) -> DataFrame:
+    """Pairs of deployments that place one officer at two locations at once.
+
+    ``a`` starts first, then ends first, then has the smaller location.  Periods that only
+    touch do not clash, nor do those that end at or before their start.  Each deployment
+    meets the later ones of its officer by the days that it covers.
+    """
+    named = (trim_ws("officer") != "") & (trim_ws("location") != "")
+    periods = (
+        deployments.where(named & (F.col("end_time") > F.col("start_time")))
+        .select("officer", "location", "start_time", "end_time")
+        .distinct()
+    )
+    order = ("start_time", "end_time", "location")
+    days = F.sequence(F.to_date("start_time"), F.to_date("end_time"))
+    first = periods.select("officer", F.struct(*order).alias("a"), F.explode(days).alias("day"))
+    second = periods.select("officer", F.struct(*order).alias("b"), F.to_date("start_time").alias("day"))
+    pairs = first.join(second, ["officer", "day"]).where(
+        (F.col("a") < F.col("b"))
+        & (F.col("a.location") != F.col("b.location"))
+        & (F.col("b.start_time") < F.col("a.end_time"))
+    )
+    return pairs.select(
+        "officer",
+        *[
+            F.col(f"{side}.{column}").alias(f"{name}_{side}")
+            for side in "ab"
+            for column, name in (("location", "location"), ("start_time", "start"), ("end_time", "end"))
+        ],
+        F.col("b.start_time").alias("overlap_start"),
+        F.least("a.end_time", "b.end_time").alias("overlap_end"),
+    )
+
+
+def deployment_clashes(spark: SparkSession, root: str) -> DataFrame:
+    """Officers recorded at two places at once in the camera deployments."""
+    return clashing_deployments(deployment_extract(spark, root))
+
+
 # ------------------------------------------------------- report definitions
 def report_parameter_scan(spark: SparkSession, root: str) -> DataFrame:
     """Parameters of every valid report definition, one row per position."""
@@ -192,6 +232,23 @@ def geocode_join(spark: SparkSession, root: str) -> DataFrame:
     return geocode(camera_addresses(spark, root), _geocoder(spark, root))
 
 
+def address_match(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
+    """A suggested place for each camera address that the geocoder could not place.
+
+    The suggestion is the most similar address that the geocoder did place, compared by
+    sequences of three letters.  All values are null if none is similar enough.
+    """
+    answers = _geocoder(spark, root)
+    city = F.lit(DEFAULT_CITY_SUFFIX)
+    street = F.expr(f"left(query, length(query) - {len(DEFAULT_CITY_SUFFIX)})").alias("text")
+    placed = best_candidates(answers).where((F.col("score") > DEFAULT_MIN_SCORE) & F.endswith("query", city))
+    placed = placed.select(F.col("query").alias("matched_query"), F.col("y").alias("lat"), F.col("x").alias("long"), street)
+    lost = geocode(camera_addresses(spark, root), answers).where("lat is null or long is null").select("address", street)
+    best = most_similar(lost, placed, min_similarity)
+    found = best.join(placed.withColumnRenamed("text", "matched"), "matched")
+    return lost.join(found, "text", "left").select("address", "matched_query", "similarity", "lat", "long")
+
+
 # ------------------------------------------------------------ camera rows
 def _with_span(cams: DataFrame, spans: DataFrame) -> DataFrame:
     return cams.join(spans, "location_code", "left")

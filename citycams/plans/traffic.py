@@ -17,9 +17,16 @@ from citycams.operators.dedup import distinct_lines
 from citycams.operators.reshape import day_cells
 from citycams.operators.rollups import activity_span
 from citycams.plans.common import LoadResult, TableLoad, in_range, location_code, quarantine_rows, version
-from citycams.plans.violations import issued_by_day, load_violations, violation_load
+from citycams.plans.violations import (
+    issued_by_day,
+    landed_client_summary,
+    landed_lane_lines,
+    load_violations,
+    violation_load,
+)
 from citycams.schemas import TRAFFIC_COUNTS
 from citycams.sources.landing import landed
+from citycams.sources.lane_report import FIELDS_PER_LINE, lane_fields
 from citycams.sources.workbooks import TRAFFIC_FIRST_ROW, TRAFFIC_REPORT, cell, sheet_rows
 
 SPEED_PRIORITY = 1
@@ -237,6 +244,55 @@ def report_traffic_by_location(
     return out
 
 
+# ---------------------------------------------------------------- addresses
+def reported_addresses(lanes: DataFrame, clients: DataFrame) -> DataFrame:
+    """The address that was reported for each location code and day, by either feed.
+
+    Of several on one day, the one that landed last counts, then the greater file name,
+    then the first line.
+    """
+    separated = F.regexp_extract("locations", r"(?s)^([0-9]+) - (.*)$", 1)
+    signal = clients.where(separated != "").select(
+        F.regexp_replace(separated, "^0+(?=.)", "").alias("location_code"),
+        trim_ws(F.regexp_extract("locations", r"(?s)^([0-9]+) - (.*)$", 2)).alias("address"),
+        "report_date", "landed_at", "source_file", "line_no",
+    )
+    fields = F.col("fields")
+    speed = lane_fields(lanes).where(F.col("n_fields") >= FIELDS_PER_LINE).select(
+        trim_ws(F.get(fields, 0)).alias("location_code"),
+        trim_ws(F.get(fields, 1)).alias("address"),
+        "report_date", "landed_at", "source_file", "line_no",
+    )
+    order = F.struct("landed_at", "source_file", -F.col("line_no"))
+    return (
+        speed.unionByName(signal)
+        .where((F.col("location_code") != "") & (F.col("address") != ""))
+        .groupBy("location_code", F.col("report_date").alias("date"))
+        .agg(F.max_by("address", order).alias("address"))
+    )
+
+
+def with_address_as_of(counts: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each count with the address last reported on or before its day, and that day.
+
+    Both inputs have one row per ``location_code`` and ``date``, so a camera's window holds
+    two rows per day at most, however many lines were reported.
+    """
+    reported = addresses.select(
+        "location_code", "date", F.struct("address", F.col("date").alias("reported_on")).alias("report")
+    )
+    both = counts.withColumn("counted", F.lit(True)).join(reported, ["location_code", "date"], "full")
+    until = Window.partitionBy("location_code").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    dated = both.withColumn("report", F.last("report", ignorenulls=True).over(until)).where("counted")
+    return dated.select(*counts.columns, "report.address", "report.reported_on")
+
+
+def address_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each daily traffic count with the address that its camera had on that day."""
+    addresses = reported_addresses(landed_lane_lines(spark, root), landed_client_summary(spark, root))
+    return with_address_as_of(load_traffic_counts(spark, root), addresses)
+
+
 # ---------------------------------------------------------------- analytics
 def camera_activity_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last active day per camera (traffic first, else violations).
