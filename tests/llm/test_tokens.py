@@ -52,6 +52,17 @@ def test_every_character_is_encoded_like_the_library():
         assert np.frombuffer(own, "<u4").tolist() == right.ids == fast.tolist()
 
 
+@pytest.mark.parametrize("blank", [" ", "\t", "\n", "\xa0", "a", "!"])
+def test_very_long_runs_are_encoded_like_the_library(spark, blank):
+    path = vocabulary_path()
+    run = blank * 3_000_000
+    texts = [run, f"one{run}two", f"one{run}<|endoftext|>", f"{blank * 99_999}x{blank * 100_000} y"]
+    library = [e.ids for e in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    assert [token_encoder(path)(text).tolist() for text in texts] == library
+    pieces = power_of_two_pieces(spark.createDataFrame([(1, texts[1])], "doc_id long, text string"))
+    assert {r.doc_tokens for r in pieces.select("doc_tokens").distinct().collect()} == {len(library[1]) + 1}
+
+
 def test_broken_characters_decode_like_the_library(expected):
     tokenizer, own = Tokenizer.from_file(vocabulary_path()), encoder(vocabulary_path())
     for ids in expected:
