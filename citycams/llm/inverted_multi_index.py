@@ -138,8 +138,9 @@ def similar_vectors(
 def _cell_links(classes: DataFrame, similarity: float, recall: float) -> DataFrame:
     """``id``, ``links`` and ``root`` of what is linked inside each cell.
 
-    ``links`` counts the linked vectors that a visitor of the cell finds there; ``root``
-    is a node of the same component.
+    ``links`` counts the linked vectors that a visitor of the cell finds there.  A member of
+    the cell counts a visitor only if it does not visit that one's cell itself, so both ends
+    count each found pair once.  ``root`` is a node of the same component.
     """
     kind = classes.schema["id"].dataType
     schema = T.StructType(
@@ -160,8 +161,8 @@ def _cell_links(classes: DataFrame, similarity: float, recall: float) -> DataFra
     with_cells = T.StructType([*classes.schema.fields, T.StructField("cells", T.ArrayType(T.LongType()))])
     searched = cut_lineage(classes.mapInArrow(visit, with_cells))
     columns = ["label", "id", "copies", "vector"]
-    members = searched.select(F.col("cells")[0].alias("cell"), *columns)
-    visitors = searched.select(F.explode("cells").alias("cell"), *columns)
+    members = searched.select(F.col("cells")[0].alias("cell"), *columns, "cells")
+    visitors = searched.select(F.explode("cells").alias("cell"), *columns, F.slice("cells", 1, 1).alias("cells"))
 
     def compare(group: pa.Table) -> pa.Table:
         visits = group.column("visits").to_numpy()
@@ -174,6 +175,9 @@ def _cell_links(classes: DataFrame, similarity: float, recall: float) -> DataFra
         linked &= id_values[here][:, None] != id_values[there]
         counts = np.zeros(len(ids), np.int64)
         counts[here] = linked @ copies[there]
+        cells = group.column("cells").combine_chunks()
+        homes = cells.take(pa.array(here)).flatten().to_numpy()
+        counts[there] = (linked & ~_visited(cells.take(pa.array(there)), homes)).T @ copies[here]
         roots = _roots(linked)
         root_rows = np.empty(len(ids), np.int64)
         root_rows[here], root_rows[there] = there[roots[0]], there[roots[1]]
@@ -188,6 +192,19 @@ def _cell_links(classes: DataFrame, similarity: float, recall: float) -> DataFra
     return met.groupBy("label", "cell", "member_block", "visitor_block").applyInArrow(compare, schema)
 
 
+def _visited(cells: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """For each home cell and each list of visited cells, whether the list holds the home."""
+    known, codes = np.unique(homes, return_inverse=True)
+    places = cells.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+    at = np.minimum(np.searchsorted(known, places), max(len(known) - 1, 0))
+    met = np.zeros((len(known), len(cells)), bool)
+    if len(known):
+        same = known[at] == places
+        met[at[same], rows[same]] = True
+    return met[codes]
+
+
 def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row and column of a link matrix, the first column of its component."""
     columns = np.arange(linked.shape[1])

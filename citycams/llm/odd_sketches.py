@@ -178,8 +178,9 @@ def without_near_duplicates(
     groups = near_duplicates(documents, id_column, text_column, shingle_words, percent)
     dropped = groups.where("not kept").select(id_column).distinct()
     kept = documents.join(dropped.hint("shuffle_hash"), id_column, "left_anti")
-    copies = Window.partitionBy(id_column, F.xxhash64(text_column)).orderBy(F.lit(0))
-    return kept.withColumn("copy_number", F.row_number().over(copies)).where("copy_number = 1").drop("copy_number")
+    whole = kept.select(F.struct(*documents.columns).alias("document"))  # apart from the number added here
+    copies = Window.partitionBy(f"document.{id_column}", F.xxhash64(f"document.{text_column}")).orderBy(F.lit(0))
+    return whole.withColumn("number", F.row_number().over(copies)).where("number = 1").select("document.*")
 
 
 def _clusters(classes: DataFrame) -> DataFrame:

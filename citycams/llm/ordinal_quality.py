@@ -213,8 +213,9 @@ def good_documents(documents: DataFrame, ratings: DataFrame) -> DataFrame:
     ``ratings`` has the columns of ``graded_labels``; all columns of documents stay.
     """
     model = fit_on_ratings(documents, ratings, levels=3)
-    scored = with_quality(documents, model, wanted_grade=2)
-    return scored.where(F.col("wanted_probability") >= SELECTED_FROM).select(documents.columns)
+    whole = documents.select(F.struct(*documents.columns).alias("whole"), "text")  # apart from the scores added here
+    scored = with_quality(whole, model, wanted_grade=2)
+    return scored.where(F.col("wanted_probability") >= SELECTED_FROM).select("whole.*")
 
 
 def graded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Write token sequences to binary shards in training order, and read them back.
 
-A keyed Feistel permutation gives every sequence a slot in a random order that the same
-key always repeats.  The range of slots is divided evenly among shards; each shard is
+A keyed Feistel permutation gives every sequence a slot in a random order.  The slot follows
+from the document's id and the place in the document, so the same key always repeats the
+order, however the documents are spread over files and tasks.  The range of slots is divided evenly among shards; each shard is
 one file whose records follow the order of slots and all have the same length.  Record
 n of the whole training order is thus found from file sizes alone, and reading can stop
 and go on anywhere.
@@ -14,7 +15,6 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +28,9 @@ SEQUENCE_TOKENS = 256
 SHARD_BYTES = 32 << 20
 #: Records handed on at once when a shard is read.
 READ_RECORDS = 8192
+#: A document's sequences take successive numbers, this many apart from those of the next id.
+#: Where numbers meet all the same, the records themselves decide the order.
+NUMBERS_PER_DOCUMENT = 1 << 20
 #: Slots are numbers below this one.
 SLOTS = 1 << 63
 FEISTEL_ROUNDS = 6
@@ -90,8 +93,11 @@ def write_token_shards(
     file = vocabulary_path(vocabulary)
     if len(load_vocabulary(file).token_bytes) > 1 << 16:
         raise ValueError("token ids must fit 16 bits")
+    given = F.col(id_column).cast("long")
     source = documents.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_column).alias("text")
+        F.coalesce(given, F.lit(NO_ID)).alias("id"),
+        F.coalesce(given, F.xxhash64(text_column)).alias("place"),
+        F.col(text_column).alias("text"),
     )
     text_size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-text_size // SHARD_BYTES))  # two bytes for about two bytes of text
@@ -100,7 +106,6 @@ def write_token_shards(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = token_encoder(file)
-        number = TaskContext.get().partitionId() << 33
         for block in text_blocks(batches):
             encoded = [encode(text) for text in texts_of(block)]
             lengths = np.array([len(ids) for ids in encoded])
@@ -115,8 +120,9 @@ def write_token_shards(
             for ids, first, count in zip(encoded, firsts.tolist(), counts.tolist(), strict=False):
                 tokens[first : first + count].reshape(-1)[: len(ids)] = ids
             records["ids"] = tokens
-            slots = permuted(np.arange(number, number + len(records)), key)
-            number += len(records)
+            places = np.repeat(block.column("place").to_numpy(), counts).astype(np.uint64)
+            numbers = places * np.uint64(NUMBERS_PER_DOCUMENT) + part.astype(np.uint64)
+            slots = permuted(numbers % np.uint64(SLOTS), key)
             size = records.dtype.itemsize
             data = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, size)[:, : size - len(RECORD_END)]
             yield pa.RecordBatch.from_arrays(
@@ -129,7 +135,7 @@ def write_token_shards(
             )
 
     records = source.mapInArrow(run, "shard int, slot long, record binary")
-    ordered = records.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+    ordered = records.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot", "record")
     # A cast to string keeps the bytes as they are.
     lines = ordered.select("shard", F.col("record").cast("string").alias("value"))
     lines.write.partitionBy("shard").option("lineSep", RECORD_END).text(path)
@@ -147,13 +153,16 @@ def read_token_shards(
     """
     fields = record_type(sequence_tokens)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    files = files.withColumn("shard", F.regexp_extract("path", r"/shard=(\d+)/", 1).cast("int"))  # also if there is none
+    if "shard" not in files.columns:  # no document was written
+        files = files.withColumn("shard", F.lit(None).cast("int"))
     in_order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     records = F.expr(f"length div {fields.itemsize}")
     first = F.coalesce(F.sum(records).over(in_order), F.lit(0)).alias("first")
     # A row per file, found without reading the files.
     starts = files.select(F.col("shard").alias("of"), records.alias("records"), first)
     starts = starts.where(F.col("first") + F.col("records") > from_position)
+    resumed = starts.agg(F.min("of")).first()[0]
+    files = files.where(F.col("shard") >= F.lit(resumed).cast("int"))  # the folder names rule out the others
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -110,6 +110,22 @@ def test_shards_hold_everything_in_a_random_order_and_can_be_resumed(spark, fram
     assert [zlib.crc32(r.ids) for r in same] == [zlib.crc32(r.ids) for r in rows]
 
 
+def test_order_does_not_depend_on_the_partitions(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("citycams.llm.token_shards.SHARD_BYTES", 20_000)
+    orders = []
+    for parts in (1, 3, 8):
+        path = str(tmp_path / f"in-{parts}")
+        write_token_shards(frame.repartition(parts), path, sequence_tokens=32)
+        rows = read_token_shards(spark, path, sequence_tokens=32).orderBy("position").collect()
+        orders.append([(r.position, r.shard, r.doc_id, r.start, bytes(r.ids)) for r in rows])
+    assert orders[0] == orders[1] == orders[2]
+    last = max(shard for _, shard, *_ in orders[0])
+    begin = min(position for position, shard, *_ in orders[0] if shard == last)
+    rest = read_token_shards(spark, path, from_position=begin + 1, sequence_tokens=32)
+    assert sorted(r.position for r in rest.collect()) == [p for p, *_ in orders[0] if p > begin]
+    assert "PartitionFilters: [isnotnull(shard" in (plan := rest._jdf.queryExecution().executedPlan().toString()) and f">= {last})" in plan
+
+
 def test_null_ids_stay_null(spark, tmp_path):
     frame = spark.createDataFrame([(None, "one"), (None, None), (3, "three")], "doc_id long, text string")
     write_token_shards(frame, str(tmp_path / "s"))

@@ -51,6 +51,21 @@ def test_links_and_components_equal_brute_force(spark, rows, monkeypatch):
         assert (found[odd].n_links, found[odd].component_id, found[odd].kept) == (0, odd, True)
 
 
+def test_both_ends_count_each_found_link(spark):
+    """Even where many links are missed, no vector is in a group without a link of its own."""
+    random = np.random.default_rng(9)
+    centres = np.repeat(random.normal(size=(400, 16)), 2, axis=0)
+    made = centres + random.normal(scale=0.25, size=centres.shape)
+    frame = spark.createDataFrame([(n, v.tolist(), 1, "x") for n, v in enumerate(made.astype(np.float32))], SCHEMA)
+    found = {r.vec_id: r for r in similar_vectors(frame, recall=0.3).collect()}
+    groups = {}
+    for r in found.values():
+        groups.setdefault(r.component_id, []).append(r.n_links)
+    pairs = [links for links in groups.values() if len(links) == 2]
+    assert len(pairs) > 50 and all(links == [1, 1] for links in pairs)
+    assert all(links == [0] for links in groups.values() if len(links) == 1)
+
+
 def test_nearest_vectors_reach_the_recall(spark, rows):
     frame = spark.createDataFrame([*rows, *ODD], SCHEMA)
     found = nearest_vectors(frame, frame.where("vec_id % 20 = 0")).collect()
