@@ -13,6 +13,7 @@ from citycams.plans import (
     cleaning,
     ledger,
     officers,
+    outcomes,
     reports,
     reviews,
     traffic,
@@ -87,6 +88,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "address_match": cameras.address_match,
     "address_as_of": traffic.address_as_of,
     "deployment_clashes": cameras.deployment_clashes,
+    "outcome_deltas": outcomes.outcome_deltas,
+    "outcome_totals": outcomes.outcome_totals,
+    "camera_neighbours": cameras.camera_neighbours,
     "signal_camera_rows": cameras.signal_camera_rows,
     "speed_camera_rows": cameras.speed_camera_rows,
     "load_cam_locations": warehouse_jobs.store_cameras,

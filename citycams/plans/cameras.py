@@ -8,6 +8,8 @@ answers and activity dates from the loaded facts.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from citycams.sources.portal import deployment_rows, selector_options, site_fiel
 SPEED_REPORT = "LOCATION PERFORMANCE DETAIL"
 SPEED_PICK_LIST = "Violation Locations"
 INVALID_ID = "INVALID"
+#: Metres, of the sphere that distances are measured on.
+EARTH_RADIUS = 6_371_000.0
 
 
 def _pages(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -313,6 +317,49 @@ def camera_dimension(spark: SparkSession, root: str, spans: DataFrame | None = N
     return latest_per_key(both, ["location_code"], ("__order",)).select(*CAM_LOCATIONS.column_names)
 
 
+def neighbours(places: DataFrame, metres: float) -> DataFrame:
+    """Pairs of places (``code``, ``lat``, ``long``) that lie at most ``metres`` apart.
+
+    Each pair comes once, with the smaller code first.  Places are sorted into cubes with
+    edges of this length in space, so a neighbour lies in the same cube or one beside it,
+    also at the poles and the date line.
+    """
+    if metres <= 0:
+        raise ValueError("the distance must be above 0")
+    lat, long = F.radians(F.col("lat").cast("double")), F.radians(F.col("long").cast("double"))
+    points = places.select("code", lat.alias("lat"), long.alias("long")).withColumns(
+        {
+            "x": F.cos("lat") * F.cos("long"),
+            "y": F.cos("lat") * F.sin("long"),
+            "z": F.sin("lat"),
+        }
+    )
+    cube = [F.floor(F.col(axis) * EARTH_RADIUS / metres) for axis in "xyz"]
+    at = points.select(F.struct("code", "lat", "long").alias("a"), F.struct(*[c.alias(n) for c, n in zip(cube, "xyz")]).alias("cube"))
+    beside = F.array(*[F.struct(*[c.alias(n) for c, n in zip(moved, "xyz")]) for moved in product(*[[c - 1, c, c + 1] for c in cube])])
+    around = points.select(F.struct("code", "lat", "long").alias("b"), F.explode(beside).alias("cube"))
+    half = (
+        F.pow(F.sin((F.col("a.lat") - F.col("b.lat")) / 2), 2)
+        + F.cos("a.lat") * F.cos("b.lat") * F.pow(F.sin((F.col("a.long") - F.col("b.long")) / 2), 2)
+    )
+    distance = 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    pairs = at.join(around, "cube").where("a.code < b.code")
+    return pairs.select(F.col("a.code").alias("code_a"), F.col("b.code").alias("code_b"), distance.alias("distance")).where(
+        F.col("distance") <= metres
+    )
+
+
+def camera_neighbours(spark: SparkSession, root: str, metres: float = 500) -> DataFrame:
+    """Cameras at most ``metres`` apart: sites covered twice or recorded under two codes."""
+    no_spans = spark.createDataFrame([], "location_code string, first_day date, last_day date")
+    located = [
+        rows(spark, root, no_spans).where("lat is not null and long is not null").select("location_code", "lat", "long", F.lit(rank).alias("rank"))
+        for rank, rows in enumerate((signal_camera_rows, speed_camera_rows))
+    ]
+    cameras = latest_per_key(located[0].unionByName(located[1]), ["location_code"], ["rank"])
+    return neighbours(cameras.withColumnRenamed("location_code", "code"), metres)
+
+
 def load_cam_locations(spark: SparkSession, root: str) -> DataFrame:
     """The camera dimension with coordinates and activity dates."""
     return camera_dimension(spark, root)

@@ -72,6 +72,12 @@ TRAFFIC_COUNTS = TableSpec(
     lengths={"location_code": 100},
 )
 
+MONTHLY_OUTCOMES = TableSpec(
+    "monthly_outcomes",
+    (("location_code", "string"), ("month", "date"), ("violation_cat", "int"), ("events", "bigint")),
+    key=("location_code", "month", "violation_cat"),
+)
+
 VIOLATIONS = TableSpec(
     "violations",
     (
