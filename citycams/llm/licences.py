@@ -1,8 +1,9 @@
 """Find the licence of every file from notices in its text or from its folders.
 
-Each line of a text is compared with licence notices by the cosine of sparse TF-IDF
-vectors.  A file without a notice of its own inherits from the nearest folder above it
-that holds a licence file.
+Templates are whole file headers, whole short licences, the openings of long ones, and usual
+one-line notices.  Each slides over the words of a text, whatever its line breaks and comment
+signs, and is compared by the cosine of sparse TF-IDF vectors.  A file without a notice of its
+own inherits from the nearest folder above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,16 +21,59 @@ from citycams.llm.blocks import text_blocks
 from citycams.llm.components import cut_lineage
 from citycams.llm.words import terms_of
 
-#: Usual notices by SPDX identifier.
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "GNU {name} as published by the Free Software Foundation, either version {version} of the License, or "
+    "(at your option) any later version. This program is distributed in the hope that it will be useful, but "
+    "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+    "PURPOSE. See the GNU {name} for more details. You should have received a copy of the GNU {name} along "
+    "with this program. If not, see https://www.gnu.org/licenses/."
+)
+_GNU_OPENING = (
+    "GNU {name} Version {version}, Copyright (C) Free Software Foundation, Inc. Everyone is permitted to copy "
+    "and distribute verbatim copies of this license document, but changing it is not allowed."
+)
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+    "other materials provided with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+    "promote products derived from this software without specific prior written permission. "
+)
+_BSD_END = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+
+#: Templates by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": [
+        _GNU_HEADER.format(name="Affero General Public License", version=3),
+        _GNU_OPENING.format(name="Affero General Public License", version=3),
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); "
         "you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+        "software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS "
+        "OF ANY KIND, either express or implied. See the License for the specific language governing permissions "
+        "and limitations under the License.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION 1. Definitions.",
     ],
+    "BSD-2-Clause": [_BSD_START + _BSD_END],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license.",
+        _BSD_START + _BSD_NAMES + _BSD_END,
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -40,14 +83,30 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "GPL-2.0": [
+        _GNU_HEADER.format(name="General Public License", version=2),
+        _GNU_OPENING.format(name="General Public License", version=2),
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it under the terms of the "
         "GNU General Public License, version 3.",
+        _GNU_HEADER.format(name="General Public License", version=3),
+        _GNU_OPENING.format(name="General Public License", version=3),
+    ],
+    "LGPL-3.0": [
+        _GNU_HEADER.format(name="Lesser General Public License", version=3),
+        _GNU_OPENING.format(name="Lesser General Public License", version=3),
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the Software), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions: The above copyright notice and this permission notice shall be included in all "
+        "copies or substantial portions of the Software.",
     ],
 }
 LEAST_SIMILARITY = 0.7
@@ -63,6 +122,7 @@ class NoticeVectors:
     terms: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
     unknown_weight: float
 
 
@@ -105,26 +165,43 @@ def weigh_notices(files: DataFrame, notices: dict[str, list[str]]) -> NoticeVect
     size = totals.get(len(terms), 0)
     weights = np.log((1 + size) / (1 + np.array([totals.get(n, 0) for n in range(len(terms))]))) + 1
     vectors = counts * weights[:, None]
-    return NoticeVectors(names, terms, weights, vectors / np.linalg.norm(vectors, axis=0), float(np.log(1 + size) + 1))
+    return NoticeVectors(names, terms, weights, vectors / np.linalg.norm(vectors, axis=0), counts.sum(0).astype(int), float(np.log(1 + size) + 1))
+
 
+def best_notices(texts: pa.Array, notices: NoticeVectors) -> tuple[np.ndarray, np.ndarray]:
+    """The closest template to any run of words of each text, and the cosine between them.
 
-def best_notices(lines: pa.Array, notices: NoticeVectors) -> tuple[np.ndarray, np.ndarray]:
-    """The closest notice to each line, and the cosine between them."""
-    words = terms_of(lines)
-    row = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
+    A run is as long as the template, or the whole text if that is shorter.  The cosine is 0
+    where no template reaches ``LEAST_SIMILARITY``.
+    """
+    words = terms_of(texts)
     known, numbers = _known(notices.terms, words.hashes)
-    # Lines whose terms are mostly unknown cannot come near a notice.
-    pairs, times = np.unique(row[known] * len(notices.terms) + numbers, return_counts=True)
-    rows, numbers = pairs // len(notices.terms), pairs % len(notices.terms)
-    weights = times * notices.weights[numbers]
-    unknown = np.bincount(row[~known], minlength=len(lines)) * notices.unknown_weight**2
-    squares = unknown + np.bincount(rows, weights**2, len(lines))
-    best, cosine = np.zeros(len(lines), np.int64), np.zeros(len(lines))
-    for number in range(len(notices.names)):
-        dots = np.bincount(rows, weights * notices.vectors[numbers, number], len(lines))
-        cosines = dots / np.sqrt(np.maximum(squares, 1e-12))
-        better = cosines > cosine
-        best[better], cosine[better] = number, cosines[better]
+    weights = np.full(len(words.hashes), notices.unknown_weight)
+    weights[known] = notices.weights[numbers]
+    squares = np.append(0, np.cumsum(weights**2))
+    counts = np.diff(words.bounds)
+    text_of = np.repeat(np.arange(len(texts)), counts)
+    text_ends = np.repeat(words.bounds[1:], counts)
+    text_starts = np.repeat(words.bounds[:-1], counts)
+    places = np.arange(len(weights))
+    found = []
+    for notice, length in enumerate(notices.lengths.tolist()):
+        products = np.zeros(len(weights) + 1)
+        products[1:][known] = weights[known] * notices.vectors[numbers, notice]
+        products = np.cumsum(products)
+        ends = np.minimum(places + length, text_ends)
+        # Repeated words only make a run's vector longer, so the cosine is never above this.
+        most = (products[ends] - products[:-1]) / np.sqrt(squares[ends] - squares[:-1])
+        at = np.flatnonzero((most >= LEAST_SIMILARITY) & ((places + length <= text_ends) | (places == text_starts)))
+        found += zip(most[at].tolist(), text_of[at].tolist(), at.tolist(), ends[at].tolist(), [notice] * len(at), strict=True)
+    best, cosine = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for most, text, start, end, notice in sorted(found, key=lambda run: (-run[0], *run[1:])):
+        if most > cosine[text]:
+            _, first, times = np.unique(words.hashes[start:end], return_index=True, return_counts=True)
+            own = times * weights[start:end][first]
+            exact = most * np.sqrt((squares[end] - squares[start]) / np.sum(own**2))
+            if exact >= LEAST_SIMILARITY and exact > cosine[text]:
+                best[text], cosine[text] = notice, exact
     return best, cosine
 
 
@@ -139,8 +216,7 @@ def file_licences(
 
     Returns one row per input row: the id column, ``path``, ``licence`` (null if there is
     none), ``similarity`` of the notice found in the file itself (null without one), and
-    ``licence_path``, the file that holds the notice.  Whole texts are searched line by
-    line.  If a folder has several licence files, the most similar notice counts, then the
+    ``licence_path``, the file that holds the notice.  Whole texts are searched.  If a folder has several licence files, the most similar notice counts, then the
     first path.  Null or empty texts hold no notice; a file with a null path inherits
     nothing.  Repeated rows give equal rows; other columns are not read.
     """
@@ -154,17 +230,11 @@ def file_licences(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            lines = pc.split_pattern(pc.fill_null(block.column("text"), ""), "\n")
-            firsts = np.append(0, np.cumsum(pc.list_value_length(lines).to_numpy(zero_copy_only=False)))[:-1]
-            best, cosine = best_notices(lines.flatten(), vectors)
-            most = np.maximum.reduceat(cosine, firsts)
-            # The first line that reaches the most of its file.
-            reached = np.flatnonzero(cosine == np.repeat(most, np.diff(np.append(firsts, len(cosine)))))
-            line = reached[np.searchsorted(reached, firsts)]
-            found = most >= LEAST_SIMILARITY
-            names = [vectors.names[n] if f else None for n, f in zip(best[line].tolist(), found, strict=True)]
+            best, cosine = best_notices(block.column("text"), vectors)
+            found = cosine > 0
+            names = [vectors.names[n] if f else None for n, f in zip(best.tolist(), found, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*block.columns[:2], pa.array(names, pa.string()), pa.array(most, pa.float64(), mask=~found)],
+                [*block.columns[:2], pa.array(names, pa.string()), pa.array(cosine, pa.float64(), mask=~found)],
                 names=kinds.names,
             )
 

@@ -1,9 +1,14 @@
 """Dated host lists and licence notices on small made-up inputs."""
 
 import datetime as dt
+import math
+import random
+import textwrap
+
+import pytest
 
 from citycams.llm.dated_lists import judge_captures, validity_intervals
-from citycams.llm.licences import file_licences
+from citycams.llm.licences import NOTICES, file_licences
 
 
 def day(number):
@@ -101,3 +106,46 @@ def test_licences_from_notices_and_folders(spark):
         (9, None, None),
     ]
     assert file_licences(files.limit(0)).collect() == []
+
+
+def commented(text, width, sign):
+    return "\n".join(f"{sign} {line}" for line in textwrap.wrap(text, width))
+
+
+@pytest.mark.parametrize("licence", sorted(NOTICES))
+def test_wrapped_notices_are_found_anywhere(spark, licence):
+    """Every template, wrapped as a comment or inside a paragraph, is found under its own name."""
+    prose = " ".join(f"word{n} of the text" for n in range(300))
+    rows = []
+    for text in NOTICES[licence]:
+        rows += [commented(text, 30, "#") + "\nimport os\n" + prose, f"{prose} {text} {prose}", "Copyright 2020 Someone\n" + text]
+    files = spark.createDataFrame([(n, f"d/{n}", text) for n, text in enumerate([*rows, prose])], "doc_id int, path string, text string")
+    found = {r.doc_id: r.licence for r in file_licences(files).collect()}
+    assert found == {n: licence for n in range(len(rows))} | {len(rows): None}
+
+
+def test_similarity_is_the_best_cosine_of_all_runs(spark):
+    """Against a plain calculation over every run of words."""
+    notices = {"A": ["one two two three"], "B": ["four five one six seven eight"]}
+    choose = random.Random(4)
+    vocabulary = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join(choose.choices(vocabulary, k=choose.randint(0, 25))) for _ in range(150)]
+    held = {w: sum(w in t.split() for t in texts) for w in vocabulary}
+    known = set("one two three four five six seven eight".split())
+    weight = {w: math.log((1 + len(texts)) / (1 + held[w] * (w in known))) + 1 for w in vocabulary}
+
+    def vector(words):
+        return {w: words.count(w) * weight[w] for w in words}
+
+    def cosine(a, b):
+        norm = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+        return sum(x * b.get(w, 0) for w, x in a.items()) / norm
+
+    files = spark.createDataFrame([(n, f"{n}/x", t) for n, t in enumerate(texts)], "doc_id int, path string, text string")
+    for row in file_licences(files, notices).collect():
+        words, best = texts[row.doc_id].split(), 0
+        for name, (notice,) in notices.items():
+            template = notice.split()
+            for start in range(max(1, len(words) - len(template) + 1)) if words else []:
+                best = max(best, cosine(vector(words[start : start + len(template)]), vector(template)))
+        assert (row.similarity or 0) == pytest.approx(best if best >= 0.7 else 0)
