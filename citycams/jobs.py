@@ -53,6 +53,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "ledger_conform": ledger.ledger_conform,
     "load_financials": warehouse_jobs.store_financials,
     "ledger_monthly_by_program": ledger.ledger_monthly_by_program,
+    "ledger_reversals": ledger.ledger_reversals,
     "approval_rollup": reviews.approval_rollup,
     "parse_report_dates": reviews.parse_report_dates,
     "review_status_mix": reviews.review_status_mix,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from citycams.functions.dates import SLASH_DATE, parse_date
 from citycams.functions.text import accounting_amount, trim_ws
 from citycams.operators.dedup import distinct_lines
+from citycams.operators.reversals import cancelling_pairs
 from citycams.plans.common import TableLoad, quarantine_rows, version
 from citycams.schemas import FINANCIAL
 from citycams.sources.landing import landed
@@ -141,6 +142,16 @@ def load_financials(spark: SparkSession, root: str) -> DataFrame:
     return financial_load(spark, root).rows
 
 
+def ledger_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger entries paired with those that cancel them, so that only open amounts are left."""
+    rows = financial_load(spark, root, complete=True).rows
+    entries = rows.select(
+        "account_no", F.col("journal_entry_no").alias("entry"), F.col("ledger_posting_date").alias("date"), "amount"
+    )
+    pairs = cancelling_pairs(entries)
+    return pairs.withColumn("amount", F.col("amount").cast("decimal(12,2)"))
+
+
 def ledger_monthly_by_program(spark: SparkSession, root: str) -> DataFrame:
     """Net amount and entries per programme, account and posting month."""
     rows = load_financials(spark, root)
