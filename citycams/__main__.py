@@ -1,6 +1,7 @@
-"""Command line: refresh a warehouse, or run one job and write its result.
+"""Command line: refresh or fold a warehouse, or run one job and write its result.
 
     python -m citycams refresh --landing <folder> --warehouse <folder> [--start D --end D] [--force]
+    python -m citycams fold --warehouse <folder>
     python -m citycams run <job> --landing <folder> --output <folder>
     python -m citycams list
 
@@ -26,7 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--start")
     refresh.add_argument("--end")
     refresh.add_argument("--force", action="store_true")
-    run = sub.add_parser("run", help="run one job and write its result as Parquet")
+    fold = sub.add_parser("fold", help="fold the row versions of days that were loaded again, for faster reads")
+    fold.add_argument("--warehouse", required=True)
+    run = sub.add_parser("run", help="run one job and write its result as Parquet to a new folder")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--landing", required=True)
     run.add_argument("--output", required=True)
@@ -43,8 +46,15 @@ def main(argv: list[str] | None = None) -> None:
 
         loader = WarehouseLoader(spark, args.landing, Warehouse(spark, args.warehouse))
         loader.refresh(args.start, args.end, args.force).show(truncate=False)
+    elif args.command == "fold":
+        from citycams.schemas import WAREHOUSE_TABLES
+        from citycams.sinks.warehouse import Warehouse
+
+        warehouse = Warehouse(spark, args.warehouse)
+        for spec in WAREHOUSE_TABLES:
+            warehouse.fold(spec)
     else:
-        JOBS[args.job](spark, args.landing).write.mode("overwrite").parquet(args.output)
+        JOBS[args.job](spark, args.landing).write.parquet(args.output)
 
 
 if __name__ == "__main__":

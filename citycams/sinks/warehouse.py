@@ -6,6 +6,9 @@ takes the highest version of each key.  The order of loads therefore does not ma
 a load that ran twice or stopped halfway changes nothing once it is repeated, and
 nothing stored is ever at risk.  Tables whose key holds a day are partitioned by it.
 
+Folding keeps reads fast: it writes one row per key for each day that was loaded again,
+and lists the files which reads may skip from then on.
+
 Rows that break the table's type, not-null or length rules go to ``_quarantine`` with
 the names of the failed rules, and so do landed lines that a load leaves out.  What was
 loaded is recorded in ``_load_log`` after the rows are written.
@@ -14,12 +17,14 @@ loaded is recorded in ``_load_log`` after the rows are written.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citycams.fs import exists
+from citycams.fs import exists, newest_edition, write_edition
 from citycams.operators.checks import foreign_key_failures
 from citycams.operators.dedup import latest_per_key
 from citycams.plans.common import TableLoad, in_range
@@ -39,6 +44,7 @@ VERSION_DDL = (
 )
 QUARANTINE_DDL = "table_name string, source string, reasons array<string>, row string, lines bigint"
 LOG_DDL = "table_name string, day date, source_file string, part string, loaded_at timestamp_ntz"
+FOLDED_DDL = "table_name string, file string"
 
 
 def rule_failures(spec: TableSpec) -> Column:
@@ -88,12 +94,42 @@ class Warehouse:
         return self.spark.read.schema(empty.schema).parquet(path)
 
     def versions(self, spec: TableSpec) -> DataFrame:
-        """All stored rows of a table with their ``version``."""
+        """All loaded rows of a table with their ``version``."""
         return self._read(spec.name, f"{spec.ddl}, version {VERSION_DDL}")
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current row of each key (empty with its schema when not yet written)."""
-        return latest_per_key(self.versions(spec), spec.key, ["version"]).select(*spec.column_names)
+        return latest_per_key(self._current(spec), spec.key, ["version"]).select(*spec.column_names)
+
+    def folded_files(self, spec: TableSpec) -> DataFrame:
+        """Files (``file``, below the warehouse folder) that no read of the table needs any more."""
+        return self._read("_folded_files", FOLDED_DDL).where(F.col("table_name") == spec.name).select("file")
+
+    def _current(self, spec: TableSpec) -> DataFrame:
+        """The highest version of each key, and perhaps others."""
+        if not exists(self.spark, self.path(f"_folded_files/table_name={spec.name}")):
+            return self.versions(spec)
+        return self._versions_in(spec, self._needed_files(spec))
+
+    def _needed_files(self, spec: TableSpec) -> dict[str, list[str]]:
+        """File names by folder: the loaded rows, and those that folding wrote."""
+        folded = {row.file for row in self.folded_files(spec).collect()}
+        needed = {}
+        for folder in (spec.name, f"_folded/{spec.name}"):
+            stored = self._read(folder, f"{spec.ddl}, version {VERSION_DDL}").inputFiles()
+            names = (unquote(file).rsplit(f"/{folder}/", 1)[1] for file in stored)
+            needed[folder] = [name for name in names if f"{folder}/{name}" not in folded]
+        return needed
+
+    def _versions_in(self, spec: TableSpec, files: dict[str, list[str]]) -> DataFrame:
+        """The row versions in some files of a table."""
+        rows = self.spark.createDataFrame([], f"{spec.ddl}, version {VERSION_DDL}")
+        reader = self.spark.read.schema(rows.schema)
+        for folder, names in files.items():
+            if names:
+                paths = [self.path(f"{folder}/{name}") for name in names]
+                rows = rows.unionByName(reader.option("basePath", self.path(folder)).parquet(*paths))
+        return rows
 
     def collapsed_keys(self, spec: TableSpec) -> DataFrame:
         """Keys that several landed lines share, with the number of these lines."""
@@ -103,7 +139,10 @@ class Warehouse:
     def quarantine(self) -> DataFrame:
         """Quarantined rows of all tables, each once however often it was loaded."""
         left_out = self._read("_quarantine", QUARANTINE_DDL).dropDuplicates(["table_name", "source", "row"])
-        return left_out.unionByName(self._read("_foreign_keys", QUARANTINE_DDL))
+        missing_keys = newest_edition(self.spark, self.path("_foreign_keys"))
+        if missing_keys is None:
+            return left_out
+        return left_out.unionByName(self.spark.read.schema(left_out.schema).parquet(missing_keys))
 
     def load_log(self, table: str) -> DataFrame:
         return self._read("_load_log", LOG_DDL).where(F.col("table_name") == table)
@@ -112,11 +151,36 @@ class Warehouse:
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add row versions: the table's columns and ``version``."""
         rows = rows.select(*spec.column_names, F.col("version").cast(VERSION_DDL).alias("version"))
+        self._append_to(spec.name, spec, rows)
+
+    def _append_to(self, folder: str, spec: TableSpec, rows: DataFrame) -> None:
         if spec.partition_by:
             # A day's rows go to one task, unless they are many.
             rows = rows.hint("rebalance", spec.partition_by)
         writer = rows.write.mode("append")
-        (writer.partitionBy(spec.partition_by) if spec.partition_by else writer).parquet(self.path(spec.name))
+        (writer.partitionBy(spec.partition_by) if spec.partition_by else writer).parquet(self.path(folder))
+
+    def fold(self, spec: TableSpec) -> None:
+        """Reduce days that were loaded more than once to one row per key, for faster reads.
+
+        A table without days is folded whole.  No file is removed: the folded rows are
+        written first, then the files they stand for are listed in ``folded_files``.  So a
+        fold that stops halfway changes nothing, and loads and reads may run beside it.
+        """
+        needed = self._needed_files(spec)
+
+        def day(name: str) -> str:
+            return name.rpartition("/")[0]
+
+        files_of = Counter(day(name) for names in needed.values() for name in names)
+        again = {day(name) for name in needed[spec.name] if files_of[day(name)] > 1}
+        chosen = {folder: [name for name in names if day(name) in again] for folder, names in needed.items()}
+        if not again:
+            return
+        self._append_to(f"_folded/{spec.name}", spec, latest_per_key(self._versions_in(spec, chosen), spec.key, ["version"]))
+        files = [(f"{folder}/{name}",) for folder, names in chosen.items() for name in names]
+        listed = self.spark.createDataFrame(files, "file string").coalesce(1)
+        listed.write.mode("append").parquet(self.path(f"_folded_files/table_name={spec.name}"))
 
     def upsert(self, spec: TableSpec, batch: DataFrame) -> None:
         """Insert or replace ``batch`` rows by key, whatever is stored; never delete.
@@ -124,7 +188,7 @@ class Warehouse:
         ``batch`` must hold one row per key.  It wins over all earlier rows, also over
         those that landed later.
         """
-        last = self.versions(spec).agg(F.max("version.forced")).first()[0] or 0
+        last = self._current(spec).agg(F.max("version.forced")).first()[0] or 0
         fields = [
             F.lit(last + 1).alias("forced"),
             *[F.lit(None).alias(n) for n in ("priority", "landed_at", "source_file", "line_no")],
@@ -237,8 +301,8 @@ class Warehouse:
     def foreign_key_report(self, dimension: DataFrame) -> DataFrame:
         """Record fact rows whose key misses its dimension; returns them.
 
-        Null keys pass.  Rows stay in their fact table; the report is written anew each
-        time, so rows that a later camera build resolves leave it.
+        Null keys pass.  Rows stay in their fact table; each report replaces the one before,
+        so rows that a later camera build resolves leave it.
         """
         violations = self.read(VIOLATIONS)
         failures = foreign_key_failures(
@@ -251,13 +315,14 @@ class Warehouse:
             {"location_code": dimension, "violation_cat": self.read(VIOLATION_CATEGORIES)},
         )
         failures = failures.checkpoint()
-        failures.select(
+        report = failures.select(
             F.col("fact_table").alias("table_name"),
             F.lit("foreign_key").alias("source"),
             F.array(F.concat("key_column", F.lit("_foreign_key"))).alias("reasons"),
             F.to_json(F.struct("key_column", "key_value")).alias("row"),
             F.col("rows").alias("lines"),
-        ).write.mode("overwrite").parquet(self.path("_foreign_keys"))
+        )
+        write_edition(report, self.path("_foreign_keys"))
         return failures
 
     def row_counts(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Each micro-batch appends its rows with their versions to a warehouse table, of which a
 read takes the highest version per key.  The table therefore does not depend on arrival
 order or batch sizes, replaying a batch after a failure changes nothing, and no stored
-file is rewritten.  Quarantined lines go to one folder per batch, which a replay
-replaces.  Progress lives in each query's checkpoint folder, so a restarted query
+file is rewritten.  Quarantined lines go to one folder per batch; a batch that was
+written to its end is not written again.  Progress lives in each query's checkpoint folder, so a restarted query
 resumes where it stopped.
 """
 
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citycams.fs import exists, newest_edition, write_edition
 from citycams.operators.rollups import approval_rollup
 from citycams.plans.amber import amber_rows
 from citycams.plans.common import version
@@ -25,7 +26,9 @@ from citycams.streaming.sources import landed_stream
 
 
 def _write_quarantine(rows: DataFrame, out: str, feed: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{out}/quarantine/feed_name={feed}/batch_id={batch_id}")
+    folder = f"{out}/quarantine/feed_name={feed}/batch_id={batch_id}"
+    if not exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("append").parquet(folder)
 
 
 def _run(query) -> None:
@@ -127,7 +130,7 @@ def stream_review_rollup_into(
     path = f"{out}/review_rollup"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_edition(batch, path)
 
     reviews = clean_reviews(landed_stream(spark, root, "review_lines", max_files_per_trigger))
     totals = approval_rollup(reviews, by_type=True)
@@ -139,7 +142,7 @@ def stream_review_rollup_into(
         .start()
     )
     _run(query)
-    return spark.read.parquet(path)
+    return spark.read.parquet(newest_edition(spark, path))
 
 
 def stream_review_rollup(spark: SparkSession, root: str) -> DataFrame:

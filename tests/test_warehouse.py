@@ -55,6 +55,47 @@ def test_upsert_leaves_stored_files_alone(spark):
     assert [os.path.getmtime(p) for p in untouched] == stamps
 
 
+def test_folding_keeps_rows_and_makes_a_reloaded_table_as_small_as_new(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for count in range(4):
+        wh.upsert(VIOLATIONS, vio(spark, [(D(2023, 3, 1), "1", 1, "a", count), (None, "1", 1, "a", count)]))
+    wh.upsert(VIOLATIONS, vio(spark, [(D(2023, 3, 2), "1", 1, "a", 6)]))
+    before, loaded = set(wh.read(VIOLATIONS).collect()), set(wh.read(VIOLATIONS).inputFiles())
+    wh.fold(VIOLATIONS)
+    assert set(wh.read(VIOLATIONS).collect()) == before
+    files = wh.read(VIOLATIONS).inputFiles()
+    assert len(files) == 3  # one for each day, and one for rows without a day
+    assert len(set(files) & loaded) == 1  # the day that was loaded once
+    wh.fold(VIOLATIONS)  # nothing is left to fold
+    assert wh.read(VIOLATIONS).inputFiles() == files
+    assert all(os.path.exists(f"{wh.root}/{row.file}") for row in wh.folded_files(VIOLATIONS).collect())
+
+
+def test_loads_after_a_fold_count_and_can_be_folded_again(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse with blanks "))
+    spec = AMBER_TIME_REJECTS
+    for amber in ("3.100", "3.200", "3.300", "3.400"):
+        row = (7, "1", 1, dt.datetime(2023, 3, 1, 1), Decimal(amber), "A")
+        wh.upsert(spec, spark.createDataFrame([row], spec.struct))
+        assert rows_of(wh.read(spec)) == [row]
+        wh.fold(spec)
+        assert rows_of(wh.read(spec)) == [row]
+    assert len(wh.read(spec).inputFiles()) == 1
+
+
+def test_an_unfinished_fold_changes_nothing(spark, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for count in (1, 2):
+        wh.upsert(VIOLATIONS, vio(spark, [(D(2023, 3, 1), "1", 1, "a", count)]))
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "createDataFrame", lambda rows, ddl: 1 / 0 if rows else type(spark).createDataFrame(spark, rows, ddl))
+        with pytest.raises(ZeroDivisionError):
+            wh.fold(VIOLATIONS)
+    wh.upsert(VIOLATIONS, vio(spark, [(D(2023, 3, 1), "1", 1, "a", 3)]))
+    wh.fold(VIOLATIONS)
+    assert rows_of(wh.read(VIOLATIONS)) == [(D(2023, 3, 1), "1", 1, "a", 3)]
+
+
 def test_relanded_key_on_another_day_leaves_no_duplicate(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     spec = AMBER_TIME_REJECTS
