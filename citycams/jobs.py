@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_report_dates": reviews.parse_report_dates,
     "review_status_mix": reviews.review_status_mix,
     "missing_dates": reviews.missing_dates,
+    "review_delays": reviews.review_delays,
     "late_landings": reviews.late_landings,
     "officer_action_scan": officers.officer_action_scan,
     "officer_acceptance": officers.officer_acceptance,
@@ -92,6 +93,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "outcome_deltas": outcomes.outcome_deltas,
     "outcome_totals": outcomes.outcome_totals,
     "camera_neighbours": cameras.camera_neighbours,
+    "camera_history": cameras.camera_history,
     "signal_camera_rows": cameras.signal_camera_rows,
     "speed_camera_rows": cameras.speed_camera_rows,
     "load_cam_locations": warehouse_jobs.store_cameras,
@@ -100,6 +102,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_locations_by_issued": analytics.top_locations_by_issued,
     "violation_anomaly_flags": analytics.violation_anomaly_flags,
     "lane_distribution": analytics.lane_distribution,
+    "traffic_level_shifts": traffic.traffic_level_shifts,
     "traffic_count_forecast": analytics.traffic_count_forecast,
     "camera_build_gate": warehouse_jobs.camera_build_gate,
     "load_program_financials": warehouse_jobs.load_program_financials,
@@ -122,5 +125,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "calendar_spine": cleaning.calendar_spine,
     "stream_violation_load": streams.stream_violation_load,
     "stream_amber_rejects": streams.stream_amber_rejects,
+    "stream_amber_sessions": streams.stream_amber_sessions,
     "stream_review_rollup": streams.stream_review_rollup,
 }

@@ -13,17 +13,20 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citycams.fs import newest_edition, write_edition
 from citycams.functions.address import standardize_address as _standardize
 from citycams.functions.dates import REPORT_DATE, parse_date
 from citycams.functions.text import blank_to_null, split_location_label, trim_ws, whole_number
 from citycams.operators.checks import foreign_key_failures, orphans
 from citycams.operators.dedup import latest_per_key
 from citycams.operators.geocode import DEFAULT_CITY_SUFFIX, DEFAULT_MIN_SCORE, best_candidates, geocode
+from citycams.operators.periods import merged_periods
 from citycams.operators.similar_text import most_similar
 from citycams.plans.amber import load_amber_rejects
 from citycams.plans.traffic import camera_activity_span, load_traffic_counts, traffic_load
 from citycams.plans.violations import load_violations, violation_load
 from citycams.schemas import CAM_LOCATIONS, category_seed
+from citycams.session import run_path
 from citycams.sources.definitions import decoded, latest_valid, list_order, pick_list
 from citycams.sources.landing import landed
 from citycams.sources.portal import deployment_rows, selector_options, site_fields
@@ -33,6 +36,7 @@ SPEED_PICK_LIST = "Violation Locations"
 INVALID_ID = "INVALID"
 #: Metres, of the sphere that distances are measured on.
 EARTH_RADIUS = 6_371_000.0
+CAMERA_STATE = ["cam_type", "address", "speed_limit", "status"]
 
 
 def _pages(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -191,14 +195,18 @@ def report_parameter_scan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def speed_cameras(definitions: DataFrame) -> DataFrame:
-    """Speed cameras of the latest valid pick list: (location_code, location)."""
-    entries = pick_list(latest_valid(definitions, SPEED_REPORT), SPEED_PICK_LIST)
+def listed_speed_cameras(docs: DataFrame) -> DataFrame:
+    """Speed cameras of each decoded definition: (def_id, location_code, location)."""
     code, rest = split_location_label(F.col("description"))
-    named = entries.select(
-        code.alias("location_code"), blank_to_null(rest).alias("location"), "parm_pos", "entry_pos"
+    named = pick_list(docs, SPEED_PICK_LIST).select(
+        "def_id", code.alias("location_code"), blank_to_null(rest).alias("location"), "parm_pos", "entry_pos"
     ).where(F.col("location_code").isNotNull() & (F.col("location_code") != ""))
-    return named.groupBy("location_code").agg(F.min_by("location", list_order()).alias("location"))
+    return named.groupBy("def_id", "location_code").agg(F.min_by("location", list_order()).alias("location"))
+
+
+def speed_cameras(definitions: DataFrame) -> DataFrame:
+    """Speed cameras of the latest valid pick list: (location_code, location)."""
+    return listed_speed_cameras(latest_valid(definitions, SPEED_REPORT)).drop("def_id")
 
 
 def speed_camera_list(spark: SparkSession, root: str) -> DataFrame:
@@ -360,6 +368,48 @@ def camera_neighbours(spark: SparkSession, root: str, metres: float = 500) -> Da
     return neighbours(cameras.withColumnRenamed("location_code", "code"), metres)
 
 
+def signal_camera_records(pages: DataFrame) -> DataFrame:
+    """What each signal camera's pages said, and until when: one row per camera and fetch."""
+    fetched = site_fields(pages.select("page_id", "html", "fetched_at")).select(
+        F.col("site_code").alias("location_code"), "fetched_at", "page_id",
+        F.col("page_cam_type").alias("cam_type"), F.col("location").alias("address"), "speed_limit", "status",
+    )
+    fetched = fetched.where("location_code is not null and fetched_at is not null")
+    records = latest_per_key(fetched, ["location_code", "fetched_at"], ["page_id"])
+    following = Window.partitionBy("location_code").orderBy("fetched_at")
+    return records.select(
+        F.lit("signal").alias("feed"), "location_code", F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(following).alias("valid_to"), *CAMERA_STATE,
+    )
+
+
+def speed_camera_records(definitions: DataFrame) -> DataFrame:
+    """What each full list said of its speed cameras, and until when."""
+    has_list = F.exists("doc.Parameters", lambda p: (p["ParmTitle"] == SPEED_PICK_LIST) & p["ParmList"].isNotNull())
+    docs = decoded(definitions).where((F.col("report_name") == SPEED_REPORT) & F.col("valid") & has_list)
+    lists = docs.where("fetched_at is not null").groupBy("fetched_at").agg(F.max("def_id").alias("def_id"))
+    # One row per fetched list, so this window is small.
+    following = Window.partitionBy(F.lit(0)).orderBy("fetched_at")
+    held = lists.select("def_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(following).alias("valid_to"))
+    return listed_speed_cameras(docs).join(held, "def_id").select(
+        F.lit("speed").alias("feed"), "location_code", "valid_from", "valid_to", F.lit("SC").alias("cam_type"),
+        F.col("location").alias("address"), *(F.lit(None).cast("string").alias(c) for c in ("speed_limit", "status")),
+    )
+
+
+def camera_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every state of each camera's record, with the period in which it held.
+
+    A signal camera's record holds until its next page.  A speed camera's also ends with the
+    first list that lacks it.  The history is written as a new edition to ``folder``, by
+    default one below the checkpoint folder.
+    """
+    records = signal_camera_records(_pages(spark, root, "site")).unionByName(speed_camera_records(_definitions(spark, root)))
+    folder = folder or run_path(spark, "camera-history")
+    write_edition(merged_periods(records, ["feed", "location_code"], CAMERA_STATE), folder)
+    return spark.read.parquet(newest_edition(spark, folder))
+
+
 def load_cam_locations(spark: SparkSession, root: str) -> DataFrame:
     """The camera dimension with coordinates and activity dates."""
     return camera_dimension(spark, root)

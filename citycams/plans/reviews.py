@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citycams.functions.dates import SLASH_DATE, parse_date, parse_report_timestamp
@@ -71,6 +71,34 @@ def review_status_mix(spark: SparkSession, root: str) -> DataFrame:
     return counted.select("cam_type", "month", "status", "lines", (F.col("lines") / total).cast("double").alias("share"))
 
 
+def review_delays(spark: SparkSession, root: str) -> DataFrame:
+    """How many days violations wait for their review, per camera and month.
+
+    Lines are counted per number of days first; the exact median and 95th percentile are
+    read off these few counts, each being a value that occurs.
+    """
+    group = ["cam_type", "location_code", "month"]
+    lines = clean_reviews(_reviews(spark, root)).select(
+        "cam_type",
+        leading_location_id("location").cast("string").alias("location_code"),
+        F.trunc("report_date", "MM").alias("month"),
+        F.datediff("report_date", "vio_day").alias("days"),
+    )
+    counted = lines.where("days is not null").groupBy(*group, "days").agg(F.count(F.lit(1)).alias("lines"))
+    up_to = F.sum("lines").over(Window.partitionBy(*group).orderBy("days"))
+    ranked = counted.withColumns({"up_to": up_to, "all": F.sum("lines").over(Window.partitionBy(*group))})
+
+    def reached(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("all"), F.col("days")))
+
+    return ranked.groupBy(*group).agg(
+        F.sum("lines").alias("reviews"),
+        reached(50).alias("median_days"),
+        reached(95).alias("p95_days"),
+        F.max("days").alias("longest_days"),
+    )
+
+
 def missing_dates(
     spark: SparkSession,
     root: str,

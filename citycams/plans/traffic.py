@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citycams.functions.dates import REPORT_DATE, SLASH_DATE, parse_date
 from citycams.functions.text import trim_ws, whole_number
 from citycams.operators.dedup import distinct_lines
+from citycams.operators.level_shifts import level_shifts
 from citycams.operators.reshape import day_cells
 from citycams.operators.rollups import activity_span
 from citycams.plans.common import LoadResult, TableLoad, in_range, location_code, quarantine_rows, version
@@ -294,6 +295,11 @@ def address_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- analytics
+def traffic_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a camera's daily traffic moved to a lasting new level."""
+    return level_shifts(load_traffic_counts(spark, root), "location_code")
+
+
 def camera_activity_span(spark: SparkSession, root: str) -> DataFrame:
     """First and last active day per camera (traffic first, else violations).
 

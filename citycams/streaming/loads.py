@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citycams.fs import exists, newest_edition, write_edition
+from citycams.operators.periods import bursts
 from citycams.operators.rollups import approval_rollup
 from citycams.plans.amber import amber_rows
 from citycams.plans.common import version
@@ -68,6 +69,23 @@ def stream_amber_rejects(spark: SparkSession, root: str) -> DataFrame:
     return stream_amber_rejects_into(spark, root, run_path(spark, "stream-amber"))
 
 
+def stream_amber_sessions_into(
+    spark: SparkSession, root: str, out: str, gap_minutes: int = 60, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Bursts of amber rejects at one location, from the events that a stream keeps current.
+
+    Events that land late or again may join, part or move bursts, so these are read off the
+    stored events of ``out`` after each run and not kept as state of the stream.
+    """
+    events = stream_amber_rejects_into(spark, root, out, max_files_per_trigger)
+    return bursts(events, "location_code", "violation_date", gap_minutes)
+
+
+def stream_amber_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of amber rejects at one location, a sign of a faulty signal."""
+    return stream_amber_sessions_into(spark, root, run_path(spark, "stream-amber-sessions"))
+
+
 def stream_violation_load_into(
     spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
