@@ -3,12 +3,15 @@
 1. Each document gets the set of its word shingles, MinHash samples of the set,
    one key per band of samples, and an odd sketch: a bitmap in which every sample
    flips one bit.  Documents with equal sets become one class.
-2. Classes that share a band key, directly or through others, form a cluster.
-3. Inside a cluster, the number of bits in which two odd sketches differ estimates
-   the similarity.  Pairs that may reach the threshold are confirmed on full sets;
-   pairs that are connected already are skipped.  Large clusters are compared block
-   by block in separate tasks.
+2. Classes that share a band key are band partners.  The number of bits in which their
+   odd sketches differ estimates their similarity; partners that may reach the threshold,
+   directly or through others, form a cluster.
+3. Inside a cluster, links are confirmed on full sets; pairs that are connected already
+   are skipped.
 4. Confirmed links give the final components.
+
+Large groups of band partners and large clusters are compared block by block in separate
+tasks.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
 #: Shingles compared in one task; a document counts for this many more.
 BLOCK_SHINGLES, DOCUMENT_COST = 1_000_000, 500
+#: Band partners whose sketches are compared at once.
+BLOCK_SKETCHES = 8192
 
 _FACTORS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SALTS = mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64))
@@ -145,7 +150,7 @@ def near_duplicates(
             F.any_value("sketch").alias("sketch"),
         )
     )
-    links = _confirmed_links(source, _blocks(classes, _clusters(classes)), shingle_words, percent)
+    links = _confirmed_links(source, _blocks(classes, _clusters(classes, percent)), shingle_words, percent)
     found = connected_components(links)
     components = classes.select("set_id", "first_id").join(
         found, F.col("first_id") == F.col("node"), "left"
@@ -183,14 +188,65 @@ def without_near_duplicates(
     return whole.withColumn("number", F.row_number().over(copies)).where("number = 1").select("document.*")
 
 
-def _clusters(classes: DataFrame) -> DataFrame:
-    """Classes that share band keys with others: ``node``, ``component``."""
-    buckets = classes.select("first_id", F.explode("bands").alias("band"))
-    hubs = buckets.groupBy("band").agg(F.min("first_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-    links = buckets.join(hubs.where("n > 1"), "band").select(
-        F.col("first_id").alias("a"), F.col("hub").alias("b")
+def _clusters(classes: DataFrame, percent: int) -> DataFrame:
+    """Classes that may be alike to band partners: ``node``, ``component``."""
+    partners = classes.select("first_id", F.explode("bands").alias("band"))
+    sizes = partners.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / (BLOCK_SKETCHES / 2)).alias("blocks"), F.count(F.lit(1)).alias("n"))
+    own = F.pmod(F.xxhash64("first_id"), F.col("blocks"))
+    other = F.explode(F.expr("sequence(0L, greatest(blocks, 2L) - 1)")).alias("other")
+    block = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block")
+    met = (
+        partners.join(sizes.where("n > 1"), "band")
+        .select("first_id", "band", own.alias("own"), other)
+        .where("own <> other")
+        .select("first_id", block)
+        .join(classes.select("first_id", "n_shingles", "sketch"), "first_id")
+        .repartition("block")
+        .sortWithinPartitions("block")
     )
-    return connected_components(links)
+    kind = classes.schema["first_id"].dataType
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch if rest is None else pa.concat_batches([rest, batch])
+                blocks = rows.column("block").to_numpy()
+                last = int(np.searchsorted(blocks, blocks[-1]))  # it may go on in the next batch
+                rest = rows.slice(last)
+                yield _partner_links(rows.slice(0, last), percent)
+        if rest is not None:
+            yield _partner_links(rest, percent)
+
+    return connected_components(met.mapInArrow(run, T.StructType([T.StructField("a", kind), T.StructField("b", kind)])))
+
+
+def _partner_links(rows: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Links (``a``, ``b``) that connect what may be alike inside each block of sketches."""
+    ids, blocks, sizes = rows.column("first_id"), rows.column("block").to_numpy(), rows.column("n_shingles").to_numpy()
+    bitmaps = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+    edges = np.append(np.flatnonzero(np.diff(blocks, prepend=blocks[:1] - 1)), len(blocks))
+    links: list[tuple[int, int]] = []
+    for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        group = np.arange(begin, end)
+        for row in range(begin, end - 1):
+            others = np.arange(row + 1, end)
+            others = others[group[others - begin] != group[row - begin]]
+            for other in _may_be_alike(bitmaps, sizes, row, others, percent).tolist():
+                if group[other - begin] != group[row - begin]:
+                    group[group == group[other - begin]] = group[row - begin]
+                    links.append((row, other))
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(ends[:, n])) for n in (0, 1)], names=["a", "b"])
+
+
+def _may_be_alike(bitmaps: np.ndarray, sizes: np.ndarray, row: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` whose sketch and set size allow the wanted similarity to ``row``."""
+    similarity = percent / 100
+    least = similarity - 6 * np.sqrt(similarity * (1 - similarity) / SAMPLES)  # six standard errors
+    differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1)
+    others = others[estimated_similarity(differing) >= least]
+    return others[100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])]
 
 
 def _blocks(classes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -252,14 +308,10 @@ def similar_groups(
     values, codes = np.unique(sets, return_inverse=True)
     seen = np.zeros(len(values), bool)
     group = np.arange(len(sizes))
-    similarity = percent / 100
-    least = similarity - 6 * np.sqrt(similarity * (1 - similarity) / SAMPLES)  # six standard errors
     for place, row in enumerate(rows[:-1].tolist()):
         others = rows[place + 1 :]
         others = others[group[others] != group[row]]
-        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1)
-        others = others[estimated_similarity(differing) >= least]
-        others = others[100 * np.minimum(sizes[others], sizes[row]) >= percent * np.maximum(sizes[others], sizes[row])]
+        others = _may_be_alike(bitmaps, sizes, row, others, percent)
         if not len(others):
             continue
         own = codes[bounds[row] : bounds[row + 1]]

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from citycams.llm.odd_sketches import near_duplicates, without_near_duplicates
+from citycams.llm.odd_sketches import _clusters, document_sketches, near_duplicates, without_near_duplicates
 
 
 def shingle_set(text, size):
@@ -51,11 +51,23 @@ def test_groups_equal_those_of_all_pairs(spark, rows, size, percent):
 
 def test_large_clusters_are_compared_in_blocks(spark, rows, monkeypatch):
     monkeypatch.setattr("citycams.llm.odd_sketches.BLOCK_SHINGLES", 5000)
+    monkeypatch.setattr("citycams.llm.odd_sketches.BLOCK_SKETCHES", 8)
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     found = near_duplicates(frame, shingle_words=3, percent=85).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == expected_groups(rows, 3, 85)
 
 
+def test_shared_boilerplate_makes_no_cluster(spark):
+    choose = random.Random(8)
+    common = [f"c{n}" for n in range(100)]
+    texts = [" ".join(common + [f"w{choose.randrange(10**6)}" for _ in range(100)]) for _ in range(60)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = document_sketches(frame, 5).withColumnRenamed("id", "first_id")
+    bands = [set(r.bands) for r in classes.collect()]
+    assert any(a & b for n, a in enumerate(bands) for b in bands[:n])  # some are band partners
+    assert _clusters(classes, 80).count() == 0
+
+
 def test_one_document_of_each_group_stays_with_all_columns(spark):
     text = " ".join(f"word{n}" for n in range(50))
     rows = [(1, text, "a"), (2, text + " more", "b"), (2, text + " more", "b"), (3, "other text", "c"),
