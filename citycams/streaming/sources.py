@@ -12,18 +12,19 @@ def landed_stream(
 ) -> DataFrame:
     """The landed table ``name`` under ``root`` as a file stream.
 
-    A landing folder per table (``<root>/<name>/``) is streamed as is; a
-    single landed file (``<root>/<name>.parquet``) is streamed from its folder
-    with a file-name filter.  The schema comes from the landed data, as a
-    stream needs it up front.
+    A landing folder per table (``<root>/<name>/`` or ``<root>/<name>.parquet/``)
+    is streamed as is; a single landed file (``<root>/<name>.parquet``) is streamed
+    from its folder with a file-name filter.  The schema comes from the landed data,
+    as a stream needs it up front.
     """
     path = f"{root.rstrip('/')}/{name}"
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_dir(spark, path):
-        schema = spark.read.parquet(path).schema
-        return reader.schema(schema).parquet(path)
     file_path = f"{path}.parquet"
+    for folder in (path, file_path):
+        if is_dir(spark, folder):
+            schema = spark.read.parquet(folder).schema
+            return reader.schema(schema).parquet(folder)
     schema = spark.read.parquet(file_path).schema
     return reader.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)

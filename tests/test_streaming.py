@@ -1,8 +1,10 @@
 """Streaming loads converge to the batch loads whatever the arrival order."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from citycams.plans.amber import load_amber_rejects
@@ -49,6 +51,17 @@ def test_violation_stream_sums_a_file_split_across_batches(spark, sf001):
     assert rows_of(got) == rows_of(load_violations(spark, sf001))
 
 
+@pytest.mark.parametrize("folder", ["review_lines", "review_lines.parquet"])
+def test_review_rollup_reads_all_files_of_a_landing_folder(spark, folder):
+    land = tempfile.mkdtemp(prefix="landing-")
+    lines = [("RL", "Mar  1 2023 12:11AM", " Approved ", 0, 1), ("RL", "Mar  1 2023 1:43AM", "Approved", 0, 2)]
+    columns = "cam_type string, vio_date string, review_status string, disapproved int, approved int"
+    for line in lines:
+        spark.createDataFrame([line], columns).write.mode("append").parquet(os.path.join(land, folder))
+    got = stream_review_rollup_into(spark, land, tempfile.mkdtemp(prefix="stream-"))
+    assert rows_of(got) == [("RL", dt.date(2023, 3, 1), "Approved", 0, 3)]
+
+
 def test_review_rollup_restart_resumes_from_saved_progress(spark, sf001):
     land = tempfile.mkdtemp(prefix="landing-")
     src = spark.read.parquet(os.path.join(sf001, "review_lines.parquet"))
